@@ -1,0 +1,65 @@
+"""Exactly-once incremental aggregates for ``foreachBatch`` sinks.
+
+Each micro-batch writes its own partial aggregate under its batch id,
+overwriting only its own partitions, so a batch replayed after a failure
+replaces its earlier output instead of adding to it. The result partitions
+the batch touched are then recomputed from all partial aggregates of those
+partitions. No state store is kept, so rows arriving any number of months
+late still update the periods they belong to, and the streaming checkpoint
+only has to track which files were read.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _partition_filter(values: list[dict], cols: Sequence[str]):
+    cond = F.lit(False)
+    for v in values:
+        one = F.lit(True)
+        for c in cols:
+            one = one & (F.col(c) == F.lit(v[c]))
+        cond = cond | one
+    return cond
+
+
+def add_increment(
+    spark: SparkSession,
+    partial: DataFrame,
+    batch_id: int,
+    deltas_path: str,
+    result_path: str,
+    partition_cols: Sequence[str],
+    key_cols: Sequence[str],
+    sum_cols: Sequence[str],
+) -> int:
+    """Record one batch's partial sums and refresh the result partitions it touches.
+
+    Returns the number of result partitions rewritten.
+    """
+    parts = list(partition_cols)
+    (
+        partial.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .repartition(*parts)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts, "batch_id")
+        .parquet(deltas_path)
+    )
+    touched = [r.asDict() for r in partial.select(*parts).distinct().collect()]
+    if not touched:
+        return 0
+    deltas = spark.read.parquet(deltas_path).where(_partition_filter(touched, parts))
+    refreshed = deltas.groupBy(*parts, *key_cols).agg(*[F.sum(c).cast("long").alias(c) for c in sum_cols])
+    (
+        refreshed.repartition(*parts)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts)
+        .parquet(result_path)
+    )
+    return len(touched)
