@@ -22,8 +22,12 @@ from stationflow.functions.dimension import checked_broadcast
 from stationflow.functions.ordering import global_position
 from stationflow.operators.trips import both_ends, end_fields
 
-_DEP = (F.col("side") == "departure").cast("long")
-_ARR = (F.col("side") == "arrival").cast("long")
+def is_departure():
+    return (F.col("side") == "departure").cast("long")
+
+
+def is_arrival():
+    return (F.col("side") == "arrival").cast("long")
 
 
 def _ends(trips: DataFrame, names: Sequence[str], by: Sequence[str], rounded: bool = False) -> DataFrame:
@@ -57,7 +61,7 @@ def hourly_net_add(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         _ends(trips, ["station_id", "hour"], by)
         .groupBy(*by, "station_id", "hour")
-        .agg(F.sum(_DEP).alias("departures"), F.sum(_ARR).alias("arrivals"))
+        .agg(F.sum(is_departure()).alias("departures"), F.sum(is_arrival()).alias("arrivals"))
         .withColumn("net_add", F.col("arrivals") - F.col("departures"))
     )
 
@@ -68,7 +72,7 @@ def net_add_vectors(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Built directly from the trip ends with 24 conditional sums, so the
     station-by-hour matrix costs a single aggregation.
     """
-    delta = _ARR - _DEP
+    delta = is_arrival() - is_departure()
     slots = [F.sum(F.when(F.col("hour") == h, delta).otherwise(F.lit(0))).alias(f"_h{h}") for h in range(HOURS_PER_DAY)]
     agg = _ends(trips, ["station_id", "hour"], by).groupBy(*by, "station_id").agg(*slots)
     vec = F.array(*[F.col(f"_h{h}") for h in range(HOURS_PER_DAY)])
@@ -97,7 +101,7 @@ def station_balance(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         _ends(trips, ["station_id", "latitude", "longitude"], by, rounded=True)
         .groupBy(*by, "station_id", "latitude", "longitude")
-        .agg(F.sum(_DEP).alias("departures"), F.sum(_ARR).alias("arrivals"))
+        .agg(F.sum(is_departure()).alias("departures"), F.sum(is_arrival()).alias("arrivals"))
     )
 
 

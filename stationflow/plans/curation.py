@@ -125,3 +125,24 @@ def station_dictionary_upsert(spark: SparkSession, tables: str, first_until: str
         upsert_station_dictionary(spark, target, trips.where(F.col("source_file") == name), name)
     version = len(_merged_files(spark, f"{target}/{MERGE_LOG}")) - 1
     return spark.read.parquet(f"{target}/version={version}").select(*DICTIONARY_KEYS, "count")
+
+
+# DuckDB statement of the curated table: valid rows, one per trip, the copy
+# with the greatest (source_file, ended_at), then the other columns with a
+# present value ranking above a missing one.
+CURATED_TRIPS_SQL = """
+SELECT trip_id, started_at, ended_at, duration, start_station_id, start_station_name, start_station_latitude,
+       start_station_longitude, end_station_id, end_station_name, end_station_latitude, end_station_longitude,
+       source_file
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY trip_id
+    ORDER BY source_file DESC, ended_at DESC, started_at DESC NULLS LAST, duration DESC NULLS LAST,
+             start_station_id DESC NULLS LAST, start_station_name DESC NULLS LAST,
+             start_station_latitude DESC NULLS LAST, start_station_longitude DESC NULLS LAST,
+             end_station_id DESC NULLS LAST, end_station_name DESC NULLS LAST,
+             end_station_latitude DESC NULLS LAST, end_station_longitude DESC NULLS LAST) AS r
+  FROM trips
+  WHERE trip_id IS NOT NULL AND started_at IS NOT NULL AND ended_at IS NOT NULL AND ended_at >= started_at)
+WHERE r = 1
+"""

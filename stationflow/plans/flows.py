@@ -194,3 +194,128 @@ def initial_inventory(spark: SparkSession, tables: str, week: int = DEFAULT_WEEK
     """Starting stock per station of the week's net-add stations."""
     trips = filter_week(read_trips(spark, tables), week, year)
     return balance.initial_inventory(balance.active_stations(trips), stock)
+
+
+# DuckDB statements of the same results, over the input tables as views.
+HOURLY_DEPARTURES_SQL = """
+SELECT start_station_id AS station_id, CAST(hour(started_at) AS INT) AS hour, count(*) AS departures
+FROM trips WHERE start_station_id IS NOT NULL GROUP BY ALL
+"""
+
+HOURLY_ARRIVALS_SQL = """
+SELECT end_station_id AS station_id, CAST(hour(ended_at) AS INT) AS hour, count(*) AS arrivals
+FROM trips WHERE end_station_id IS NOT NULL AND ended_at IS NOT NULL GROUP BY ALL
+"""
+
+# Trip ends of week-2 trips (or of every week, keyed by ISO year and week).
+_ENDS = """
+WITH t AS (SELECT *, {year} AS iso_year, CAST(weekofyear(started_at) AS INT) AS iso_week
+           FROM trips WHERE {where}),
+ends AS (
+  SELECT iso_year, iso_week, start_station_id AS station_id, CAST(hour(started_at) AS INT) AS hour,
+         1 AS dep, 0 AS arr FROM t WHERE start_station_id IS NOT NULL
+  UNION ALL
+  SELECT iso_year, iso_week, end_station_id, CAST(hour(ended_at) AS INT), 0, 1
+  FROM t WHERE end_station_id IS NOT NULL AND ended_at IS NOT NULL
+)
+"""
+# A single week pools that week number over all years.
+_WEEK2 = _ENDS.format(where="weekofyear(started_at) = 2", year="0")
+_ALL = _ENDS.format(where="true", year="CAST(isoyear(started_at) AS INT)")
+
+WEEK_HOURLY_NET_ADD_SQL = _WEEK2 + """
+SELECT station_id, hour, sum(dep) AS departures, sum(arr) AS arrivals, sum(arr) - sum(dep) AS net_add
+FROM ends GROUP BY station_id, hour
+"""
+
+WEEK_NET_ADD_VECTORS_SQL = _WEEK2 + """
+SELECT station_id, list(COALESCE(n, 0) ORDER BY h) AS net_add, sum(COALESCE(n, 0)) AS total
+FROM (SELECT s.station_id, h.h, e.n
+      FROM (SELECT DISTINCT station_id FROM ends) s
+      CROSS JOIN range(24) h(h)
+      LEFT JOIN (SELECT station_id, hour, sum(arr) - sum(dep) AS n FROM ends GROUP BY ALL) e
+        ON e.station_id = s.station_id AND e.hour = h.h)
+GROUP BY station_id
+"""
+
+ALL_WEEKS_HOURLY_NET_ADD_SQL = _ALL + """
+SELECT iso_year, iso_week, station_id, hour, sum(dep) AS departures, sum(arr) AS arrivals,
+       sum(arr) - sum(dep) AS net_add
+FROM ends GROUP BY iso_year, iso_week, station_id, hour
+"""
+
+# Rounded locations of both trip ends.
+_LOC_ENDS = """
+WITH t AS (SELECT *, {year} AS iso_year, CAST(weekofyear(started_at) AS INT) AS iso_week
+           FROM trips WHERE {where}),
+ends AS (
+  SELECT iso_year, iso_week, 'departure' AS side, start_station_id AS station_id,
+         round(start_station_latitude, 5) AS latitude, round(start_station_longitude, 5) AS longitude
+  FROM t WHERE start_station_id IS NOT NULL AND start_station_latitude IS NOT NULL AND start_station_longitude IS NOT NULL
+  UNION ALL
+  SELECT iso_year, iso_week, 'arrival', end_station_id, round(end_station_latitude, 5), round(end_station_longitude, 5)
+  FROM t WHERE end_station_id IS NOT NULL AND end_station_latitude IS NOT NULL AND end_station_longitude IS NOT NULL
+)
+"""
+
+STATION_TOTALS_SQL = _LOC_ENDS.format(where="true", year="CAST(isoyear(started_at) AS INT)") + """
+SELECT side, station_id, latitude, longitude, count(*) AS trips FROM ends GROUP BY ALL
+"""
+
+STATION_BALANCE_SQL = _LOC_ENDS.format(where="true", year="CAST(isoyear(started_at) AS INT)") + """
+SELECT station_id, latitude, longitude, count(*) FILTER (WHERE side = 'departure') AS departures,
+       count(*) FILTER (WHERE side = 'arrival') AS arrivals
+FROM ends GROUP BY ALL
+"""
+
+WEEK_CITY_DIVISION_SQL = _LOC_ENDS.format(where="weekofyear(started_at) = 2", year="0") + """
+, b AS (
+  SELECT station_id, latitude, longitude, count(*) FILTER (WHERE side = 'departure') AS departures,
+         count(*) FILTER (WHERE side = 'arrival') AS arrivals
+  FROM ends GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY departures, arrivals, station_id, latitude, longitude) AS position,
+       station_id, latitude, longitude, departures, arrivals,
+       CAST(arrivals > departures AS INT) AS net_flow_in, CAST(departures > arrivals AS INT) AS net_flow_out,
+       count(*) OVER () AS n_stations
+FROM b
+"""
+
+ALL_WEEKS_FLOW_FLAGS_SQL = _LOC_ENDS.format(where="true", year="CAST(isoyear(started_at) AS INT)") + """
+, b AS (
+  SELECT iso_year, iso_week, station_id, latitude, longitude,
+         count(*) FILTER (WHERE side = 'departure') AS departures, count(*) FILTER (WHERE side = 'arrival') AS arrivals
+  FROM ends GROUP BY ALL)
+SELECT iso_year, iso_week, station_id, latitude, longitude, departures, arrivals,
+       CAST(arrivals > departures AS INT) AS net_flow_in, CAST(departures > arrivals AS INT) AS net_flow_out,
+       row_number() OVER (PARTITION BY iso_year, iso_week
+                          ORDER BY departures, arrivals, station_id, latitude, longitude) AS position
+FROM b
+"""
+
+_REGION_ROWS = """
+, s AS (SELECT DISTINCT iso_year, iso_week, e.station_id, r.region
+        FROM ends e JOIN station_regions r ON r.station_id = e.station_id),
+n AS (SELECT iso_year, iso_week, station_id, hour, sum(arr) - sum(dep) AS net FROM ends GROUP BY ALL)
+SELECT {cols} s.region, s.station_id, CAST(h.h AS INT) AS hour, COALESCE(n.net, 0) AS net_add,
+       CASE WHEN h.h = 0 THEN 5.0 ELSE 0.0 END AS ini_bikes
+FROM s CROSS JOIN range(24) h(h)
+LEFT JOIN n ON n.iso_year = s.iso_year AND n.iso_week = s.iso_week AND n.station_id = s.station_id AND n.hour = h.h
+"""
+
+WEEK_REGION_NET_ADD_SQL = _WEEK2 + _REGION_ROWS.format(cols="")
+ALL_WEEKS_REGION_NET_ADD_SQL = _ALL + _REGION_ROWS.format(cols="s.iso_year, s.iso_week,")
+
+WEEK_REGIONAL_VECTORS_SQL = "SELECT region, station_id, list(net_add ORDER BY hour) AS net_add FROM (" + (
+    WEEK_REGION_NET_ADD_SQL
+) + ") GROUP BY region, station_id"
+
+WEEK_INITIAL_INVENTORY_SQL = _WEEK2 + """
+SELECT DISTINCT station_id, [5.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0,
+                             0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0] AS ini_bikes
+FROM ends
+"""
+
+DAILY_START_COUNTS_SQL = """
+SELECT CAST(started_at AS DATE) AS trip_date, start_station_id AS station_id, count(*) AS trips
+FROM trips WHERE start_station_id IS NOT NULL GROUP BY ALL
+"""

@@ -175,3 +175,151 @@ def popularity_report(spark: SparkSession, tables: str, out_dir: str | None = No
                 f"{target}/{report}_counts_sorted",
             )
     return renamed
+
+
+# DuckDB statements of the same results, over the input tables as views.
+TRIPS_PER_PATH_SQL = """
+SELECT start_station_id, end_station_id, start_station_name, end_station_name,
+       start_station_latitude, start_station_longitude, end_station_latitude, end_station_longitude,
+       count(*) AS trips
+FROM trips
+WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL AND start_station_name IS NOT NULL
+  AND end_station_name IS NOT NULL AND start_station_latitude IS NOT NULL AND start_station_longitude IS NOT NULL
+  AND end_station_latitude IS NOT NULL AND end_station_longitude IS NOT NULL
+GROUP BY ALL
+"""
+
+RANKED_OD_PAIRS_SQL = """
+SELECT start_station_id, end_station_id, count(*) AS trips,
+       row_number() OVER (ORDER BY count(*) DESC, start_station_id, end_station_id) AS rank
+FROM trips WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL
+GROUP BY start_station_id, end_station_id
+"""
+
+RANKED_START_STATIONS_SQL = """
+SELECT start_station_id AS station_id, start_station_name AS station_name, count(*) AS trips,
+       row_number() OVER (ORDER BY count(*) DESC, start_station_id, start_station_name) AS rank
+FROM trips WHERE start_station_id IS NOT NULL AND start_station_name IS NOT NULL
+GROUP BY start_station_id, start_station_name
+"""
+
+RANKED_DESTINATIONS_SQL = """
+SELECT end_station_id AS station_id, end_station_name AS station_name, count(*) AS trips,
+       row_number() OVER (ORDER BY count(*) DESC, end_station_id, end_station_name) AS rank
+FROM trips WHERE end_station_id IS NOT NULL AND end_station_name IS NOT NULL
+GROUP BY end_station_id, end_station_name
+"""
+
+_COORD = "regexp_replace(regexp_replace(CAST(CAST(round({x}, 5) AS DECIMAL(18,5)) AS VARCHAR), '0+$', ''), '\\.$', '.0')"
+_HOUR_ENDS = """
+WITH ends AS (
+  SELECT 'pickup' AS side, start_station_id AS station_id, start_station_name AS station_name,
+         {sc} || ',' || {sa} AS coordinates, round(start_station_latitude, 5) AS latitude,
+         round(start_station_longitude, 5) AS longitude, hour(started_at) AS h
+  FROM trips
+  UNION ALL
+  SELECT 'drop', end_station_id, end_station_name, {ec} || ',' || {ea},
+         round(end_station_latitude, 5), round(end_station_longitude, 5), hour(ended_at)
+  FROM trips
+), counted AS (
+  SELECT side, station_id, station_name, coordinates, count(*) AS trips
+  FROM ends WHERE h = 16 AND station_id IS NOT NULL AND station_name IS NOT NULL AND coordinates IS NOT NULL
+  GROUP BY ALL
+)
+""".format(
+    sc=_COORD.format(x="start_station_longitude"),
+    sa=_COORD.format(x="start_station_latitude"),
+    ec=_COORD.format(x="end_station_longitude"),
+    ea=_COORD.format(x="end_station_latitude"),
+)
+
+HOUR_HOTSPOTS_SQL = _HOUR_ENDS + "SELECT * FROM counted"
+
+TOP_HOUR_HOTSPOTS_SQL = _HOUR_ENDS + """
+SELECT side, CAST(rank AS INT) AS rank, station_id, station_name, coordinates, trips FROM (
+  SELECT *, row_number() OVER (PARTITION BY side ORDER BY trips DESC, station_id, station_name, coordinates) AS rank
+  FROM counted) WHERE rank <= 10
+"""
+
+DAILY_TOP_START_STATIONS_SQL = """
+SELECT trip_date, CAST(rank AS INT) AS rank, station_id, trips FROM (
+  SELECT CAST(started_at AS DATE) AS trip_date, start_station_id AS station_id, count(*) AS trips,
+         row_number() OVER (PARTITION BY CAST(started_at AS DATE) ORDER BY count(*) DESC, start_station_id) AS rank
+  FROM trips WHERE start_station_id IS NOT NULL GROUP BY CAST(started_at AS DATE), start_station_id)
+WHERE rank <= 10
+"""
+
+DAILY_OD_COUNTS_SQL = """
+SELECT CAST(started_at AS DATE) AS trip_date, start_station_id, end_station_id, count(*) AS trips
+FROM trips WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL GROUP BY ALL
+"""
+
+WEEKLY_TOP_OD_PAIRS_SQL = """
+SELECT iso_year, iso_week, CAST(rank AS INT) AS rank, start_station_id, end_station_id, trips FROM (
+  SELECT CAST(isoyear(started_at) AS INT) AS iso_year, CAST(weekofyear(started_at) AS INT) AS iso_week,
+         start_station_id, end_station_id, count(*) AS trips,
+         row_number() OVER (PARTITION BY isoyear(started_at), weekofyear(started_at)
+                            ORDER BY count(*) DESC, start_station_id, end_station_id) AS rank
+  FROM trips WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL
+  GROUP BY isoyear(started_at), weekofyear(started_at), start_station_id, end_station_id)
+WHERE rank <= 10
+"""
+
+_REPORTS = """
+WITH t AS (SELECT * FROM trips WHERE {where}),
+r AS (
+  SELECT 'path' AS report, start_station_id, end_station_id, start_station_name, end_station_name,
+         {slat} AS start_latitude, {slon} AS start_longitude, {elat} AS end_latitude, {elon} AS end_longitude,
+         count(*) AS trips
+  FROM t WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL AND start_station_name IS NOT NULL
+    AND end_station_name IS NOT NULL AND start_station_latitude IS NOT NULL AND start_station_longitude IS NOT NULL
+    AND end_station_latitude IS NOT NULL AND end_station_longitude IS NOT NULL
+  GROUP BY ALL
+  {od}
+  UNION ALL
+  SELECT 'start', start_station_id, NULL, start_station_name, NULL, NULL, NULL, NULL, NULL, count(*)
+  FROM t WHERE start_station_id IS NOT NULL AND start_station_name IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'destination', NULL, end_station_id, NULL, end_station_name, NULL, NULL, NULL, NULL, count(*)
+  FROM t WHERE end_station_id IS NOT NULL AND end_station_name IS NOT NULL GROUP BY ALL
+)
+SELECT report, row_number() OVER (PARTITION BY report ORDER BY trips DESC, start_station_id NULLS FIRST,
+         end_station_id NULLS FIRST, start_station_name NULLS FIRST, end_station_name NULLS FIRST,
+         start_latitude NULLS FIRST, start_longitude NULLS FIRST, end_latitude NULLS FIRST,
+         end_longitude NULLS FIRST) - {base} AS rank,
+       start_station_id, end_station_id, start_station_name, end_station_name,
+       start_latitude AS {c1}, start_longitude AS {c2}, end_latitude AS {c3}, end_longitude AS {c4}, trips
+FROM r
+"""
+_OD_REPORT = """
+  UNION ALL
+  SELECT 'od', start_station_id, end_station_id, NULL, NULL, NULL, NULL, NULL, NULL, count(*)
+  FROM t WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL GROUP BY ALL"""
+_ROUNDED = dict(
+    slat="round(start_station_latitude, 5)",
+    slon="round(start_station_longitude, 5)",
+    elat="round(end_station_latitude, 5)",
+    elon="round(end_station_longitude, 5)",
+    c1="start_latitude",
+    c2="start_longitude",
+    c3="end_latitude",
+    c4="end_longitude",
+    base=0,
+    od=_OD_REPORT,
+)
+
+WEEK_POPULARITY_REPORTS_SQL = _REPORTS.format(where="weekofyear(started_at) = 2", **_ROUNDED)
+DAY_POPULARITY_REPORTS_SQL = _REPORTS.format(where="day(started_at) = 2", **_ROUNDED)
+HISTORY_POPULARITY_REPORT_SQL = _REPORTS.format(
+    where="true",
+    slat="start_station_latitude",
+    slon="start_station_longitude",
+    elat="end_station_latitude",
+    elon="end_station_longitude",
+    c1="start_station_latitude",
+    c2="start_station_longitude",
+    c3="end_station_latitude",
+    c4="end_station_longitude",
+    base=1,
+    od="",
+)

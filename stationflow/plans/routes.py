@@ -309,3 +309,139 @@ def all_hours_hotspot_tours(spark: SparkSession, tables: str, k: int = HOTSPOT_C
     groups = _hotspot_groups(read_trips(spark, tables), k, None)
     tours = routing.solve_routes(groups, ["hour", "side"], read_leg_costs(spark, tables), closed=True)
     return tours.select(F.col("hour").cast("int"), "side", "stop_ids", "distance_m", "duration_s")
+
+
+# DuckDB statements of the same results, over the input tables as views.
+_LOOKUP_SQL = """
+lookup AS (
+  SELECT station_id, station_name, coordinates, CASE WHEN ok THEN lat END AS latitude,
+         CASE WHEN ok THEN lon END AS longitude
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ok DESC, station_name, coordinates) AS r
+    FROM (
+      SELECT station_id, station_name, coordinates, lat, lon,
+             (parts = 2 AND lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+              AND isfinite(lat) AND isfinite(lon)) AS ok
+      FROM (SELECT station_id, station_name, coordinates,
+                   TRY_CAST(split_part(coordinates, ',', 2) AS DOUBLE) AS lat,
+                   TRY_CAST(split_part(coordinates, ',', 1) AS DOUBLE) AS lon,
+                   len(string_split(coordinates, ',')) AS parts
+            FROM docking_stations WHERE station_id IS NOT NULL)))
+  WHERE r = 1)
+"""
+
+ENRICHED_VISITS_SQL = "WITH " + _LOOKUP_SQL + """
+SELECT v.plan_id, v.seq, v.service_date, v.region, v.t, v.station_id, l.station_name, l.latitude, l.longitude
+FROM van_visits v JOIN lookup l ON l.station_id = v.station_id
+"""
+
+STOPS_PER_HOUR_SQL = """
+SELECT plan_id, t, count(*) AS stops, count(DISTINCT station_id) AS distinct_stops
+FROM van_visits WHERE station_id IN (SELECT station_id FROM docking_stations) GROUP BY ALL
+"""
+
+STOP_LISTS_SQL = "WITH " + _LOOKUP_SQL + """
+SELECT v.plan_id, v.t, list(v.station_id ORDER BY v.seq) AS station_ids,
+       list(l.station_name ORDER BY v.seq) AS station_names,
+       string_agg(l.coordinates, ';' ORDER BY v.seq) AS points, arg_max(v.station_id, v.seq) AS last_stop
+FROM van_visits v JOIN lookup l ON l.station_id = v.station_id GROUP BY v.plan_id, v.t
+"""
+
+_HAV = "2 * 6371008.8 * asin(sqrt(least(1.0, pow(sin(radians({b1} - {a1}) / 2), 2) + cos(radians({a1})) * cos(radians({b1})) * pow(sin(radians({b2} - {a2}) / 2), 2))))"
+
+LEG_COST_LOOKUP_SQL = "WITH " + _LOOKUP_SQL + """,
+nodes AS (SELECT station_id, latitude, longitude FROM lookup UNION ALL SELECT -1, 55.973447, -3.157453),
+stored AS (SELECT from_id, to_id, distance_m, duration_s FROM leg_costs WHERE duration_s IS NOT NULL),
+pairs AS (
+  SELECT a.station_id AS from_id, b.station_id AS to_id,
+         CAST(round({hav}, 1) AS DECIMAL(12,1)) AS est
+  FROM nodes a JOIN nodes b ON a.station_id <> b.station_id)
+SELECT p.from_id, p.to_id, COALESCE(s.distance_m, p.est) AS distance_m,
+       COALESCE(s.duration_s, CAST(round(p.est / 10, 1) AS DECIMAL(12,1))) AS duration_s,
+       s.duration_s IS NULL AS estimated
+FROM pairs p LEFT JOIN stored s ON s.from_id = p.from_id AND s.to_id = p.to_id
+WHERE COALESCE(s.distance_m, p.est) IS NOT NULL
+""".replace("{hav}", _HAV.format(a1="a.latitude", a2="a.longitude", b1="b.latitude", b2="b.longitude"))
+
+MISSING_LEGS_SQL = """
+WITH s AS (SELECT DISTINCT plan_id, t, station_id FROM van_visits
+           WHERE station_id IN (SELECT station_id FROM docking_stations)),
+needed AS (
+  SELECT a.plan_id, a.t, a.station_id AS from_id, b.station_id AS to_id
+  FROM s a JOIN s b ON a.plan_id = b.plan_id AND a.t = b.t AND a.station_id <> b.station_id
+  UNION ALL
+  SELECT plan_id, t, -1, station_id FROM s)
+SELECT from_id, to_id, count(*) AS plan_hours FROM needed n
+WHERE NOT EXISTS (SELECT 1 FROM leg_costs c WHERE c.from_id = n.from_id AND c.to_id = n.to_id
+                  AND c.duration_s IS NOT NULL)
+GROUP BY ALL
+"""
+
+OD_ROUTE_COSTS_SQL = """
+SELECT o.start_station_id, o.end_station_id, o.trips, c.distance_m, c.duration_s
+FROM (SELECT start_station_id, end_station_id, count(*) AS trips FROM trips
+      WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL GROUP BY ALL) o
+LEFT JOIN leg_costs c ON c.from_id = o.start_station_id AND c.to_id = o.end_station_id
+"""
+
+WEEK_OD_DISTANCES_SQL = """
+SELECT o.*, c.distance_m, c.duration_s
+FROM (SELECT start_station_id, end_station_id, start_station_name, end_station_name,
+             round(start_station_latitude, 5) AS start_latitude, round(start_station_longitude, 5) AS start_longitude,
+             round(end_station_latitude, 5) AS end_latitude, round(end_station_longitude, 5) AS end_longitude,
+             count(*) AS trips
+      FROM trips
+      WHERE weekofyear(started_at) = 2 AND start_station_id IS NOT NULL AND end_station_id IS NOT NULL
+        AND start_station_name IS NOT NULL AND end_station_name IS NOT NULL
+        AND start_station_latitude IS NOT NULL AND start_station_longitude IS NOT NULL
+        AND end_station_latitude IS NOT NULL AND end_station_longitude IS NOT NULL
+      GROUP BY ALL) o
+LEFT JOIN leg_costs c ON c.from_id = o.start_station_id AND c.to_id = o.end_station_id
+"""
+
+_COORD = "regexp_replace(regexp_replace(CAST(CAST(round({x}, 5) AS DECIMAL(18,5)) AS VARCHAR), '0+$', ''), '\\.$', '.0')"
+
+
+def _pair_leg(name: str, f_id: str, f_lat: str, f_lon: str, t_id: str, t_lat: str, t_lon: str) -> str:
+    est = "CAST(round(" + _HAV.format(a1=f_lat, a2=f_lon, b1=t_lat, b2=t_lon) + ", 1) AS DECIMAL(14,1))"
+    return (
+        f"LEFT JOIN stored {name} ON {name}.from_id = {f_id} AND {name}.to_id = {t_id}\n"
+        f"CROSS JOIN LATERAL (SELECT COALESCE({name}.distance_m, {est}) AS {name}_d,\n"
+        f"  COALESCE({name}.duration_s, CAST(round({est} / 10, 1) AS DECIMAL(14,1))) AS {name}_s)\n"
+    )
+
+
+PAIR_TOURS_SQL = (
+    """
+WITH stored AS (SELECT from_id, to_id, distance_m, duration_s FROM leg_costs WHERE duration_s IS NOT NULL),
+e AS (
+  SELECT *, row_number() OVER (ORDER BY coordinates, station_id, station_name) - 1 AS i, count(*) OVER () AS n,
+         CAST(split_part(coordinates, ',', 2) AS DOUBLE) AS lat, CAST(split_part(coordinates, ',', 1) AS DOUBLE) AS lon
+  FROM (SELECT {lon} || ',' || {lat} AS coordinates, start_station_id AS station_id, start_station_name AS station_name
+        FROM trips WHERE start_station_latitude IS NOT NULL AND start_station_longitude IS NOT NULL
+          AND start_station_id IS NOT NULL AND start_station_name IS NOT NULL GROUP BY ALL)),
+p AS (SELECT a.i * (2 * a.n - a.i - 1) // 2 + b.i - a.i - 1 AS pair_id, a.station_id AS a_id, a.lat AS a_lat,
+             a.lon AS a_lon, b.station_id AS b_id, b.lat AS b_lat, b.lon AS b_lon
+      FROM e a JOIN e b ON a.i < b.i),
+c AS (
+  SELECT p.pair_id, p.a_id, p.b_id, da_d + ab_d + bd_d AS ad, da_s + ab_s + bd_s AS asec,
+         db_d + ba_d + xd_d AS bdist, db_s + ba_s + xd_s AS bsec
+  FROM p
+""".format(lon=_COORD.format(x="start_station_longitude"), lat=_COORD.format(x="start_station_latitude"))
+    + _pair_leg("da", "-1", "55.973447", "-3.157453", "p.a_id", "p.a_lat", "p.a_lon")
+    + _pair_leg("ab", "p.a_id", "p.a_lat", "p.a_lon", "p.b_id", "p.b_lat", "p.b_lon")
+    + _pair_leg("bd", "p.b_id", "p.b_lat", "p.b_lon", "-1", "55.973447", "-3.157453")
+    + _pair_leg("db", "-1", "55.973447", "-3.157453", "p.b_id", "p.b_lat", "p.b_lon")
+    + _pair_leg("ba", "p.b_id", "p.b_lat", "p.b_lon", "p.a_id", "p.a_lat", "p.a_lon")
+    + _pair_leg("xd", "p.a_id", "p.a_lat", "p.a_lon", "-1", "55.973447", "-3.157453")
+    + """)
+-- km and minutes round half up exactly: integer tenths, then hundredths
+SELECT CAST(pair_id AS BIGINT) AS pair_id, a_id AS station_a, b_id AS station_b,
+  CAST((CAST(CASE WHEN a_first THEN ad ELSE bdist END * 10 AS BIGINT) + 50) // 100 AS DECIMAL(18,0)) / 100
+    ::DECIMAL(12,2) AS km,
+  CAST((CAST(CASE WHEN a_first THEN asec ELSE bsec END * 10 AS BIGINT) * 100 + 300) // 600 AS DECIMAL(18,0)) / 100
+    ::DECIMAL(12,2) AS minutes,
+  CASE WHEN a_first THEN 1 ELSE 2 END AS position_a, CASE WHEN a_first THEN 2 ELSE 1 END AS position_b
+FROM (SELECT *, (asec < bsec OR (asec = bsec AND ad <= bdist)) AS a_first FROM c)
+"""
+)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationflow import schemas
 from stationflow.operators import curation
-from stationflow.operators.balance import _ARR, _DEP
+from stationflow.operators.balance import is_arrival, is_departure
 from stationflow.operators.trips import both_ends, end_fields, with_iso_week
 from stationflow.schemas import CURATED_TRIP_COLUMNS
 from stationflow.streaming.increments import add_increment
@@ -51,7 +51,7 @@ def start_weekly_net_add_stream(spark: SparkSession, landing_dir: str, out_dir:
         ends = both_ends(with_iso_week(df), end_fields("station_id", "hour"), keep=WEEK_KEYS,
                          required=["station_id", "hour"])
         partial = ends.groupBy(*WEEK_KEYS, "station_id", "hour").agg(
-            F.sum(_DEP).alias("departures"), F.sum(_ARR).alias("arrivals")
+            F.sum(is_departure()).alias("departures"), F.sum(is_arrival()).alias("arrivals")
         )
         add_increment(df.sparkSession, partial, batch_id, f"{out_dir}/deltas", f"{out_dir}/net_add", WEEK_KEYS,
                       ["station_id", "hour"], ["departures", "arrivals"])
