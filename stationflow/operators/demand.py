@@ -85,24 +85,25 @@ def hour_hotspots(trips: DataFrame, hour: int, numeric_position: bool = False) -
     """Pickups starting in ``hour`` and drops ending in it, per station, name and rounded position.
 
     Days are not filtered: the hour is pooled over the frame given.
-    ``coordinates`` is the rounded ``lon,lat`` text; with ``numeric_position``
-    the rounded latitude and longitude are kept as well.
+    ``coordinates`` is the rounded ``lon,lat`` text, formatted once per group
+    after counting; with ``numeric_position`` the rounded latitude and
+    longitude are kept as well.
     """
     fields = end_fields("station_id", "station_name", "hour")
     fields["latitude"] = (round_coord("start_station_latitude"), round_coord("end_station_latitude"))
     fields["longitude"] = (round_coord("start_station_longitude"), round_coord("end_station_longitude"))
-    fields["coordinates"] = (
-        position_key("start_station_longitude", "start_station_latitude"),
-        position_key("end_station_longitude", "end_station_latitude"),
-    )
     ends = both_ends(
         trips.where((cal.hour_of_day("started_at") == hour) | (cal.hour_of_day("ended_at") == hour)),
         fields,
-        required=["station_id", "station_name", "coordinates"],
+        required=["station_id", "station_name", "latitude", "longitude"],
     ).where(F.col("hour") == hour)
-    keys = ["station_id", "station_name", "coordinates"] + (["latitude", "longitude"] if numeric_position else [])
     out = ends.withColumn("side", F.when(F.col("side") == "departure", "pickup").otherwise("drop"))
-    return out.groupBy("side", *keys).agg(F.count(F.lit(1)).alias("trips"))
+    counts = out.groupBy("side", "station_id", "station_name", "latitude", "longitude").agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    counts = counts.withColumn("coordinates", position_key("longitude", "latitude"))
+    keys = ["station_id", "station_name", "coordinates"] + (["latitude", "longitude"] if numeric_position else [])
+    return counts.select("side", *keys, "trips")
 
 
 def top_per_side(hotspots: DataFrame, k: int, tie_keys: Sequence[str]) -> DataFrame:

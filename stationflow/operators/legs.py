@@ -46,19 +46,24 @@ def depot_node(depot_id: int = DEPOT_ID, lat: float = DEPOT_LAT, lon: float = DE
     return spark.createDataFrame([(depot_id, lat, lon)], "station_id long, latitude double, longitude double")
 
 
-def ordered_pairs(nodes: DataFrame, id_col: str = "station_id", unordered: bool = False) -> DataFrame:
+def ordered_pairs(nodes: DataFrame, id_col: str = "station_id", unordered: bool = False,
+                  numbered: bool = False) -> DataFrame:
     """All pairs of distinct rows of ``nodes`` (``a < b`` by id if ``unordered``).
 
-    Columns of ``nodes`` appear with suffixes ``_a`` and ``_b``.
+    Columns of ``nodes`` appear with suffixes ``_a`` and ``_b``. With
+    ``numbered``, ``id_col`` already runs 0..n-1 and ``n`` holds the count.
     """
-    numbered = global_position(nodes, [id_col], name="_i", start=0, total_name="_n")
+    if numbered:
+        numbered_df = nodes.withColumn("_i", F.col(id_col)).withColumn("_n", F.col("n"))
+    else:
+        numbered_df = global_position(nodes, [id_col], name="_i", start=0, total_name="_n")
     cols = [c for c in nodes.columns]
     first = F.when(F.lit(unordered), F.col("_i") + 1).otherwise(F.lit(0))
     partners = F.when(first <= F.col("_n") - 1, F.sequence(first, F.col("_n") - 1))
-    left = numbered.select(*[F.col(c).alias(f"{c}_a") for c in cols], "_i", F.explode(partners).alias("_j")).where(
+    left = numbered_df.select(*[F.col(c).alias(f"{c}_a") for c in cols], "_i", F.explode(partners).alias("_j")).where(
         F.col("_i") != F.col("_j")
     )
-    right = numbered.select(F.col("_i").alias("_j"), *[F.col(c).alias(f"{c}_b") for c in cols])
+    right = numbered_df.select(F.col("_i").alias("_j"), *[F.col(c).alias(f"{c}_b") for c in cols])
     return left.join(checked_broadcast(right), "_j").drop("_i", "_j")
 
 

@@ -34,7 +34,7 @@ from stationflow.functions import costs
 from stationflow.functions.dimension import checked_broadcast
 from stationflow.operators import tours
 from stationflow.operators.legs import usable_legs
-from stationflow.session import ship_package
+from stationflow.session import checkpoint_root, ship_package
 
 # Largest station count whose leg matrix is broadcast (a dense n x n matrix).
 MAX_MATRIX_NODES = 4000
@@ -203,7 +203,12 @@ def solve_routes(
     key_fields = list(key_cols)
     schema = T.StructType([groups.schema[k] for k in key_fields] + ROUTE_SCHEMA.fields)
     fn = _solver(key_fields, matrix_bc, closed, depot, radius_m, speed_mps, exact_max, heuristic)
-    solved = groups.mapInPandas(fn, schema)
+    # Solving is CPU-bound Python: spread the groups over all task slots, and
+    # checkpoint the result so later joins never run the solver again.
+    slots = groups.sparkSession.sparkContext.defaultParallelism
+    solved = groups.repartition(max(slots, 1), *key_fields).mapInPandas(fn, schema)
+    checkpoint_root(groups.sparkSession)
+    solved = solved.checkpoint(eager=True)
     return solved.select(
         *key_fields,
         "stop_ids",

@@ -44,18 +44,29 @@ def station_lookup(docking_stations: DataFrame) -> DataFrame:
 def station_dictionary(trips: DataFrame) -> DataFrame:
     """Distinct (rounded ``lon,lat`` text, start station id, start name) with trip counts.
 
-    Only start ends count, as in the routing lookup file.
+    Only start ends count, as in the routing lookup file. Trips are grouped
+    on the numeric rounded position first and the text is formatted once per
+    group: the text is a one-to-one function of the rounded value, and the
+    formatting never runs per trip.
     """
-    return (
-        trips.select(
-            position_key("start_station_longitude", "start_station_latitude").alias("coordinates"),
+    counted = (
+        trips.where(
+            F.col("start_station_id").isNotNull()
+            & F.col("start_station_name").isNotNull()
+            & F.col("start_station_latitude").isNotNull()
+            & F.col("start_station_longitude").isNotNull()
+        )
+        .groupBy(
+            round_coord("start_station_longitude").alias("_lon"),
+            round_coord("start_station_latitude").alias("_lat"),
             F.col("start_station_id").alias("station_id"),
             F.col("start_station_name").alias("station_name"),
         )
-        .where(F.col("coordinates").isNotNull() & F.col("station_id").isNotNull() & F.col("station_name").isNotNull())
-        .groupBy("coordinates", "station_id", "station_name")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+    return counted.select(
+        position_key("_lon", "_lat").alias("coordinates"), "station_id", "station_name", "count"
+    )
 
 
 def numbered_dictionary(dictionary: DataFrame) -> DataFrame:
