@@ -106,10 +106,15 @@ def hour_hotspots(trips: DataFrame, hour: int, numeric_position: bool = False) -
     return counts.select("side", *keys, "trips")
 
 
-def top_per_side(hotspots: DataFrame, k: int, tie_keys: Sequence[str]) -> DataFrame:
-    """The ``k`` busiest groups of each side, ranked 1..k (all of them if fewer)."""
+def top_per_side(hotspots: DataFrame, k: int, tie_keys: Sequence[str], skip: int = 0) -> DataFrame:
+    """The ``k`` busiest groups of each side, ranked 1..k (all of them if fewer).
+
+    ``skip`` leaves out the busiest ``skip`` groups first (ranks then run
+    ``skip+1..skip+k``), for tours that exclude the busiest station.
+    """
     order = [F.col("trips").desc()] + [F.col(c).asc() for c in tie_keys]
-    return top_k_per_group(hotspots, ["side"], order, k).withColumn("rank", F.col("rank").cast("int"))
+    top = top_k_per_group(hotspots, ["side"], order, k + skip).where(F.col("rank") > skip)
+    return top.withColumn("rank", F.col("rank").cast("int"))
 
 
 def daily_start_counts(trips: DataFrame) -> DataFrame:

@@ -40,11 +40,15 @@ from stationflow.session import checkpoint_root, ship_package
 MAX_MATRIX_NODES = 4000
 
 
-def leg_matrix(leg_costs: DataFrame, max_nodes: int = MAX_MATRIX_NODES):
-    """Broadcast the stored legs (with a duration) as a dense key matrix.
+def leg_matrix(leg_costs: DataFrame | None, spark=None, max_nodes: int = MAX_MATRIX_NODES):
+    """Broadcast the stored legs (with a duration) as dense matrices.
 
-    Returns a Spark broadcast of (sorted ids, key matrix, present mask, distance tenths, duration tenths).
+    Returns a Spark broadcast of (sorted ids, present mask, distance tenths,
+    duration tenths). Without a leg-cost table every leg is estimated.
     """
+    if leg_costs is None:
+        empty = np.zeros((0, 0), dtype=np.int64)
+        return spark.sparkContext.broadcast((np.zeros(0, dtype=np.int64), empty.astype(bool), empty, empty))
     legs = usable_legs(leg_costs).select(
         "from_id",
         "to_id",
@@ -181,7 +185,7 @@ def _solver(key_fields, matrix_bc, closed, depot, radius_m, speed_mps, exact_max
 def solve_routes(
     groups: DataFrame,
     key_cols: Sequence[str],
-    leg_costs: DataFrame,
+    leg_costs: DataFrame | None,
     closed: bool,
     depot: tuple[int, float, float] = (DEPOT_ID, DEPOT_LAT, DEPOT_LON),
     radius_m: float = EARTH_RADIUS_M,
@@ -199,7 +203,7 @@ def solve_routes(
     neither a stored cost nor positions give no row.
     """
     ship_package(groups.sparkSession)
-    matrix_bc = leg_matrix(leg_costs)
+    matrix_bc = leg_matrix(leg_costs, groups.sparkSession)
     key_fields = list(key_cols)
     schema = T.StructType([groups.schema[k] for k in key_fields] + ROUTE_SCHEMA.fields)
     fn = _solver(key_fields, matrix_bc, closed, depot, radius_m, speed_mps, exact_max, heuristic)

@@ -4,17 +4,14 @@ rebalancing model, for one ISO week or every week in one job."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.constants import DEFAULT_WEEK, START_STOCK
-from stationflow.functions.coords import coord_text
 from stationflow.operators import balance
 from stationflow.operators.trips import filter_week, with_iso_week
 from stationflow.session import run_dir
-from stationflow.sinks.files import block, write_blocks
+from stationflow.sinks.exports import export_city_division, export_net_add
 from stationflow.sources import read_station_regions, read_trips
 
 WEEK_KEYS = ["iso_year", "iso_week"]
@@ -62,28 +59,6 @@ def weekly_net_add_all_weeks(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _division_text(flags: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One export text per group: blocks Latitude, Longitude, net_flow_in,
-    net_flow_out and station_id, values in position order."""
-    rows = F.array_sort(
-        F.collect_list(F.struct("position", "latitude", "longitude", "net_flow_in", "net_flow_out", "station_id"))
-    )
-    grouped = flags.groupBy(*by).agg(rows.alias("_r"))
-
-    def line(field: str, fmt) -> Column:
-        return F.array(F.array_join(F.transform("_r", lambda x: fmt(x[field])), " "))
-
-    text = F.concat_ws(
-        "\n",
-        block("Latitude", line("latitude", lambda c: coord_text(c))),
-        block("Longitude", line("longitude", lambda c: coord_text(c))),
-        block("net_flow_in", line("net_flow_in", lambda c: c.cast("string"))),
-        block("net_flow_out", line("net_flow_out", lambda c: c.cast("string"))),
-        block("station_id", line("station_id", lambda c: c.cast("string"))),
-    )
-    return grouped.select(*by, text.alias("text"))
-
-
 CITY_DIVISION_COLUMNS = [
     "position",
     "station_id",
@@ -97,16 +72,29 @@ CITY_DIVISION_COLUMNS = [
 ]
 
 
+def city_division(trips: DataFrame, week: int = DEFAULT_WEEK, year: int | None = None) -> DataFrame:
+    """Week filter, rounded locations, balance, flags and activity order: the
+    region-assignment model's input as rows."""
+    week_trips = filter_week(trips, week, year)
+    flags = balance.order_by_activity(balance.flow_flags(balance.station_balance(week_trips)), with_count=True)
+    return flags.select(*CITY_DIVISION_COLUMNS)
+
+
+def net_add(trips: DataFrame, regions: DataFrame, week: int = DEFAULT_WEEK, year: int | None = None) -> DataFrame:
+    """Week filter, 24-slot net-add vectors, region join: the rebalancing
+    model's input as one row per station with its region."""
+    return balance.regional_net_add(balance.net_add_vectors(filter_week(trips, week, year)), regions)
+
+
 def city_division_export(spark: SparkSession, tables: str, week: int = DEFAULT_WEEK, year: int | None = None,
                          out_dir: str | None = None, write: bool = True) -> DataFrame:
     """Net receiver/giver flags of each station location in one ISO week, in
     activity order, exported as aligned vectors for the region-assignment model."""
-    trips = filter_week(read_trips(spark, tables), week, year)
-    flags = balance.order_by_activity(balance.flow_flags(balance.station_balance(trips)), with_count=True)
-    result = flags.select(*CITY_DIVISION_COLUMNS)
+    result = city_division(read_trips(spark, tables), week, year)
     if write:
-        text = _division_text(result.withColumn("week", F.lit(week)), ["week"])
-        write_blocks(text, f"{out_dir or run_dir(spark, 'city_division_export')}", ["week"])
+        export_city_division(
+            result.withColumn("week", F.lit(week)), out_dir or run_dir(spark, "city_division_export"), ["week"]
+        )
     return result
 
 
@@ -127,21 +115,10 @@ def weekly_flow_flags_all_weeks(spark: SparkSession, tables: str, out_dir: str |
         "position",
     )
     if write:
-        write_blocks(_division_text(result, WEEK_KEYS), out_dir or run_dir(spark, "weekly_flow_flags"), WEEK_KEYS)
+        export_city_division(result, out_dir or run_dir(spark, "weekly_flow_flags"), WEEK_KEYS)
     return result
 
 
-def _region_text(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One export per group: net_add (stations x 24, ascending id), ini_bikes and station_id,
-    rows aligned with the labels because all three come from one id-sorted array."""
-    grouped = rows.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("station_id", "net_add", "ini_bikes"))).alias("_r"))
-    net = F.transform("_r", lambda x: F.array_join(F.transform(x["net_add"], lambda v: v.cast("string")), " "))
-    ini = F.transform("_r", lambda x: F.array_join(F.transform(x["ini_bikes"], lambda v: v.cast("string")), " "))
-    ids = F.array(F.array_join(F.transform("_r", lambda x: x["station_id"].cast("string")), " "))
-    text = F.concat_ws("\n", block("net_add", net), block("ini_bikes", ini), block("station_id", ids))
-    return grouped.select(*by, text.alias("text"))
-
-
 def _stock_vector(stock: float) -> Column:
     return F.concat(F.array(F.lit(float(stock))), F.array_repeat(F.lit(0.0), 23))
 
@@ -150,14 +127,13 @@ def net_add_region_export(spark: SparkSession, tables: str, week: int = DEFAULT_
                           stock: float = START_STOCK, out_dir: str | None = None, write: bool = True) -> DataFrame:
     """Per region, the station-by-hour net gain of one ISO week and the starting stock,
     exported as optimiser input files (one per region)."""
-    trips = filter_week(read_trips(spark, tables), week, year)
-    regional = balance.regional_net_add(balance.net_add_vectors(trips), read_station_regions(spark, tables))
+    regional = net_add(read_trips(spark, tables), read_station_regions(spark, tables), week, year)
     result = balance.hourly_rows(regional, by=["region"], stock=stock).select(
         "region", "station_id", F.col("hour").cast("int"), "net_add", "ini_bikes"
     )
     if write:
         vectors = regional.select("region", "station_id", "net_add", _stock_vector(stock).alias("ini_bikes"))
-        write_blocks(_region_text(vectors, ["region"]), out_dir or run_dir(spark, "net_add_region_export"), ["region"])
+        export_net_add(vectors, out_dir or run_dir(spark, "net_add_region_export"), ["region"])
     return result
 
 
@@ -173,18 +149,13 @@ def weekly_regional_net_add_export(spark: SparkSession, tables: str, stock: floa
     )
     if write:
         vectors = regional.select(*WEEK_KEYS, "region", "station_id", "net_add", _stock_vector(stock).alias("ini_bikes"))
-        write_blocks(
-            _region_text(vectors, [*WEEK_KEYS, "region"]),
-            out_dir or run_dir(spark, "weekly_regional_net_add_export"),
-            [*WEEK_KEYS, "region"],
-        )
+        export_net_add(vectors, out_dir or run_dir(spark, "weekly_regional_net_add_export"), [*WEEK_KEYS, "region"])
     return result
 
 
 def regional_net_add(spark: SparkSession, tables: str, week: int = DEFAULT_WEEK, year: int | None = None) -> DataFrame:
     """One week's 24-slot net gain per station joined to its service region."""
-    trips = filter_week(read_trips(spark, tables), week, year)
-    return balance.regional_net_add(balance.net_add_vectors(trips), read_station_regions(spark, tables)).select(
+    return net_add(read_trips(spark, tables), read_station_regions(spark, tables), week, year).select(
         "region", "station_id", "net_add"
     )
 

@@ -12,7 +12,7 @@ from stationflow.functions.ordering import global_position, top_k_per_group
 from stationflow.operators import demand
 from stationflow.operators.trips import filter_day, filter_week
 from stationflow.session import run_dir
-from stationflow.sinks.files import write_csv
+from stationflow.sinks.exports import write_indexed, write_reports
 from stationflow.sources import read_trips
 
 REPORT_COLUMNS = [
@@ -70,10 +70,11 @@ def hour_hotspots(spark: SparkSession, tables: str, hour: int = DEFAULT_HOUR) ->
     )
 
 
-def top_hotspots(spark: SparkSession, tables: str, hour: int = DEFAULT_HOUR, k: int = HOTSPOT_COUNT) -> DataFrame:
-    """The k busiest pickup and drop stations of one hour of the day."""
+def top_hotspots(spark: SparkSession, tables: str, hour: int = DEFAULT_HOUR, k: int = HOTSPOT_COUNT,
+                 skip: int = 0) -> DataFrame:
+    """The k busiest pickup and drop stations of one hour of the day (after ``skip`` busiest)."""
     spots = demand.hour_hotspots(read_trips(spark, tables), hour)
-    top = demand.top_per_side(spots, k, ["station_id", "station_name", "coordinates"])
+    top = demand.top_per_side(spots, k, ["station_id", "station_name", "coordinates"], skip)
     return top.select("side", "rank", "station_id", "station_name", "coordinates", "trips")
 
 
@@ -105,11 +106,13 @@ def weekly_top_od_pairs(spark: SparkSession, tables: str, k: int = HOTSPOT_COUNT
 def _write_period_reports(reports: DataFrame, out_dir: str, suffix: str) -> None:
     """Four reports in key order and three ranked ones (paths, start, destination)."""
     names = {"path": "paths", "od": "od_pairs", "start": "start_hotspots", "destination": "destination_hotspots"}
+    files = {}
     for report, keys in KEYS.items():
         part = reports.where(F.col("report") == report).select(*keys, "trips", "rank")
-        write_csv(part.orderBy(*keys).drop("rank"), f"{out_dir}/{names[report]}_{suffix}")
+        files[names[report]] = part.orderBy(*keys).drop("rank")
         if report != "od":
-            write_csv(part.orderBy("rank").drop("rank"), f"{out_dir}/{names[report]}_sorted_{suffix}")
+            files[f"{names[report]}_sorted"] = part.orderBy("rank").drop("rank")
+    write_reports(files, out_dir, suffix)
 
 
 def period_popularity_reports(spark: SparkSession, tables: str, week: int = DEFAULT_WEEK, year: int | None = None,
@@ -168,12 +171,9 @@ def popularity_report(spark: SparkSession, tables: str, out_dir: str | None = No
         keys = {"path": WHOLE_HISTORY_COLUMNS[2:10], "start": KEYS["start"], "destination": KEYS["destination"]}
         for report, cols in keys.items():
             part = renamed.where(F.col("report") == report).select(*cols, "trips", "rank")
-            by_key = global_position(part, cols, name="index", start=0)
-            write_csv(by_key.orderBy("index").select("index", *cols, "trips"), f"{target}/{report}_counts")
-            write_csv(
-                part.orderBy("rank").select(F.col("rank").alias("index"), *cols, "trips"),
-                f"{target}/{report}_counts_sorted",
-            )
+            by_key = global_position(part, cols, name="key_position", start=0)
+            write_indexed(by_key.select("key_position", *cols, "trips"), f"{target}/{report}_counts", ["key_position"])
+            write_indexed(part.select("rank", *cols, "trips"), f"{target}/{report}_counts_sorted", ["rank"])
     return renamed
 
 

@@ -27,7 +27,7 @@ from stationflow.operators import demand, legs, routing, stations, visits
 from stationflow.operators.trips import both_ends, end_fields, filter_week
 from stationflow.plans.stations import numbered_pairs
 from stationflow.session import run_dir
-from stationflow.sinks.files import write_csv, write_lines
+from stationflow.sinks.exports import route_report, write_pairs
 from stationflow.sources import read_docking_stations, read_leg_costs, read_trips, read_van_visits
 
 ROUTE_COLUMNS = ["plan_id", "t", "stop_ids", "distance_m", "duration_s", "estimated"]
@@ -52,14 +52,45 @@ def stop_lists(spark: SparkSession, tables: str) -> DataFrame:
     return visits.stop_lists(read_van_visits(spark, tables), _lookup(spark, tables))
 
 
-def _solve_plan_hours(spark: SparkSession, tables: str, heuristic: bool = False) -> tuple[DataFrame, DataFrame]:
-    lookup = _lookup(spark, tables)
-    groups = routing.plan_hour_groups(read_van_visits(spark, tables), lookup)
-    routes = routing.solve_routes(groups, ["plan_id", "t"], read_leg_costs(spark, tables), closed=False,
-                                  heuristic=heuristic)
+def solve_plan_hours(visits: DataFrame, docking_stations: DataFrame, leg_costs: DataFrame | None,
+                     heuristic: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(routes per plan hour, station lookup) from visit lines, the station
+    dictionary and stored leg costs (None: every leg estimated)."""
+    lookup = stations.station_lookup(docking_stations)
+    groups = routing.plan_hour_groups(visits, lookup)
+    routes = routing.solve_routes(groups, ["plan_id", "t"], leg_costs, closed=False, heuristic=heuristic)
     return routes, lookup
 
 
+def plan_shifts(visits: DataFrame, docking_stations: DataFrame, fuel_price: str = DEFAULT_FUEL_PRICE,
+                leg_costs: DataFrame | None = None, wage: str = WAGE_PER_HOUR) -> tuple[DataFrame, DataFrame]:
+    """Van shifts of every plan: (hourly report, shift summary).
+
+    The hourly report has km, fuel cost, minutes, the number of distinct
+    stops and their names in visiting order joined by ``|``.
+    """
+    routes, lookup = solve_plan_hours(visits, docking_stations, leg_costs)
+    costs = routing.route_costs(routes, fuel_price)
+    names = (
+        routing.itineraries(routes, lookup)
+        .groupBy("plan_id", "t")
+        .agg(F.array_sort(F.collect_list(F.struct("position", "station_name"))).alias("_n"))
+        .select("plan_id", "t", F.array_join(F.transform("_n", lambda x: x["station_name"]), "|").alias("stop_names"))
+    )
+    report = (
+        costs.join(routes.select("plan_id", "t", F.size("stop_ids").cast("int").alias("stops")), ["plan_id", "t"])
+        .join(names, ["plan_id", "t"], "left")
+        .select("plan_id", "t", "km", "fuel_cost", "minutes", "stops", "stop_names")
+    )
+    return report, routing.shift_summary(costs, wage)
+
+
+def _solve_plan_hours(spark: SparkSession, tables: str, heuristic: bool = False) -> tuple[DataFrame, DataFrame]:
+    return solve_plan_hours(
+        read_van_visits(spark, tables), read_docking_stations(spark, tables), read_leg_costs(spark, tables), heuristic
+    )
+
+
 def hourly_routes(spark: SparkSession, tables: str) -> DataFrame:
     """Best open van route per plan hour, from the depot to the last listed stop."""
     routes, _ = _solve_plan_hours(spark, tables)
@@ -89,27 +120,13 @@ def van_shift_plan(spark: SparkSession, tables: str, fuel_price: str = DEFAULT_F
                    wage: str = WAGE_PER_HOUR, out_dir: str | None = None, write: bool = True) -> DataFrame:
     """Hourly route report of every plan (km, fuel cost, minutes, stops, stop names)
     and the shift summary of each plan, written per service day and region."""
-    routes, lookup = _solve_plan_hours(spark, tables)
-    costs = routing.route_costs(routes, fuel_price)
-    names = (
-        routing.itineraries(routes, lookup)
-        .groupBy("plan_id", "t")
-        .agg(F.array_sort(F.collect_list(F.struct("position", "station_name"))).alias("_n"))
-        .select("plan_id", "t", F.array_join(F.transform("_n", lambda x: x["station_name"]), "|").alias("stop_names"))
-    )
-    report = (
-        costs.join(routes.select("plan_id", "t", F.size("stop_ids").cast("int").alias("stops")), ["plan_id", "t"])
-        .join(names, ["plan_id", "t"], "left")
-        .select("plan_id", "t", "km", "fuel_cost", "minutes", "stops", "stop_names")
+    report, summary = plan_shifts(
+        read_van_visits(spark, tables), read_docking_stations(spark, tables), fuel_price,
+        read_leg_costs(spark, tables), wage,
     )
     if write:
-        target = out_dir or run_dir(spark, "van_shift_plan")
-        plans = read_van_visits(spark, tables).select("plan_id", "service_date", "region").distinct()
-        dim = checked_broadcast(plans)
-        hourly = report.join(dim, "plan_id").orderBy("service_date", "region", "plan_id", "t")
-        write_csv(hourly, f"{target}/hourly_routes", partition_by=["service_date", "region"])
-        summary = routing.shift_summary(costs, wage).join(dim, "plan_id")
-        write_csv(summary, f"{target}/shift_summary", partition_by=["service_date", "region"])
+        plans = checked_broadcast(read_van_visits(spark, tables).select("plan_id", "service_date", "region").distinct())
+        route_report(report, summary, plans, out_dir or run_dir(spark, "van_shift_plan"))
     return report
 
 
@@ -252,15 +269,7 @@ def pair_tour_table(spark: SparkSession, tables: str, out_dir: str | None = None
         "coordinates_b",
     )
     if write:
-        target = out_dir or run_dir(spark, "pair_tour_table")
-        stamp = (run_date or dt.date.today()).strftime("%d%m%Y")
-        write_lines(tours.select("coordinates_a", "coordinates_b"), f"{target}/coordinate_pairs")
-        write_lines(tours.select("station_a", "station_b"), f"{target}/id_pairs")
-        write_lines(
-            tours.select("pair_id", "km", "minutes", F.lit(0).alias("depot"), "position_a", "position_b"),
-            f"{target}/pair_tours_{stamp}",
-            mode="append",
-        )
+        write_pairs(tours, out_dir or run_dir(spark, "pair_tour_table"), run_date)
     return tours.select("pair_id", "station_a", "station_b", "km", "minutes", "position_a", "position_b")
 
 

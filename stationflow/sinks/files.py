@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.coords import coord_text
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite", single_file: bool = False,
@@ -34,29 +33,6 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
     return path
 
 
-def write_indexed_csv(df: DataFrame, path: str, order: Sequence[str | Column], index: str = "index") -> str:
-    """CSV with a header and a leading 0-based row number in ``order``.
-
-    ``df`` must already carry its positions in the first ``order`` column
-    (a precomputed rank), so no global window is needed here; the sort is a
-    distributed range sort.
-    """
-    first = order[0]
-    out = df.orderBy(*order).select(F.col(first).alias(index) if isinstance(first, str) else first.alias(index),
-                                    *[c for c in df.columns if c != first])
-    return write_csv(out, path)
-
-
-def number_text(c: str | Column) -> Column:
-    """A number as block text: integers plainly, decimals trimmed with one decimal kept."""
-    col = F.col(c) if isinstance(c, str) else c
-    return col.cast("string")
-
-
-def float_text(c: str | Column, decimals: int = 5) -> Column:
-    return coord_text(c, decimals)
-
-
 def block(name: str, rows: Column) -> Column:
     """One block of text from an array of row strings."""
     return F.concat(F.lit(f"{name}: ["), F.array_join(F.transform(rows, lambda r: F.concat(r, F.lit("\n"))), ""), F.lit("]"))

@@ -3,21 +3,27 @@
 from stationflow.sources.tables import (
     read_docking_stations,
     read_leg_costs,
+    read_regions,
     read_router_replies,
     read_station_regions,
+    read_stations,
     read_table,
     read_trips,
     read_trips_csv,
     read_van_visits,
+    read_visits,
 )
 
 __all__ = [
     "read_docking_stations",
     "read_leg_costs",
+    "read_regions",
     "read_router_replies",
     "read_station_regions",
+    "read_stations",
     "read_table",
     "read_trips",
     "read_trips_csv",
     "read_van_visits",
+    "read_visits",
 ]

@@ -9,7 +9,7 @@ hand-edited dimension files) are read with the same declared types.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,17 +84,54 @@ def read_trips_csv(spark: SparkSession, path: str, source_file_from_name: bool =
     return raw.select(*typed)
 
 
-def read_station_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a station dictionary file: quoted ``"lon,lat"``, id, name; a count column is dropped."""
+def read_stations(spark: SparkSession, path: str) -> DataFrame:
+    """Read a station dictionary CSV: quoted ``"lon,lat"``, id, name; a count column is dropped.
+
+    Rows keep their spelling; :func:`stationflow.operators.stations.station_lookup`
+    reduces them to one row per id.
+    """
     raw = spark.read.option("header", True).option("quote", '"').option("escape", '"').csv(path)
     return _select_declared(raw, schemas.DOCKING_STATIONS)
 
 
-def read_regions_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a station-to-region file with a header ``station_id, region``."""
+def read_regions(spark: SparkSession, path: str) -> DataFrame:
+    """Read a station-to-region CSV with a header ``station_id, region``."""
     return spark.read.schema(schemas.STATION_REGIONS).option("header", True).csv(path)
 
 
+def read_visits(spark: SparkSession, path: str, region: int, plan_id: int | None = None,
+                service_date: str | None = None) -> DataFrame:
+    """Read visit plan CSVs ``(station_id, t)`` of one region.
+
+    ``seq`` numbers the lines of each file in file order (block start, then
+    the increasing row id within the block), so "the last listed stop" keeps
+    its meaning. Each file is one plan; without ``plan_id`` the plan id is
+    taken from a hash of the file path.
+    """
+    raw = (
+        spark.read.schema("station_id long, t int")
+        .option("header", True)
+        .csv(path)
+        .select(
+            "station_id",
+            "t",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_row"),
+        )
+    )
+    seq = F.row_number().over(Window.partitionBy("_file").orderBy("_block", "_row"))
+    plan = F.lit(plan_id).cast("long") if plan_id is not None else F.abs(F.xxhash64("_file"))
+    return raw.select(
+        plan.alias("plan_id"),
+        F.lit(service_date).cast("date").alias("service_date"),
+        F.lit(region).cast("int").alias("region"),
+        "t",
+        seq.cast("int").alias("seq"),
+        "station_id",
+    )
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
