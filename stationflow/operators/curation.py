@@ -61,11 +61,16 @@ def curate(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return with_partition(one_row_per_trip(valid_rows(trips))), quarantined_rows(trips)
 
 
+def _clustered(rows: DataFrame) -> DataFrame:
+    """Range-partition by (month, trip id): a large month spreads over many
+    tasks, and each task writes to one or two month folders, in id order."""
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(n, PARTITION, "trip_id").sortWithinPartitions(PARTITION, "trip_id")
+
+
 def write_curated(curated: DataFrame, path: str) -> None:
     """Write the whole curated table, partitioned by start month (replacing it)."""
-    curated.repartition(PARTITION).sortWithinPartitions("trip_id").write.mode("overwrite").partitionBy(
-        PARTITION
-    ).parquet(path)
+    _clustered(curated).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
 def read_curated(spark, path: str) -> DataFrame:
@@ -99,8 +104,7 @@ def merge_into(spark, table_path: str, new_rows: DataFrame) -> int:
         one_row_per_trip(current.select(*CURATED_TRIP_COLUMNS).unionByName(incoming.select(*CURATED_TRIP_COLUMNS)))
     ).checkpoint(eager=True)
     (
-        merged.repartition(PARTITION)
-        .sortWithinPartitions("trip_id")
+        _clustered(merged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)

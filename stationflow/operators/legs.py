@@ -24,12 +24,10 @@ from stationflow.session import ship_package
 
 
 def usable_legs(leg_costs: DataFrame) -> DataFrame:
-    """Stored legs with a duration, one row per directed pair."""
-    return (
-        leg_costs.where(F.col("from_id").isNotNull() & F.col("to_id").isNotNull() & F.col("duration_s").isNotNull())
-        .groupBy("from_id", "to_id")
-        .agg(F.min("distance_m").alias("distance_m"), F.min("duration_s").alias("duration_s"))
-    )
+    """Stored legs with a duration (the table holds one row per directed pair)."""
+    return leg_costs.where(
+        F.col("from_id").isNotNull() & F.col("to_id").isNotNull() & F.col("duration_s").isNotNull()
+    ).select("from_id", "to_id", "distance_m", "duration_s")
 
 
 def estimate_distance(lat1, lon1, lat2, lon2, radius_m: float = EARTH_RADIUS_M) -> Column:
@@ -151,10 +149,8 @@ def missing_legs(stops: DataFrame, leg_costs: DataFrame, depot_id: int = DEPOT_I
 def attach_leg_costs(pairs: DataFrame, leg_costs: DataFrame, from_col: str, to_col: str) -> DataFrame:
     """Left-join stored distance and duration of each (from, to) pair; a pair
     without a stored row gets nulls, and a stored null duration stays null."""
-    stored = (
-        leg_costs.where(F.col("from_id").isNotNull() & F.col("to_id").isNotNull())
-        .groupBy("from_id", "to_id")
-        .agg(F.min("distance_m").alias("distance_m"), F.min("duration_s").alias("duration_s"))
+    stored = leg_costs.where(F.col("from_id").isNotNull() & F.col("to_id").isNotNull()).select(
+        "from_id", "to_id", "distance_m", "duration_s"
     )
     return pairs.join(
         stored.withColumnRenamed("from_id", from_col).withColumnRenamed("to_id", to_col), [from_col, to_col], "left"

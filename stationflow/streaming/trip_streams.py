@@ -53,8 +53,10 @@ def start_weekly_net_add_stream(spark: SparkSession, landing_dir: str, out_dir:
         partial = ends.groupBy(*WEEK_KEYS, "station_id", "hour").agg(
             F.sum(is_departure()).alias("departures"), F.sum(is_arrival()).alias("arrivals")
         )
-        add_increment(df.sparkSession, partial, batch_id, f"{out_dir}/deltas", f"{out_dir}/net_add", WEEK_KEYS,
-                      ["station_id", "hour"], ["departures", "arrivals"])
+        # a year of weekly figures is small (stations x 24 x 53 rows), so the
+        # increments are partitioned by ISO year, not by week
+        add_increment(df.sparkSession, partial, batch_id, f"{out_dir}/deltas", f"{out_dir}/net_add", ["iso_year"],
+                      ["iso_week", "station_id", "hour"], ["departures", "arrivals"])
 
     return _start(trip_file_stream(spark, landing_dir, files_per_trigger), batch, checkpoint_dir,
                   "weekly_net_add", available_now)
@@ -81,13 +83,13 @@ def start_daily_start_counts_stream(spark: SparkSession, landing_dir: str, out_d
         partial = (
             df.where(F.col("start_station_id").isNotNull() & F.col("started_at").isNotNull())
             .groupBy(
-                F.date_format("started_at", "yyyy-MM").alias("trip_month"),
+                F.year("started_at").alias("trip_year"),
                 F.to_date("started_at").alias("trip_date"),
                 F.col("start_station_id").alias("station_id"),
             )
             .agg(F.count(F.lit(1)).alias("trips"))
         )
-        add_increment(df.sparkSession, partial, batch_id, f"{out_dir}/deltas", f"{out_dir}/daily", ["trip_month"],
+        add_increment(df.sparkSession, partial, batch_id, f"{out_dir}/deltas", f"{out_dir}/daily", ["trip_year"],
                       ["trip_date", "station_id"], ["trips"])
 
     return _start(trip_file_stream(spark, landing_dir, files_per_trigger), batch, checkpoint_dir,
