@@ -66,6 +66,45 @@ def hourly_net_add(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def weekday_hourly_net_add(trips: DataFrame) -> DataFrame:
+    """Departures, arrivals and net gain per station, weekday (Monday 0) and hour.
+
+    Each end counts at its own weekday and hour, so weekday and weekend
+    patterns stay apart instead of being pooled into one daily profile.
+    """
+    return (
+        _ends(trips, ["station_id", "weekday", "hour"], ())
+        .groupBy("station_id", "weekday", "hour")
+        .agg(F.sum(is_departure()).alias("departures"), F.sum(is_arrival()).alias("arrivals"))
+        .withColumn("net_add", F.col("arrivals") - F.col("departures"))
+    )
+
+
+def region_balance(station_weeks: DataFrame, regions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per region and group: departures, arrivals, net gain, active stations and net receivers.
+
+    ``station_weeks`` has one row per (group, station) with departures and
+    arrivals; stations without a region drop out.
+    """
+    joined = station_weeks.join(checked_broadcast(regions.select("station_id", "region")), "station_id", "inner")
+    return joined.groupBy("region", *by).agg(
+        F.sum("departures").alias("departures"),
+        F.sum("arrivals").alias("arrivals"),
+        (F.sum("arrivals") - F.sum("departures")).alias("net_add"),
+        F.count(F.lit(1)).alias("stations"),
+        F.sum((F.col("arrivals") > F.col("departures")).cast("long")).alias("receivers"),
+    ).withColumn("receiver_share", (F.col("receivers") / F.col("stations")).cast("double"))
+
+
+def station_week_totals(trips: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Departures and arrivals per group and station id (arrivals need an end time)."""
+    return (
+        _ends(trips, ["station_id", "ts"], by)
+        .groupBy(*by, "station_id")
+        .agg(F.sum(is_departure()).alias("departures"), F.sum(is_arrival()).alias("arrivals"))
+    )
+
+
 def net_add_vectors(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per station: ``net_add`` as 24 hourly slots (0 where idle) and its ``total``.
 

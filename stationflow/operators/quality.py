@@ -3,7 +3,7 @@ visit plan lines that routing cannot use as given."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.dimension import checked_broadcast
@@ -58,17 +58,24 @@ def duplicate_trip_report(trips: DataFrame) -> DataFrame:
 
 def visit_plan_validation(visits: DataFrame, docking_stations: DataFrame, regions: DataFrame) -> DataFrame:
     """Visit lines with problems: null or unknown station, a stop repeated in
-    its hour, or a station of another region (or of none). A clean line gives no row."""
+    its hour, or a station of another region (or of none). A clean line gives no row.
+
+    A repeated stop is found by comparing each line with the first ``seq`` of
+    its (plan, hour, station), an aggregation combined map-side, so even a
+    station listed very many times never gathers its lines in one task.
+    """
     known = docking_stations.select("station_id").where(F.col("station_id").isNotNull()).distinct()
     region_of = regions.select("station_id", F.col("region").alias("_station_region"))
-    first_seq = Window.partitionBy("plan_id", "t", "station_id").orderBy("seq")
+    first_seq = (
+        visits.where(F.col("station_id").isNotNull())
+        .groupBy("plan_id", "t", "station_id")
+        .agg(F.min("seq").alias("_first_seq"))
+    )
     lines = (
         visits.join(checked_broadcast(known.withColumn("_known", F.lit(True))), "station_id", "left")
         .join(checked_broadcast(region_of), "station_id", "left")
-        .withColumn(
-            "_repeat",
-            F.when(F.col("station_id").isNotNull(), F.row_number().over(first_seq) > 1).otherwise(F.lit(False)),
-        )
+        .join(first_seq, ["plan_id", "t", "station_id"], "left")
+        .withColumn("_repeat", F.coalesce(F.col("seq") > F.col("_first_seq"), F.lit(False)))
     )
     problems = F.array(
         F.when(F.col("station_id").isNull(), F.lit("null_station")),

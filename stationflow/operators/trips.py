@@ -124,13 +124,15 @@ def both_ends(
 def end_fields(*names: str, rounded: bool = False) -> dict[str, tuple[Column, Column]]:
     """Pairs of (start, end) expressions for the named station fields.
 
-    Names are station_id, station_name, latitude, longitude, ts, hour, date;
+    Names are station_id, station_name, latitude, longitude, ts, hour, weekday;
     ``rounded`` rounds positions to five decimals.
     """
     out: dict[str, tuple[Column, Column]] = {}
     for name in names:
         if name == "hour":
             out[name] = (cal.hour_of_day(START["ts"]), cal.hour_of_day(END["ts"]))
+        elif name == "weekday":
+            out[name] = (cal.weekday(START["ts"]), cal.weekday(END["ts"]))
         elif name in ("latitude", "longitude") and rounded:
             out[name] = (round_coord(START[name]), round_coord(END[name]))
         else:

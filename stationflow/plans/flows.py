@@ -119,6 +119,21 @@ def weekly_flow_flags_all_weeks(spark: SparkSession, tables: str, out_dir: str |
     return result
 
 
+def weekday_hourly_net_add(spark: SparkSession, tables: str) -> DataFrame:
+    """Net gain per station, weekday and hour over the whole history."""
+    return balance.weekday_hourly_net_add(read_trips(spark, tables)).select(
+        "station_id", "weekday", "hour", "departures", "arrivals", "net_add"
+    )
+
+
+def region_weekly_balance(spark: SparkSession, tables: str) -> DataFrame:
+    """Per region and ISO week: departures, arrivals, net gain, active stations and the share of net receivers."""
+    totals = balance.station_week_totals(with_iso_week(read_trips(spark, tables)), WEEK_KEYS)
+    return balance.region_balance(totals, read_station_regions(spark, tables), WEEK_KEYS).select(
+        "region", *WEEK_KEYS, "departures", "arrivals", "net_add", "stations", "receivers", "receiver_share"
+    )
+
+
 def _stock_vector(stock: float) -> Column:
     return F.concat(F.array(F.lit(float(stock))), F.array_repeat(F.lit(0.0), 23))
 
@@ -290,3 +305,25 @@ DAILY_START_COUNTS_SQL = """
 SELECT CAST(started_at AS DATE) AS trip_date, start_station_id AS station_id, count(*) AS trips
 FROM trips WHERE start_station_id IS NOT NULL GROUP BY ALL
 """
+
+WEEKDAY_HOURLY_NET_ADD_SQL = """
+WITH ends AS (
+  SELECT start_station_id AS station_id, CAST(isodow(started_at) - 1 AS INT) AS weekday,
+         CAST(hour(started_at) AS INT) AS hour, 1 AS dep, 0 AS arr
+  FROM trips WHERE start_station_id IS NOT NULL
+  UNION ALL
+  SELECT end_station_id, CAST(isodow(ended_at) - 1 AS INT), CAST(hour(ended_at) AS INT), 0, 1
+  FROM trips WHERE end_station_id IS NOT NULL AND ended_at IS NOT NULL
+)
+SELECT station_id, weekday, hour, sum(dep) AS departures, sum(arr) AS arrivals, sum(arr) - sum(dep) AS net_add
+FROM ends GROUP BY station_id, weekday, hour
+"""
+
+REGION_WEEKLY_BALANCE_SQL = _ALL + """
+, s AS (SELECT iso_year, iso_week, station_id, sum(dep) AS d, sum(arr) AS a FROM ends GROUP BY ALL)
+SELECT r.region, s.iso_year, s.iso_week, sum(d) AS departures, sum(a) AS arrivals, sum(a) - sum(d) AS net_add,
+       count(*) AS stations, count(*) FILTER (WHERE a > d) AS receivers,
+       CAST(count(*) FILTER (WHERE a > d) AS DOUBLE) / count(*) AS receiver_share
+FROM s JOIN station_regions r ON r.station_id = s.station_id
+GROUP BY r.region, s.iso_year, s.iso_week
+"""

@@ -130,6 +130,28 @@ def van_shift_plan(spark: SparkSession, tables: str, fuel_price: str = DEFAULT_F
     return report
 
 
+def plan_route_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per plan: scheduled hours and lines, the lines routing cannot use
+    (missing or unknown station), and the hours that got a route."""
+    visits = read_van_visits(spark, tables)
+    known = read_docking_stations(spark, tables).select("station_id").where(F.col("station_id").isNotNull()).distinct()
+    flagged = visits.join(checked_broadcast(known.withColumn("_known", F.lit(True))), "station_id", "left")
+    scheduled = flagged.groupBy("plan_id").agg(
+        F.count_distinct("t").cast("int").alias("scheduled_hours"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("_known").isNull().cast("long")).alias("unusable_lines"),
+    )
+    routes, _ = _solve_plan_hours(spark, tables)
+    routed = routes.groupBy("plan_id").agg(F.count(F.lit(1)).cast("int").alias("routed_hours"))
+    return scheduled.join(routed, "plan_id", "left").select(
+        "plan_id",
+        "scheduled_hours",
+        F.coalesce(F.col("routed_hours"), F.lit(0)).alias("routed_hours"),
+        "lines",
+        "unusable_lines",
+    )
+
+
 def large_group_route_heuristic(spark: SparkSession, tables: str) -> DataFrame:
     """Fast near-optimal routes (farthest insertion with relocation moves) for every plan hour.
 

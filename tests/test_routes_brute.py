@@ -108,3 +108,16 @@ def test_heuristic_never_beats_the_optimum(spark, tables_sf001):
             assert r.duration_s >= r.exact_duration_s
             assert r.gap >= -1e-12
         assert r.stops == len(set(r.stop_ids))
+
+
+def test_plan_route_coverage_counts_routed_hours(spark, tables_sf001):
+    cover = {r.plan_id: r for r in routes.plan_route_coverage(spark, tables_sf001).collect()}
+    routed = {}
+    for r in routes.hourly_routes(spark, tables_sf001).collect():
+        routed[r.plan_id] = routed.get(r.plan_id, 0) + 1
+    con = duck(tables_sf001)
+    lines = dict(con.sql("SELECT plan_id, count(*) FROM van_visits GROUP BY ALL").fetchall())
+    assert set(cover) == set(lines)
+    for plan_id, row in cover.items():
+        assert row.routed_hours == routed.get(plan_id, 0) <= row.scheduled_hours
+        assert row.lines == lines[plan_id]
