@@ -36,41 +36,78 @@ from stationflow.operators import tours
 from stationflow.operators.legs import usable_legs
 from stationflow.session import checkpoint_root, ship_package
 
-# Largest station count whose leg matrix is broadcast (a dense n x n matrix).
-MAX_MATRIX_NODES = 4000
+# Largest station count whose leg matrix is broadcast (dense n x n matrices,
+# about 17 bytes per leg: 68 MB at 2,000 stations).
+MAX_MATRIX_NODES = 2000
 
 
-def leg_matrix(leg_costs: DataFrame | None, spark=None, max_nodes: int = MAX_MATRIX_NODES):
-    """Broadcast the stored legs (with a duration) as dense matrices.
-
-    Returns a Spark broadcast of (sorted ids, present mask, distance tenths,
-    duration tenths). Without a leg-cost table every leg is estimated.
-    """
-    if leg_costs is None:
-        empty = np.zeros((0, 0), dtype=np.int64)
-        return spark.sparkContext.broadcast((np.zeros(0, dtype=np.int64), empty.astype(bool), empty, empty))
-    legs = usable_legs(leg_costs).select(
+def _tenths(legs: DataFrame) -> DataFrame:
+    return legs.select(
         "from_id",
         "to_id",
         (F.col("distance_m") * 10).cast("long").alias("d"),
         (F.col("duration_s") * 10).cast("long").alias("s"),
     )
-    if legs.limit(max_nodes * max_nodes + 1).count() > max_nodes * max_nodes:
-        raise ValueError(f"stored legs exceed a {max_nodes}-station matrix")
-    pdf = legs.toPandas()
-    ids = np.unique(np.concatenate([pdf["from_id"].to_numpy(np.int64), pdf["to_id"].to_numpy(np.int64)]))
-    if ids.size > max_nodes:
-        raise ValueError(f"{ids.size} stations exceed the leg matrix limit {max_nodes}")
+
+
+def dense_matrix(from_ids, to_ids, dist, dur):
+    """(sorted ids, present mask, distance tenths, duration tenths) from leg lists."""
+    from_ids = np.asarray(from_ids, dtype=np.int64)
+    to_ids = np.asarray(to_ids, dtype=np.int64)
+    ids = np.unique(np.concatenate([from_ids, to_ids]))
     n = ids.size
-    fi = np.searchsorted(ids, pdf["from_id"].to_numpy(np.int64))
-    ti = np.searchsorted(ids, pdf["to_id"].to_numpy(np.int64))
-    dist = np.zeros((n, n), dtype=np.int64)
-    dur = np.zeros((n, n), dtype=np.int64)
+    fi = np.searchsorted(ids, from_ids)
+    ti = np.searchsorted(ids, to_ids)
+    d = np.zeros((n, n), dtype=np.int64)
+    s = np.zeros((n, n), dtype=np.int64)
     has = np.zeros((n, n), dtype=bool)
-    dist[fi, ti] = pdf["d"].to_numpy(np.int64)
-    dur[fi, ti] = pdf["s"].to_numpy(np.int64)
+    d[fi, ti] = np.asarray(dist, dtype=np.int64)
+    s[fi, ti] = np.asarray(dur, dtype=np.int64)
     has[fi, ti] = True
-    return leg_costs.sparkSession.sparkContext.broadcast((ids, has, dist, dur))
+    return ids, has, d, s
+
+
+def leg_matrix(leg_costs: DataFrame | None, spark=None, max_nodes: int = MAX_MATRIX_NODES):
+    """Broadcast the stored legs (with a duration) as dense matrices, or None when too large.
+
+    The stored legs are a dimension bounded by the square of the station
+    count; they are counted first and broadcast only within ``max_nodes``
+    stations. Without a leg-cost table every leg is estimated.
+    """
+    if leg_costs is None:
+        return spark.sparkContext.broadcast(dense_matrix([], [], [], []))
+    legs = _tenths(usable_legs(leg_costs))
+    if legs.limit(max_nodes * max_nodes + 1).count() > max_nodes * max_nodes:
+        return None
+    if legs.select("from_id").union(legs.select("to_id")).distinct().limit(max_nodes + 1).count() > max_nodes:
+        return None
+    pdf = legs.toPandas()
+    matrix = dense_matrix(pdf["from_id"], pdf["to_id"], pdf["d"], pdf["s"])
+    return leg_costs.sparkSession.sparkContext.broadcast(matrix)
+
+
+def with_group_legs(groups: DataFrame, key_cols: Sequence[str], leg_costs: DataFrame, depot_id: int) -> DataFrame:
+    """Attach to each group the stored legs among its own nodes, as arrays.
+
+    The path beyond the broadcast bound: pairs are generated within each
+    group (depot and distinct stops, so at most the square of the group's
+    size) and joined to the stored legs on (from, to).
+    """
+    keys = list(key_cols)
+    nodes = groups.select(*keys, F.concat(F.array(F.lit(depot_id).cast("long")), "stop_ids").alias("_n"))
+    pairs = (
+        nodes.select(*keys, F.explode("_n").alias("from_id"), "_n")
+        .select(*keys, "from_id", F.explode("_n").alias("to_id"))
+        .where(F.col("from_id") != F.col("to_id"))
+    )
+    legs = pairs.join(_tenths(usable_legs(leg_costs)), ["from_id", "to_id"], "inner")
+    per_group = legs.groupBy(*keys).agg(
+        F.collect_list("from_id").alias("leg_from"),
+        F.collect_list("to_id").alias("leg_to"),
+        F.collect_list("d").alias("leg_d"),
+        F.collect_list("s").alias("leg_s"),
+    )
+    return groups.join(per_group, keys, "left")
 
 
 def _round_tenths(x: float) -> int:
@@ -137,10 +174,15 @@ def _solver(key_fields, matrix_bc, closed, depot, radius_m, speed_mps, exact_max
     depot_id, depot_lat, depot_lon = depot
 
     def run(batches):
-        matrix = matrix_bc.value
+        shared = matrix_bc.value if matrix_bc is not None else None
         for pdf in batches:
             rows = []
             for rec in pdf.to_dict("records"):
+                if shared is not None:
+                    matrix = shared
+                else:
+                    legs = [rec.get(c) for c in ("leg_from", "leg_to", "leg_d", "leg_s")]
+                    matrix = dense_matrix(*[[] if x is None else list(x) for x in legs])
                 ids = [int(x) for x in rec["stop_ids"]]
                 lats = [np.nan if x is None else float(x) for x in rec["stop_lats"]]
                 lons = [np.nan if x is None else float(x) for x in rec["stop_lons"]]
@@ -192,6 +234,7 @@ def solve_routes(
     speed_mps: float = ESTIMATE_SPEED_MPS,
     exact_max: int = tours.EXACT_MAX_FREE,
     heuristic: bool = False,
+    max_matrix_nodes: int = MAX_MATRIX_NODES,
 ) -> DataFrame:
     """Solve one route per row of ``groups``.
 
@@ -201,9 +244,14 @@ def solve_routes(
     the depot. The least total duration wins, then the least distance, then
     the lexicographically smallest stop sequence. Groups needing a leg with
     neither a stored cost nor positions give no row.
+
+    Stored legs within ``max_matrix_nodes`` stations are broadcast once;
+    beyond that each group carries its own legs, joined in by Spark.
     """
     ship_package(groups.sparkSession)
-    matrix_bc = leg_matrix(leg_costs, groups.sparkSession)
+    matrix_bc = leg_matrix(leg_costs, groups.sparkSession, max_matrix_nodes)
+    if matrix_bc is None:
+        groups = with_group_legs(groups, key_cols, leg_costs, depot[0])
     key_fields = list(key_cols)
     schema = T.StructType([groups.schema[k] for k in key_fields] + ROUTE_SCHEMA.fields)
     fn = _solver(key_fields, matrix_bc, closed, depot, radius_m, speed_mps, exact_max, heuristic)
