@@ -142,17 +142,16 @@ def group_costs(node_ids, lats, lons, matrix, radius_m, speed_mps):
     lats = np.asarray(lats, dtype=float)
     lons = np.asarray(lons, dtype=float)
     speed = Decimal(str(speed_mps))
-    for a in range(m):
-        for b in range(m):
-            if a == b or stored[a, b]:
-                continue
-            if np.isnan(lats[a]) or np.isnan(lats[b]):
-                missing[a, b] = True
-                continue
-            tenths = _round_tenths(_haversine(lats[a], lons[a], lats[b], lons[b], radius_m))
-            d[a, b] = tenths
-            s[a, b] = int((Decimal(tenths) / 10 / speed).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP) * 10)
-            est[a, b] = True
+    todo = ~stored
+    np.fill_diagonal(todo, False)
+    for a, b in zip(*np.nonzero(todo)):
+        if np.isnan(lats[a]) or np.isnan(lats[b]):
+            missing[a, b] = True
+            continue
+        tenths = _round_tenths(_haversine(lats[a], lons[a], lats[b], lons[b], radius_m))
+        d[a, b] = tenths
+        s[a, b] = int((Decimal(tenths) / 10 / speed).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP) * 10)
+        est[a, b] = True
     key = tours.cost_key(s, d)
     key[missing] = tours.INF
     np.fill_diagonal(key, 0)

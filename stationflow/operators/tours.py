@@ -15,6 +15,9 @@ above the exact limit.
 
 from __future__ import annotations
 
+import itertools
+from functools import lru_cache
+
 import numpy as np
 
 KEY_SHIFT = 32
@@ -23,6 +26,37 @@ INF = np.int64(1) << np.int64(60)
 # Largest number of free stops solved exactly: 2**15 subsets x 16 nodes.
 EXACT_MAX_FREE = 15
 
+# Up to this many free stops, all visiting orders are scored at once.
+ENUMERATE_MAX_FREE = 7
+
+
+@lru_cache(maxsize=None)
+def _orders(k: int) -> np.ndarray:
+    """All orders of k stops, in lexicographic order (k! x k)."""
+    return np.array(list(itertools.permutations(range(k))), dtype=np.int64).reshape(-1, k)
+
+
+@lru_cache(maxsize=None)
+def _layers(k: int) -> list[np.ndarray]:
+    """Subset masks of k bits grouped by size (size 1 to k)."""
+    masks = np.arange(1 << k, dtype=np.int64)
+    counts = np.array([bin(m).count("1") for m in range(1 << k)], dtype=np.int64)
+    return [masks[counts == p] for p in range(1, k + 1)]
+
+
+def _enumerate_path(cost: np.ndarray, start: int, end: int, free: list[int]) -> tuple[list[int], int]:
+    """Score every visiting order at once; the first cheapest in lexicographic
+    order is the smallest id sequence among the optimal ones."""
+    nodes = np.array(free, dtype=np.int64)[_orders(len(free))]
+    total = np.minimum(cost[start, nodes[:, 0]], INF)
+    for j in range(1, nodes.shape[1]):
+        total = np.minimum(total + cost[nodes[:, j - 1], nodes[:, j]], INF)
+    total = np.minimum(total + cost[nodes[:, -1], end], INF)
+    best = int(np.argmin(total))
+    if total[best] >= INF:
+        return [], int(INF)
+    return [int(x) for x in nodes[best]], int(total[best])
+
 
 def cost_key(duration_tenths: np.ndarray, distance_tenths: np.ndarray) -> np.ndarray:
     return (duration_tenths.astype(np.int64) << np.int64(KEY_SHIFT)) + distance_tenths.astype(np.int64)
@@ -32,17 +66,22 @@ def split_key(key: int) -> tuple[int, int]:
     return int(key) >> KEY_SHIFT, int(key) & ((1 << KEY_SHIFT) - 1)
 
 
-def exact_path(cost: np.ndarray, start: int, end: int, free: list[int]) -> tuple[list[int], int]:
+def exact_path(cost: np.ndarray, start: int, end: int, free: list[int],
+               enumerate_max: int = ENUMERATE_MAX_FREE) -> tuple[list[int], int]:
     """Cheapest route from ``start`` through every node of ``free`` to ``end``.
 
     ``cost`` is a square matrix of keys (``INF`` = no leg); ``free`` lists
     node indices in tie-break order (ascending station id). ``end`` may equal
     ``start`` for a round trip. Returns the visiting order of ``free`` and
-    the total key, or ([], INF) if no route exists.
+    the total key, or ([], INF) if no route exists. Up to ``enumerate_max``
+    free stops every order is scored at once; above that the dynamic
+    programme runs.
     """
     k = len(free)
     if k > EXACT_MAX_FREE:
         raise ValueError(f"{k} free stops exceed the exact limit of {EXACT_MAX_FREE}")
+    if 0 < k <= enumerate_max:
+        return _enumerate_path(cost, start, end, free)
     nodes = np.array(free + [start], dtype=np.int64)
     # to_free[c, j]: cost from node c (free nodes, then start) to free[j]
     to_free = cost[np.ix_(nodes, np.array(free, dtype=np.int64))] if k else np.zeros((1, 0), dtype=np.int64)
@@ -51,10 +90,7 @@ def exact_path(cost: np.ndarray, start: int, end: int, free: list[int]) -> tuple
     g = np.full((size, k + 1), INF, dtype=np.int64)
     g[0, :] = to_end
     if k:
-        masks = np.arange(size, dtype=np.int64)
-        popcount = np.array([bin(m).count("1") for m in range(size)], dtype=np.int64)
-        for p in range(1, k + 1):
-            layer = masks[popcount == p]
+        for layer in _layers(k):
             best = np.full((layer.size, k + 1), INF, dtype=np.int64)
             for j in range(k):
                 bit = np.int64(1) << np.int64(j)

@@ -35,33 +35,44 @@ def random_keys(rng, n, symmetric=False, small=False):
 @pytest.mark.parametrize("n_free", [0, 1, 2, 3, 5, 7])
 @pytest.mark.parametrize("closed", [False, True])
 @pytest.mark.parametrize("symmetric", [False, True])
-def test_exact_equals_brute_force(n_free, closed, symmetric):
+@pytest.mark.parametrize("enumerate_max", [0, tours.ENUMERATE_MAX_FREE])
+def test_exact_equals_brute_force(n_free, closed, symmetric, enumerate_max):
     rng = np.random.default_rng(n_free * 10 + closed * 3 + symmetric)
     for trial in range(5):
         size = n_free + 2
         key = random_keys(rng, size, symmetric=symmetric, small=trial % 2 == 0)
         end = 0 if closed else size - 1
         free = [i for i in range(1, size) if i != end]
-        order, total = tours.exact_path(key, 0, end, free)
+        order, total = tours.exact_path(key, 0, end, free, enumerate_max=enumerate_max)
         b_order, b_total = brute(key, 0, end, free)
         assert total == b_total
         assert order == b_order
 
 
-def test_round_trip_tie_takes_smallest_sequence():
+@pytest.mark.parametrize("enumerate_max", [0, tours.ENUMERATE_MAX_FREE])
+def test_round_trip_tie_takes_smallest_sequence(enumerate_max):
     # symmetric costs: every round trip ties with its reverse
     key = random_keys(np.random.default_rng(7), 6, symmetric=True)
-    order, _ = tours.exact_path(key, 0, 0, [1, 2, 3, 4, 5])
+    order, _ = tours.exact_path(key, 0, 0, [1, 2, 3, 4, 5], enumerate_max=enumerate_max)
     assert order < order[::-1]
 
 
-def test_missing_leg_is_avoided_or_reported():
+def test_dynamic_programme_equals_enumeration_on_larger_groups():
+    rng = np.random.default_rng(11)
+    for _ in range(3):
+        key = random_keys(rng, 9, small=True)
+        free = list(range(1, 8))
+        assert tours.exact_path(key, 0, 8, free, enumerate_max=0) == tours.exact_path(key, 0, 8, free)
+
+
+@pytest.mark.parametrize("enumerate_max", [0, tours.ENUMERATE_MAX_FREE])
+def test_missing_leg_is_avoided_or_reported(enumerate_max):
     key = random_keys(np.random.default_rng(3), 4)
     key[0, 1] = tours.INF
-    order, total = tours.exact_path(key, 0, 3, [1, 2])
+    order, total = tours.exact_path(key, 0, 3, [1, 2], enumerate_max=enumerate_max)
     assert order == [2, 1]
     key[2, 1] = tours.INF
-    order, total = tours.exact_path(key, 0, 3, [1, 2])
+    order, total = tours.exact_path(key, 0, 3, [1, 2], enumerate_max=enumerate_max)
     assert order == [] and total == tours.INF
 
 
