@@ -118,7 +118,7 @@ def heavy_od_pairs(trips: DataFrame, support: float = 0.01, error: float = 0.000
     )
 
 
-def weekly_distinct_od_pairs(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
+def weekly_distinct_od_pairs(trips: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct directed station pairs per ISO week (HyperLogLog++, relative error ``rsd``)."""
     return (
         trips.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())

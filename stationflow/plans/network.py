@@ -14,6 +14,6 @@ def approx_heavy_od_pairs(spark: SparkSession, tables: str, support: float = 0.0
     return sketches.heavy_od_pairs(read_trips(spark, tables), support, error)
 
 
-def approx_weekly_distinct_od_pairs(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
+def approx_weekly_distinct_od_pairs(spark: SparkSession, tables: str, rsd: float = 0.005) -> DataFrame:
     """Estimated number of distinct directed pairs travelled per ISO week."""
     return sketches.weekly_distinct_od_pairs(read_trips(spark, tables), rsd)
