@@ -13,7 +13,7 @@ COORD_DECIMALS = 5
 START_STOCK = 5.0
 HOURS_PER_DAY = 24
 
-# Van shift costs: driver wage per hour worked, fuel use per 100 km.
+# Van shift costs: the van crew's wage per hour worked, fuel use per 100 km.
 WAGE_PER_HOUR = "9.20"
 FUEL_LITRES_PER_100KM = "7.6"
 DEFAULT_FUEL_PRICE = "1.20"

@@ -38,20 +38,23 @@ def trip_quality_report(trips: DataFrame) -> DataFrame:
 def duplicate_trip_report(trips: DataFrame) -> DataFrame:
     """Trips delivered more than once: copies, source files, and whether the copies agree.
 
-    Copies agree when the smallest and largest copy (all columns but the
-    file name, nulls equal) are the same, which an aggregation with a
-    map-side combine finds without collecting the copies.
+    Repeated ids are found first by counting ids alone, so only the copies of
+    repeated trips (not every full row) are shuffled to be compared; on large
+    tables Spark can prune the scan with a runtime Bloom filter of those ids.
+    Copies agree when the smallest and largest copy (all columns but the file
+    name, nulls equal) are the same.
     """
+    repeated = trips.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("trip_id")
+    copies = trips.join(repeated, "trip_id", "left_semi")
     body = F.struct(*[F.col(f.name) for f in TRIPS.fields if f.name not in ("trip_id", "source_file")])
     return (
-        trips.groupBy("trip_id")
+        copies.groupBy("trip_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.array_sort(F.collect_set("source_file")).alias("files"),
             F.min(body).alias("_lo"),
             F.max(body).alias("_hi"),
         )
-        .where(F.col("copies") > 1)
         .select("trip_id", "copies", "files", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
     )
 
