@@ -40,9 +40,11 @@ def best_route(legs, first, stops, end, closed):
     return best
 
 
-def test_hourly_routes_equal_brute_force(spark, tables_sf001):
-    legs = legs_of(tables_sf001)
-    con = duck(tables_sf001)
+@pytest.mark.parametrize("which", ["tables_sf001", "tables_odd"])
+def test_hourly_routes_equal_brute_force(spark, request, which):
+    tables = request.getfixturevalue(which)
+    legs = legs_of(tables)
+    con = duck(tables)
     groups = con.sql(
         """
         SELECT plan_id, t, list(DISTINCT station_id) AS stops, arg_max(station_id, seq) AS last_stop
@@ -50,9 +52,16 @@ def test_hourly_routes_equal_brute_force(spark, tables_sf001):
         GROUP BY plan_id, t
         """
     ).fetchall()
-    solved = {(r.plan_id, r.t): r for r in routes.hourly_routes(spark, tables_sf001).collect()}
+    solved = {(r.plan_id, r.t): r for r in routes.hourly_routes(spark, tables).collect()}
     checked = 0
+    routable = set()
     for plan_id, t, stops, last in groups:
+        free = [x for x in stops if x != last]
+        # every leg some candidate route could use
+        needed = [(-1, b) for b in free] if free else [(-1, last)]
+        needed += [(a, b) for a in free for b in [*free, last] if a != b]
+        if all(leg in legs for leg in needed):
+            routable.add((plan_id, t))
         if len(stops) - 1 > MAX_BRUTE_FREE:
             continue
         expected = best_route(legs, -1, stops, last, closed=False)
@@ -65,7 +74,7 @@ def test_hourly_routes_equal_brute_force(spark, tables_sf001):
         assert (got.duration_s, got.distance_m, list(got.stop_ids)) == (dur, dist, order), (plan_id, t)
         checked += 1
     assert checked > 100
-    assert len(solved) == len(groups)
+    assert set(solved) == routable
 
 
 @pytest.mark.parametrize("hour", [8, 16])
