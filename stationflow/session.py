@@ -18,19 +18,27 @@ from pyspark.sql import SparkSession
 OUTPUT_CONF = "stationflow.output.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "stationflow", **conf: str) -> SparkSession:
+def build_session(master: str | None = "local[*]", app: str = "stationflow", **conf: str) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
-    AQE re-plans joins and coalesces small shuffles at run time and splits
-    skewed join partitions; the UI stays off.
+    AQE re-plans joins from run-time sizes (a small side becomes a broadcast),
+    coalesces small shuffle partitions towards the advisory size, and splits
+    a skewed join partition, such as a station holding a large share of all
+    trips. Scans split files into 256 MB pieces. The UI stays off. Pass
+    ``master=None`` under ``spark-submit``, which sets the master itself.
+    Keyword settings use ``__`` for dots (``spark__sql__shuffle__partitions``).
     """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.ui.enabled", "false")
+        builder.config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "4")
+        .config("spark.sql.files.maxPartitionBytes", "256m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
