@@ -41,8 +41,10 @@ def global_position(
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = [F.col(g).asc() for g in groups] + [_as_col(c) for c in order]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    # Without a given count the planner sizes the range partitions from the
+    # data at run time (merging neighbours keeps the order).
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    ordered = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
     tagged = ordered.withColumn("__gp_pid", F.spark_partition_id()).withColumn("__gp_mid", F.monotonically_increasing_id())
     group_cols = list(groups)
     stats = tagged.groupBy("__gp_pid", *group_cols).agg(F.min("__gp_mid").alias("__gp_first"), F.count(F.lit(1)).alias("__gp_n"))

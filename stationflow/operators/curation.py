@@ -63,9 +63,9 @@ def curate(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _clustered(rows: DataFrame) -> DataFrame:
     """Range-partition by (month, trip id): a large month spreads over many
-    tasks, and each task writes to one or two month folders, in id order."""
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(n, PARTITION, "trip_id").sortWithinPartitions(PARTITION, "trip_id")
+    tasks, and each task writes to one or two month folders, in id order.
+    The planner sizes the partitions from the data at run time."""
+    return rows.repartitionByRange(PARTITION, "trip_id").sortWithinPartitions(PARTITION, "trip_id")
 
 
 def write_curated(curated: DataFrame, path: str) -> None:
