@@ -170,6 +170,24 @@ def order_by_activity(flags: DataFrame, by: Sequence[str] = (), with_count: bool
     return global_position(flags, ACTIVITY_ORDER, name="position", total_name="n_stations" if with_count else None)
 
 
+def stock_projection(vectors: DataFrame, stock: float = START_STOCK) -> DataFrame:
+    """Projected bikes per hour from the starting stock plus the running net gain.
+
+    ``stock`` bikes at the start of hour 0; the projection after hour h adds
+    the net gain of hours 0..h. ``empty_hours`` counts hours projected below
+    zero: the hours a station runs out without a van visit.
+    """
+    start = F.lit(int(stock)).cast("long")
+    running = F.transform(
+        F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)),
+        lambda h: start + F.aggregate(F.slice("net_add", 1, h + 1), F.lit(0).cast("long"), lambda acc, x: acc + x),
+    )
+    out = vectors.withColumn("stock", running)
+    return out.withColumn("min_stock", F.array_min("stock")).withColumn(
+        "empty_hours", F.size(F.filter("stock", lambda x: x < 0)).cast("int")
+    )
+
+
 def initial_inventory(stations: DataFrame, stock: float = START_STOCK) -> DataFrame:
     """Starting stock per station: ``stock`` bikes in hour slot 0, zeros in the other 23."""
     slots = F.concat(F.array(F.lit(float(stock))), F.array_repeat(F.lit(0.0), HOURS_PER_DAY - 1))

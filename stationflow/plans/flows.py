@@ -134,6 +134,15 @@ def region_weekly_balance(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def weekly_stock_projection(spark: SparkSession, tables: str, stock: float = START_STOCK) -> DataFrame:
+    """Per ISO week and station, the hourly stock projected from the starting
+    stock and the week's net gain, with its minimum and the hours below zero."""
+    vectors = balance.net_add_vectors(with_iso_week(read_trips(spark, tables)), by=WEEK_KEYS)
+    return balance.stock_projection(vectors, stock).select(
+        *WEEK_KEYS, "station_id", "stock", "min_stock", "empty_hours"
+    )
+
+
 def _stock_vector(stock: float) -> Column:
     return F.concat(F.array(F.lit(float(stock))), F.array_repeat(F.lit(0.0), 23))
 
@@ -327,3 +336,16 @@ SELECT r.region, s.iso_year, s.iso_week, sum(d) AS departures, sum(a) AS arrival
 FROM s JOIN station_regions r ON r.station_id = s.station_id
 GROUP BY r.region, s.iso_year, s.iso_week
 """
+
+WEEKLY_STOCK_PROJECTION_SQL = _ALL + """
+, n AS (SELECT iso_year, iso_week, station_id, hour, sum(arr) - sum(dep) AS net FROM ends GROUP BY ALL),
+s AS (SELECT DISTINCT iso_year, iso_week, station_id FROM ends),
+h AS (
+  SELECT s.iso_year, s.iso_week, s.station_id, h.h,
+         5 + sum(COALESCE(n.net, 0)) OVER (PARTITION BY s.iso_year, s.iso_week, s.station_id ORDER BY h.h) AS stock
+  FROM s CROSS JOIN range(24) h(h)
+  LEFT JOIN n ON n.iso_year = s.iso_year AND n.iso_week = s.iso_week AND n.station_id = s.station_id AND n.hour = h.h)
+SELECT iso_year, iso_week, station_id, list(CAST(stock AS BIGINT) ORDER BY h) AS stock,
+       CAST(min(stock) AS BIGINT) AS min_stock, CAST(count(*) FILTER (WHERE stock < 0) AS INT) AS empty_hours
+FROM h GROUP BY iso_year, iso_week, station_id
+"""

@@ -70,10 +70,12 @@ def test_vincenty_edge_cases():
     assert np.isnan(antipodal[0]) or antipodal[0] > 1.9e7
 
 
-def test_global_position_matches_a_sorted_numbering(spark):
-    rows = [(i % 7, (i * 37) % 101, i) for i in range(500)]
+@pytest.mark.parametrize("parts", [None, 1, 7])
+def test_global_position_matches_a_sorted_numbering(spark, parts):
+    rows = [(i % 7, (i * 37) % 101, i) for i in range(5000)]
     df = spark.createDataFrame(rows, "g int, v int, id int").repartition(5)
-    out = global_position(df, [F.col("v").desc(), "id"], name="pos", start=0, groups=["g"], total_name="n")
+    out = global_position(df, [F.col("v").desc(), "id"], name="pos", start=0, groups=["g"], total_name="n",
+                          num_partitions=parts)
     got = {(r.g, r.id): (r.pos, r.n) for r in out.collect()}
     for g in range(7):
         members = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[1], r[2]))
