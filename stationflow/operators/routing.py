@@ -77,12 +77,15 @@ def leg_matrix(leg_costs: DataFrame | None, spark=None, max_nodes: int = MAX_MAT
     if leg_costs is None:
         return spark.sparkContext.broadcast(dense_matrix([], [], [], []))
     legs = _tenths(usable_legs(leg_costs))
-    if legs.limit(max_nodes * max_nodes + 1).count() > max_nodes * max_nodes:
-        return None
-    if legs.select("from_id").union(legs.select("to_id")).distinct().limit(max_nodes + 1).count() > max_nodes:
+    size = legs.agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("from_id").alias("a"), F.count_distinct("to_id").alias("b")
+    ).first()
+    if size.n > max_nodes * max_nodes or max(size.a, size.b) > max_nodes:
         return None
     pdf = legs.toPandas()
     matrix = dense_matrix(pdf["from_id"], pdf["to_id"], pdf["d"], pdf["s"])
+    if matrix[0].size > max_nodes:
+        return None
     return leg_costs.sparkSession.sparkContext.broadcast(matrix)
 
 
@@ -161,6 +164,7 @@ def group_costs(node_ids, lats, lons, matrix, radius_m, speed_mps):
 ROUTE_SCHEMA = T.StructType(
     [
         T.StructField("stop_ids", T.ArrayType(T.LongType())),
+        T.StructField("stop_names", T.ArrayType(T.StringType())),
         T.StructField("distance_tenths", T.LongType()),
         T.StructField("duration_tenths", T.LongType()),
         T.StructField("estimated", T.BooleanType()),
@@ -213,6 +217,12 @@ def _solver(key_fields, matrix_bc, closed, depot, radius_m, speed_mps, exact_max
                     legs = []
                 out = {k: rec[k] for k in key_fields}
                 out["stop_ids"] = [node_ids[i] for i in order] + ([] if closed else [node_ids[end]])
+                names = rec.get("stop_names")
+                if names is not None:
+                    name_of = dict(zip(ids, names))
+                    out["stop_names"] = [name_of[i] for i in out["stop_ids"]]
+                else:
+                    out["stop_names"] = None
                 out["distance_tenths"] = int(sum(int(d[a, b]) for a, b in legs))
                 out["duration_tenths"] = int(sum(int(s[a, b]) for a, b in legs))
                 out["estimated"] = bool(any(est[a, b] for a, b in legs))
@@ -263,6 +273,7 @@ def solve_routes(
     return solved.select(
         *key_fields,
         "stop_ids",
+        "stop_names",
         (F.col("distance_tenths").cast("decimal(14,0)") / 10).cast("decimal(14,1)").alias("distance_m"),
         (F.col("duration_tenths").cast("decimal(14,0)") / 10).cast("decimal(14,1)").alias("duration_s"),
         "estimated",
@@ -271,16 +282,17 @@ def solve_routes(
 
 
 def plan_hour_groups(visits: DataFrame, lookup: DataFrame) -> DataFrame:
-    """One row per (plan_id, t): its distinct stops with positions and the station of the last line.
+    """One row per (plan_id, t): its distinct stops with positions and names,
+    and the station of the last line.
 
     Lines whose station is not in the lookup drop out first.
     """
     known = visits.where(F.col("station_id").isNotNull()).join(
-        checked_broadcast(lookup.select("station_id", "latitude", "longitude")), "station_id", "inner"
+        checked_broadcast(lookup.select("station_id", "latitude", "longitude", "station_name")), "station_id", "inner"
     )
     grouped = known.groupBy("plan_id", "t").agg(
         F.max(F.struct("seq", "station_id"))["station_id"].alias("end_id"),
-        F.array_sort(F.collect_set(F.struct("station_id", "latitude", "longitude"))).alias("_stops"),
+        F.array_sort(F.collect_set(F.struct("station_id", "latitude", "longitude", "station_name"))).alias("_stops"),
     )
     return grouped.select(
         "plan_id",
@@ -289,11 +301,24 @@ def plan_hour_groups(visits: DataFrame, lookup: DataFrame) -> DataFrame:
         F.transform("_stops", lambda s: s["station_id"]).alias("stop_ids"),
         F.transform("_stops", lambda s: s["latitude"]).alias("stop_lats"),
         F.transform("_stops", lambda s: s["longitude"]).alias("stop_lons"),
+        F.transform("_stops", lambda s: s["station_name"]).alias("stop_names"),
     )
 
 
-def itineraries(routes: DataFrame, lookup: DataFrame, keys: Sequence[str] = ("plan_id", "t")) -> DataFrame:
-    """One row per stop of each route in visiting order (position 1 first), with the lookup name."""
+def itineraries(routes: DataFrame, lookup: DataFrame | None = None, keys: Sequence[str] = ("plan_id", "t")) -> DataFrame:
+    """One row per stop of each route in visiting order (position 1 first), with its name.
+
+    Names come with the route when its groups carried them; otherwise from
+    the lookup.
+    """
+    if lookup is None:
+        stops = routes.select(*keys, F.posexplode(F.arrays_zip("stop_ids", "stop_names")).alias("_p", "_s"))
+        return stops.select(
+            *keys,
+            (F.col("_p") + 1).cast("int").alias("position"),
+            F.col("_s.stop_ids").alias("station_id"),
+            F.col("_s.stop_names").alias("station_name"),
+        )
     stops = routes.select(*keys, F.posexplode("stop_ids").alias("_p", "station_id"))
     return stops.join(checked_broadcast(lookup.select("station_id", "station_name")), "station_id", "left").select(
         *keys, (F.col("_p") + 1).cast("int").alias("position"), "station_id", "station_name"

@@ -20,6 +20,7 @@ from stationflow.constants import (
     HOTSPOT_COUNT,
     WAGE_PER_HOUR,
 )
+from stationflow.functions import costs as printed
 from stationflow.functions.coords import parse_position, round_coord
 from stationflow.functions.dimension import checked_broadcast
 from stationflow.functions.ordering import top_k_per_group
@@ -69,18 +70,17 @@ def plan_shifts(visits: DataFrame, docking_stations: DataFrame, fuel_price: str
     The hourly report has km, fuel cost, minutes, the number of distinct
     stops and their names in visiting order joined by ``|``.
     """
-    routes, lookup = solve_plan_hours(visits, docking_stations, leg_costs)
+    routes, _ = solve_plan_hours(visits, docking_stations, leg_costs)
     costs = routing.route_costs(routes, fuel_price)
-    names = (
-        routing.itineraries(routes, lookup)
-        .groupBy("plan_id", "t")
-        .agg(F.array_sort(F.collect_list(F.struct("position", "station_name"))).alias("_n"))
-        .select("plan_id", "t", F.array_join(F.transform("_n", lambda x: x["station_name"]), "|").alias("stop_names"))
-    )
-    report = (
-        costs.join(routes.select("plan_id", "t", F.size("stop_ids").cast("int").alias("stops")), ["plan_id", "t"])
-        .join(names, ["plan_id", "t"], "left")
-        .select("plan_id", "t", "km", "fuel_cost", "minutes", "stops", "stop_names")
+    km = printed.km_printed("distance_m")
+    report = routes.select(
+        "plan_id",
+        "t",
+        km.alias("km"),
+        printed.fuel_cost(km, fuel_price).alias("fuel_cost"),
+        printed.whole_minutes("duration_s").alias("minutes"),
+        F.size("stop_ids").cast("int").alias("stops"),
+        F.array_join("stop_names", "|").alias("stop_names"),
     )
     return report, routing.shift_summary(costs, wage)
 
@@ -99,8 +99,8 @@ def hourly_routes(spark: SparkSession, tables: str) -> DataFrame:
 
 def itineraries(spark: SparkSession, tables: str) -> DataFrame:
     """Stops of each hourly route in visiting order, with names."""
-    routes, lookup = _solve_plan_hours(spark, tables)
-    return routing.itineraries(routes, lookup)
+    routes, _ = _solve_plan_hours(spark, tables)
+    return routing.itineraries(routes)
 
 
 def route_costs(spark: SparkSession, tables: str, fuel_price: str = DEFAULT_FUEL_PRICE) -> DataFrame:
