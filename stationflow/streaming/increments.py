@@ -1,12 +1,13 @@
 """Exactly-once incremental aggregates for ``foreachBatch`` sinks.
 
-Each micro-batch writes its own partial aggregate under its batch id,
-overwriting only its own partitions, so a batch replayed after a failure
-replaces its earlier output instead of adding to it. The result partitions
-the batch touched are then recomputed from all partial aggregates of those
-partitions. No state store is kept, so rows arriving any number of months
-late still update the periods they belong to, and the streaming checkpoint
-only has to track which files were read.
+Each micro-batch adds its partial sums to the result partitions it touches
+and stamps them with its batch id. A partition already stamped with this
+batch (or a later one) is skipped, so a batch replayed after a failure,
+even one that stopped half-way through rewriting partitions, is never
+counted twice. Only the touched partitions are read and rewritten, so the
+work per batch stays proportional to the batch, and no state store or
+growing log of deltas is kept: rows arriving any number of months late
+still update the periods they belong to.
 """
 
 from __future__ import annotations
@@ -16,6 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.session import checkpoint_root
+from stationflow.sources.tables import read_if_exists
+
+BATCH_COLUMN = "last_batch"
+
 
 def _partition_filter(values: list[dict], cols: Sequence[str]):
     cond = F.lit(False)
@@ -31,30 +37,37 @@ def add_increment(
     spark: SparkSession,
     partial: DataFrame,
     batch_id: int,
-    deltas_path: str,
     result_path: str,
     partition_cols: Sequence[str],
     key_cols: Sequence[str],
     sum_cols: Sequence[str],
 ) -> int:
-    """Record one batch's partial sums and refresh the result partitions it touches.
-
-    Returns the number of result partitions rewritten.
-    """
+    """Add one batch's partial sums to the result; returns the partitions rewritten."""
     parts = list(partition_cols)
-    (
-        partial.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .repartition(*parts)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts, "batch_id")
-        .parquet(deltas_path)
-    )
     touched = [r.asDict() for r in partial.select(*parts).distinct().collect()]
     if not touched:
         return 0
-    deltas = spark.read.parquet(deltas_path).where(_partition_filter(touched, parts))
-    refreshed = deltas.groupBy(*parts, *key_cols).agg(*[F.sum(c).cast("long").alias(c) for c in sum_cols])
+    current = read_if_exists(spark, result_path)
+    if current is not None:
+        current = current.where(_partition_filter(touched, parts))
+        applied = {
+            tuple(r[c] for c in parts)
+            for r in current.groupBy(*parts).agg(F.max(BATCH_COLUMN).alias("b")).where(F.col("b") >= batch_id).collect()
+        }
+        touched = [v for v in touched if tuple(v[c] for c in parts) not in applied]
+        if not touched:
+            return 0
+        current = current.where(_partition_filter(touched, parts)).drop(BATCH_COLUMN)
+    rows = partial.where(_partition_filter(touched, parts)).select(*parts, *key_cols, *sum_cols)
+    if current is not None:
+        rows = rows.unionByName(current.select(*parts, *key_cols, *sum_cols))
+    checkpoint_root(spark)
+    refreshed = (
+        rows.groupBy(*parts, *key_cols)
+        .agg(*[F.sum(c).cast("long").alias(c) for c in sum_cols])
+        .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        .checkpoint(eager=True)
+    )
     (
         refreshed.repartition(*parts)
         .write.mode("overwrite")

@@ -54,8 +54,8 @@ def start_weekly_net_add_stream(spark: SparkSession, landing_dir: str, out_dir:
             F.sum(is_departure()).alias("departures"), F.sum(is_arrival()).alias("arrivals")
         )
         # a year of weekly figures is small (stations x 24 x 53 rows), so the
-        # increments are partitioned by ISO year, not by week
-        add_increment(df.sparkSession, partial, batch_id, f"{out_dir}/deltas", f"{out_dir}/net_add", ["iso_year"],
+        # result is partitioned by ISO year, not by week
+        add_increment(df.sparkSession, partial, batch_id, f"{out_dir}/net_add", ["iso_year"],
                       ["iso_week", "station_id", "hour"], ["departures", "arrivals"])
 
     return _start(trip_file_stream(spark, landing_dir, files_per_trigger), batch, checkpoint_dir,
@@ -89,7 +89,7 @@ def start_daily_start_counts_stream(spark: SparkSession, landing_dir: str, out_d
             )
             .agg(F.count(F.lit(1)).alias("trips"))
         )
-        add_increment(df.sparkSession, partial, batch_id, f"{out_dir}/deltas", f"{out_dir}/daily", ["trip_year"],
+        add_increment(df.sparkSession, partial, batch_id, f"{out_dir}/daily", ["trip_year"],
                       ["trip_date", "station_id"], ["trips"])
 
     return _start(trip_file_stream(spark, landing_dir, files_per_trigger), batch, checkpoint_dir,

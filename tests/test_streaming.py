@@ -56,11 +56,12 @@ def test_weekly_net_add_stream_survives_restart_and_late_rows(spark):
 
 def test_replayed_batch_is_not_counted_twice(spark):
     work = tempfile.mkdtemp(prefix="increment-")
-    partial = spark.createDataFrame([("2020-11", 1, 3), ("2020-12", 2, 4)], "month string, station_id long, trips long")
-    for _ in range(2):
-        add_increment(spark, partial, 7, f"{work}/d", f"{work}/r", ["month"], ["station_id"], ["trips"])
+    first = spark.createDataFrame([("2020-11", 1, 3), ("2020-12", 2, 4)], "month string, station_id long, trips long")
+    second = spark.createDataFrame([("2020-12", 2, 1), ("2021-01", 5, 2)], "month string, station_id long, trips long")
+    for batch_id, partial in ((7, first), (7, first), (8, second), (8, second), (7, first)):
+        add_increment(spark, partial, batch_id, f"{work}/r", ["month"], ["station_id"], ["trips"])
     result = spark.read.parquet(f"{work}/r")
-    assert rows_of(result, ["month", "station_id", "trips"]) == [("2020-11", 1, 3), ("2020-12", 2, 4)]
+    assert rows_of(result, ["month", "station_id", "trips"]) == [("2020-11", 1, 3), ("2020-12", 2, 5), ("2021-01", 5, 2)]
 
 
 def test_trip_ingest_stream_equals_a_full_load(spark):
