@@ -73,10 +73,6 @@ def write_curated(curated: DataFrame, path: str) -> None:
     _clustered(curated).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
-def read_curated(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def merge_into(spark, table_path: str, new_rows: DataFrame) -> int:
     """Upsert ``new_rows`` (raw deliveries) into the curated table at ``table_path``.
 

@@ -123,11 +123,3 @@ def split_regions(regions: DataFrame) -> DataFrame:
 def order_regions(regions: DataFrame) -> DataFrame:
     """The region map numbered 1.. by region, then station id."""
     return global_position(regions.select("region", "station_id"), ["region", "station_id"], name="position")
-
-
-def rounded_start_position(trips: DataFrame) -> DataFrame:
-    return trips.select(
-        "start_station_id",
-        round_coord("start_station_latitude").alias("latitude"),
-        round_coord("start_station_longitude").alias("longitude"),
-    )

@@ -62,10 +62,6 @@ def cost_key(duration_tenths: np.ndarray, distance_tenths: np.ndarray) -> np.nda
     return (duration_tenths.astype(np.int64) << np.int64(KEY_SHIFT)) + distance_tenths.astype(np.int64)
 
 
-def split_key(key: int) -> tuple[int, int]:
-    return int(key) >> KEY_SHIFT, int(key) & ((1 << KEY_SHIFT) - 1)
-
-
 def exact_path(cost: np.ndarray, start: int, end: int, free: list[int],
                enumerate_max: int = ENUMERATE_MAX_FREE) -> tuple[list[int], int]:
     """Cheapest route from ``start`` through every node of ``free`` to ``end``.
