@@ -144,3 +144,25 @@ def test_routes_beyond_the_broadcast_bound_are_the_same(spark, tables_sf001):
     joined = routing.solve_routes(groups, ["plan_id", "t"], legs, closed=False, max_matrix_nodes=5).select(*cols)
     as_set = lambda df: {(r.plan_id, r.t, tuple(r.stop_ids), r.distance_m, r.duration_s, r.estimated) for r in df.collect()}
     assert as_set(shared) == as_set(joined)
+
+
+def test_printed_costs_and_shift_totals_follow_the_routes(spark, tables_odd):
+    from decimal import ROUND_FLOOR, ROUND_HALF_UP
+
+    routes_by_hour = {(r.plan_id, r.t): r for r in routes.hourly_routes(spark, tables_odd).collect()}
+    costs = {(r.plan_id, r.t): r for r in routes.route_costs(spark, tables_odd, fuel_price="1.20").collect()}
+    assert set(costs) == set(routes_by_hour)
+    tenth = Decimal("0.1")
+    for key, r in routes_by_hour.items():
+        km = (r.distance_m / 1000).quantize(tenth, rounding=ROUND_HALF_UP)
+        assert costs[key].km == km
+        assert costs[key].minutes == int((r.duration_s / 60).to_integral_value(rounding=ROUND_FLOOR))
+        assert costs[key].fuel_cost == (km * Decimal("0.076") * Decimal("1.20")).quantize(tenth, rounding=ROUND_HALF_UP)
+    shifts = {r.plan_id: r for r in routes.shift_summary(spark, tables_odd).collect()}
+    for plan_id, s in shifts.items():
+        hours = [k[1] for k in costs if k[0] == plan_id]
+        assert (s.first_hour, s.last_hour, s.hours_worked) == (min(hours), max(hours), len(set(hours)))
+        assert s.total_km == sum(costs[(plan_id, t)].km for t in hours)
+        assert s.total_fuel_cost == sum(costs[(plan_id, t)].fuel_cost for t in hours)
+        assert s.pay == (Decimal("9.20") * len(set(hours))).quantize(Decimal("0.01"))
+    assert set(shifts) == {k[0] for k in costs}
