@@ -87,3 +87,18 @@ def test_top_k_per_group(spark):
     df = spark.createDataFrame([(1, 5), (1, 9), (1, 7), (2, 1)], "g int, v int")
     got = sorted(tuple(r) for r in top_k_per_group(df, ["g"], [F.col("v").desc()], 2).collect())
     assert got == [(1, 7, 2), (1, 9, 1), (2, 1, 1)]
+
+
+def test_geodesic_table_is_symmetric_and_complete(spark, tables_sf001):
+    from stationflow.plans import routes as route_jobs
+
+    rows = route_jobs.geodesic_distances(spark, tables_sf001).collect()
+    by_pair = {(r.from_id, r.to_id): r for r in rows}
+    for (a, b), r in by_pair.items():
+        back = by_pair[(b, a)]
+        assert r.geodesic_km == pytest.approx(back.geodesic_km, abs=1e-9)
+        assert r.haversine_km == pytest.approx(back.haversine_km, abs=1e-9)
+        # within a city the ellipsoid and the sphere differ by well under one percent
+        assert abs(r.geodesic_km - r.haversine_km) <= 0.01 * r.haversine_km + 1e-9
+    ids = {a for a, _ in by_pair}
+    assert len(by_pair) == len(ids) * (len(ids) - 1)
