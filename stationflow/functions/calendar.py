@@ -57,6 +57,16 @@ def in_iso_week(ts: str | Column, week: int, year: int | None = None) -> Column:
     return (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz"))
 
 
+def months_between_bounds(start: dt.datetime, end: dt.datetime) -> list[str]:
+    """``yyyy-MM`` labels of the months that [start, end) touches."""
+    months, cur = [], dt.date(start.year, start.month, 1)
+    last = (end - dt.timedelta(microseconds=1)).date()
+    while cur <= last:
+        months.append(f"{cur.year:04d}-{cur.month:02d}")
+        cur = dt.date(cur.year + (cur.month == 12), cur.month % 12 + 1, 1)
+    return months
+
+
 def on_day_of_month(ts: str | Column, day: int, year: int | None = None, month: int | None = None) -> Column:
     """Whether ``ts`` falls on day ``day`` of a month (any month unless given)."""
     c = _col(ts)

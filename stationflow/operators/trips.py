@@ -29,9 +29,20 @@ END = {
 }
 
 
+MONTH_PARTITION = "start_month"
+
+
 def filter_week(trips: DataFrame, week: int, year: int | None = None) -> DataFrame:
-    """Trips that start in ISO week ``week`` (of any year unless ``year`` is given)."""
-    return trips.where(cal.in_iso_week("started_at", week, year))
+    """Trips that start in ISO week ``week`` (of any year unless ``year`` is given).
+
+    With a year the filter is a time range, which lets the scan skip row
+    groups; on a table partitioned by ``start_month`` it also names the
+    months the week touches, so whole month folders are skipped.
+    """
+    out = trips.where(cal.in_iso_week("started_at", week, year))
+    if year is not None and MONTH_PARTITION in trips.columns:
+        out = out.where(F.col(MONTH_PARTITION).isin(cal.months_between_bounds(*cal.iso_week_bounds(year, week))))
+    return out
 
 
 def filter_day(trips: DataFrame, day: int, year: int | None = None, month: int | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Readers of the input tables, with declared schemas."""
 
 from stationflow.sources.tables import (
+    read_curated_trips,
     read_docking_stations,
     read_leg_costs,
     read_regions,
@@ -15,6 +16,7 @@ from stationflow.sources.tables import (
 )
 
 __all__ = [
+    "read_curated_trips",
     "read_docking_stations",
     "read_leg_costs",
     "read_regions",

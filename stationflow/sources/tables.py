@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from stationflow import schemas
 from stationflow.session import table_path
 
+CURATED = set(schemas.CURATED_TRIP_COLUMNS)
+
 
 def _select_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
     present = set(df.columns)
@@ -57,6 +59,19 @@ def read_router_replies(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "router_replies")
 
 
+def read_curated_trips(spark: SparkSession, path: str) -> DataFrame:
+    """Read the curated trip table (partitioned by ``start_month``) with the trip schema.
+
+    Descriptions, which the curated table does not carry, come back null.
+    The partition column is kept, so period filters can skip whole months.
+    """
+    cols = [
+        (F.col(f.name).cast(f.dataType) if f.name in CURATED else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schemas.TRIPS.fields
+    ]
+    return spark.read.parquet(path).select(*cols, F.col("start_month"))
+
+
 def read_trips_csv(spark: SparkSession, path: str, source_file_from_name: bool = True) -> DataFrame:
     """Read monthly trip CSV exports (header row, any column order).
 

@@ -61,3 +61,17 @@ def test_dictionary_upsert_equals_rebuild(spark):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{target}/version=1").collect())
     expected = sorted(tuple(r) for r in station_dictionary(frame(spark, BASE + LATER)).collect())
     assert got == expected
+
+
+def test_week_filter_skips_months_of_the_curated_table(spark):
+    from stationflow.functions.calendar import months_between_bounds, iso_week_bounds
+    from stationflow.operators.trips import filter_week
+    from stationflow.sources import read_curated_trips
+
+    assert months_between_bounds(*iso_week_bounds(2020, 53)) == ["2020-12", "2021-01"]
+    target = tempfile.mkdtemp(prefix="curated-")
+    jobs.load_trip_files(spark, frame(spark, BASE + LATER), target)
+    week = filter_week(read_curated_trips(spark, f"{target}/trips"), 22, year=2021)
+    plan = week._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [start_month" in plan and "IN (2021-05,2021-06)" in plan
+    assert sorted(r.trip_id for r in week.collect()) == [1, 2, 5]
