@@ -74,4 +74,4 @@ def test_week_filter_skips_months_of_the_curated_table(spark):
     week = filter_week(read_curated_trips(spark, f"{target}/trips"), 22, year=2021)
     plan = week._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [start_month" in plan and "IN (2021-05,2021-06)" in plan
-    assert sorted(r.trip_id for r in week.collect()) == [1, 2, 5]
+    assert sorted(r.trip_id for r in week.collect()) == [2, 5]
