@@ -124,45 +124,52 @@ def path_cost(cost: np.ndarray, start: int, order: list[int], end: int) -> int:
 def heuristic_path(cost: np.ndarray, start: int, end: int, free: list[int], max_passes: int = 50) -> tuple[list[int], int]:
     """Near-optimal route by farthest insertion, improved by relocating single stops.
 
-    Works on asymmetric costs; every move is evaluated on exact key sums, so
-    the result never costs more than the insertion route.
+    Works on asymmetric costs in O(n^2) per insertion sweep and per
+    improvement pass: each candidate's distance to the route is updated as
+    stops are inserted, and a relocation is scored from the legs it changes.
+    Every accepted move lowers the exact key sum, so the result never costs
+    more than the insertion route.
     """
     if not free:
         return [], path_cost(cost, start, [], end)
-    c = cost.astype(np.float64)
-    c[cost >= INF] = np.inf
+    c = np.asarray(cost, dtype=np.int64)
+    nodes = np.array(free, dtype=np.int64)
+    placed = np.zeros(nodes.size, dtype=bool)
+    # cheapest leg, either way, between each stop and the route so far
+    near = np.minimum(np.minimum(c[start, nodes], c[nodes, start]), np.minimum(c[end, nodes], c[nodes, end]))
     route = [start, end]
-    left = list(free)
-    while left:
-        in_route = np.array(route)
-        # distance of each candidate to the route: the cheaper direction to its nearest node
-        near = np.array([min(np.min(c[in_route, x]), np.min(c[x, in_route])) for x in left])
-        pick = left.pop(int(np.argmax(near)))
-        a = np.array(route[:-1])
-        b = np.array(route[1:])
-        growth = c[a, pick] + c[pick, b] - c[a, b]
-        pos = int(np.argmin(growth)) + 1
+    lowest = np.iinfo(np.int64).min
+    for _ in range(nodes.size):
+        k = int(np.argmax(np.where(placed, lowest, near)))
+        pick = int(nodes[k])
+        placed[k] = True
+        a = np.array(route[:-1], dtype=np.int64)
+        b = np.array(route[1:], dtype=np.int64)
+        pos = int(np.argmin(c[a, pick] + c[pick, b] - c[a, b])) + 1
         route.insert(pos, pick)
-    order = route[1:-1]
-    best = path_cost(cost, start, order, end)
+        near = np.minimum(near, np.minimum(c[pick, nodes], c[nodes, pick]))
+    seq = route
+    highest = np.iinfo(np.int64).max
     for _ in range(max_passes):
         improved = False
-        for i in range(len(order)):
-            node = order[i]
-            rest = order[:i] + order[i + 1 :]
-            for j in range(len(rest) + 1):
-                if j == i:
-                    continue
-                trial = rest[:j] + [node] + rest[j:]
-                total = path_cost(cost, start, trial, end)
-                if total < best:
-                    order, best, improved = trial, total, True
-                    break
-            if improved:
-                break
+        i = 1
+        while i < len(seq) - 1:
+            node, p, q = seq[i], seq[i - 1], seq[i + 1]
+            saved = c[p, node] + c[node, q] - c[p, q]
+            rest = seq[:i] + seq[i + 1 :]
+            a = np.array(rest[:-1], dtype=np.int64)
+            b = np.array(rest[1:], dtype=np.int64)
+            added = c[a, node] + c[node, b] - c[a, b]
+            added[i - 1] = highest
+            j = int(np.argmin(added))
+            if added[j] < saved:
+                seq = rest[: j + 1] + [node] + rest[j + 1 :]
+                improved = True
+            i += 1
         if not improved:
             break
-    return order, best
+    order = [int(x) for x in seq[1:-1]]
+    return order, path_cost(cost, start, order, end)
 
 
 def solve(cost: np.ndarray, start: int, end: int, free: list[int], exact_max: int = EXACT_MAX_FREE):

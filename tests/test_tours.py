@@ -95,3 +95,23 @@ def test_solve_switches_to_heuristic_above_limit():
     assert not exact and sorted(order) == [1, 2, 3, 4]
     order, total, exact = tours.solve(key, 0, 5, [1, 2, 3, 4])
     assert exact
+
+
+@pytest.mark.parametrize("closed", [False, True])
+def test_heuristic_handles_hundreds_of_stops(closed):
+    import time
+
+    rng = np.random.default_rng(5)
+    n = 300
+    xy = rng.uniform(0, 10000, size=(n + 2, 2))
+    dist = np.rint(np.hypot(*(xy[:, None, :] - xy[None, :, :]).transpose(2, 0, 1))).astype(np.int64)
+    key = tours.cost_key(dist, dist)
+    end = 0 if closed else n + 1
+    free = [i for i in range(1, n + 2) if i != end]
+    began = time.perf_counter()
+    order, total = tours.heuristic_path(key, 0, end, free)
+    assert time.perf_counter() - began < 30
+    assert sorted(order) == free
+    assert total == tours.path_cost(key, 0, order, end)
+    # far shorter than visiting the random points in index order
+    assert total < 0.5 * tours.path_cost(key, 0, free, end)
