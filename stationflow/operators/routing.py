@@ -118,6 +118,29 @@ def _round_tenths(x: float) -> int:
     return int((Decimal(repr(float(x))) * 10).quantize(Decimal(1), rounding=ROUND_HALF_UP))
 
 
+def _round_tenths_many(x: np.ndarray) -> np.ndarray:
+    """Vectorised :func:`_round_tenths`: values within float error of a tie
+    are rounded on their decimal form, the rest directly."""
+    scaled = x * 10
+    out = np.floor(scaled + 0.5).astype(np.int64)
+    near_tie = np.abs(scaled - np.floor(scaled) - 0.5) < 1e-6
+    for i in np.nonzero(near_tie)[0]:
+        out[i] = _round_tenths(float(x[i]))
+    return out
+
+
+def _duration_tenths(distance_tenths: np.ndarray, speed_mps: float) -> np.ndarray:
+    """Seconds (tenths) at ``speed_mps`` for distances in tenths, half up."""
+    if float(speed_mps).is_integer():
+        v = int(speed_mps)
+        return (2 * distance_tenths + v) // (2 * v)
+    speed = Decimal(str(speed_mps))
+    return np.array(
+        [int((Decimal(int(t)) / 10 / speed).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP) * 10) for t in distance_tenths],
+        dtype=np.int64,
+    )
+
+
 def _haversine(lat1, lon1, lat2, lon2, radius_m):
     p1, p2 = np.radians(lat1), np.radians(lat2)
     dp = p2 - p1
@@ -140,21 +163,18 @@ def group_costs(node_ids, lats, lons, matrix, radius_m, speed_mps):
     stored = has[sub] & known[:, None] & known[None, :] if ids.size else np.zeros((m, m), dtype=bool)
     d = np.where(stored, dist[sub], 0) if ids.size else np.zeros((m, m), dtype=np.int64)
     s = np.where(stored, dur[sub], 0) if ids.size else np.zeros((m, m), dtype=np.int64)
-    est = np.zeros((m, m), dtype=bool)
-    missing = np.zeros((m, m), dtype=bool)
     lats = np.asarray(lats, dtype=float)
     lons = np.asarray(lons, dtype=float)
-    speed = Decimal(str(speed_mps))
     todo = ~stored
     np.fill_diagonal(todo, False)
-    for a, b in zip(*np.nonzero(todo)):
-        if np.isnan(lats[a]) or np.isnan(lats[b]):
-            missing[a, b] = True
-            continue
-        tenths = _round_tenths(_haversine(lats[a], lons[a], lats[b], lons[b], radius_m))
-        d[a, b] = tenths
-        s[a, b] = int((Decimal(tenths) / 10 / speed).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP) * 10)
-        est[a, b] = True
+    positioned = ~np.isnan(lats)
+    missing = todo & ~(positioned[:, None] & positioned[None, :])
+    est = todo & ~missing
+    a_idx, b_idx = np.nonzero(est)
+    if a_idx.size:
+        tenths = _round_tenths_many(_haversine(lats[a_idx], lons[a_idx], lats[b_idx], lons[b_idx], radius_m))
+        d[a_idx, b_idx] = tenths
+        s[a_idx, b_idx] = _duration_tenths(tenths, speed_mps)
     key = tours.cost_key(s, d)
     key[missing] = tours.INF
     np.fill_diagonal(key, 0)
