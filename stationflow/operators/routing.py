@@ -268,7 +268,8 @@ def solve_routes(
     """Solve one route per row of ``groups``.
 
     ``groups`` has the key columns, ``stop_ids`` (distinct, ascending),
-    ``stop_lats``, ``stop_lons`` (aligned) and, for open routes, ``end_id``.
+    ``stop_lats``, ``stop_lons`` (aligned), optionally ``stop_names``
+    (returned in visiting order) and, for open routes, ``end_id``.
     Open routes leave the depot and end at ``end_id``; closed ones return to
     the depot. The least total duration wins, then the least distance, then
     the lexicographically smallest stop sequence. Groups needing a leg with
