@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite", single_file: bool = False,
               partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as CSV with a header.
