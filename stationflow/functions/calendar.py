@@ -38,6 +38,11 @@ def hour_of_day(ts: str | Column) -> Column:
     return F.hour(_col(ts))
 
 
+def _wall_clock(value: dt.datetime) -> Column:
+    """A wall-clock literal, independent of the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def iso_week_bounds(year: int, week: int) -> tuple[dt.datetime, dt.datetime]:
     """[start, end) of ISO week ``week`` of ISO year ``year`` as wall-clock times."""
     start = dt.datetime.fromisocalendar(year, week, 1)
@@ -54,7 +59,7 @@ def in_iso_week(ts: str | Column, week: int, year: int | None = None) -> Column:
     if year is None:
         return iso_week(c) == week
     start, end = iso_week_bounds(year, week)
-    return (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz"))
+    return (c >= _wall_clock(start)) & (c < _wall_clock(end))
 
 
 def months_between_bounds(start: dt.datetime, end: dt.datetime) -> list[str]:
@@ -72,7 +77,5 @@ def on_day_of_month(ts: str | Column, day: int, year: int | None = None, month:
     c = _col(ts)
     if year is not None and month is not None:
         start = dt.datetime(year, month, day)
-        return (c >= F.lit(start).cast("timestamp_ntz")) & (
-            c < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz")
-        )
+        return (c >= _wall_clock(start)) & (c < _wall_clock(start + dt.timedelta(days=1)))
     return day_of_month(c) == day

@@ -93,7 +93,8 @@ def read_trips_csv(spark: SparkSession, path: str, source_file_from_name: bool =
         if f.name not in present:
             typed.append(F.lit(None).cast(f.dataType).alias(f.name))
         elif isinstance(f.dataType, T.TimestampNTZType):
-            typed.append(F.try_to_timestamp(F.col(f.name)).cast(T.TimestampNTZType()).alias(f.name))
+            # text to a zone-less timestamp: wall-clock values never shift
+            typed.append(F.col(f.name).try_cast(T.TimestampNTZType()).alias(f.name))
         else:
             typed.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
     return raw.select(*typed)

@@ -85,3 +85,19 @@ def test_top_hotspots_can_skip_the_busiest(spark):
     skipped = popularity.top_hotspots(spark, tables, k=2, skip=1).where(F.col("side") == "pickup").orderBy("rank").collect()
     assert [r.rank for r in skipped] == [2, 3][: len(skipped)]
     assert skipped[0].station_id == top[1].station_id
+
+
+def test_wall_clock_survives_another_session_time_zone(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # made-up trip inside the hour skipped by a daylight-saving change
+    write_text(folder, "2021_03.csv", "started_at,ended_at,start_station_id\n2021-03-28 01:30:00,2021-03-28 01:45:00,1\n")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        row = read_trips_csv(spark, folder).first()
+        assert row.started_at == dt.datetime(2021, 3, 28, 1, 30)
+        from stationflow.operators.trips import filter_week
+
+        assert filter_week(read_trips_csv(spark, folder), 12, year=2021).count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
