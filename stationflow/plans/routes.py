@@ -295,7 +295,7 @@ def pair_tour_table(spark: SparkSession, tables: str, out_dir: str | None = None
     return tours.select("pair_id", "station_a", "station_b", "km", "minutes", "position_a", "position_b")
 
 
-def _hotspot_groups(trips: DataFrame, k: int, hour: int | None) -> DataFrame:
+def _hotspot_groups(trips: DataFrame, k: int, hour: int | None, skip: int = 0) -> DataFrame:
     """Per (hour, side): the distinct station ids among the k busiest groups, with positions.
 
     Groups are (station id, name, rounded position); ties go to id, name,
@@ -314,7 +314,7 @@ def _hotspot_groups(trips: DataFrame, k: int, hour: int | None) -> DataFrame:
         F.count(F.lit(1)).alias("trips")
     )
     order = [F.col("trips").desc()] + [F.col(c).asc() for c in ("station_id", "station_name", "latitude", "longitude")]
-    top = top_k_per_group(counts, ["hour", "side"], order, k)
+    top = top_k_per_group(counts, ["hour", "side"], order, k + skip).where(F.col("rank") > skip)
     best = top.groupBy("hour", "side", "station_id").agg(F.min(F.struct("rank", "latitude", "longitude")).alias("_b"))
     grouped = best.groupBy("hour", "side").agg(
         F.array_sort(F.collect_list(F.struct("station_id", F.col("_b.latitude").alias("lat"), F.col("_b.longitude").alias("lon")))).alias("_s")
@@ -328,16 +328,17 @@ def _hotspot_groups(trips: DataFrame, k: int, hour: int | None) -> DataFrame:
     )
 
 
-def hotspot_tour_plan(spark: SparkSession, tables: str, hour: int = DEFAULT_HOUR, k: int = HOTSPOT_COUNT) -> DataFrame:
+def hotspot_tour_plan(spark: SparkSession, tables: str, hour: int = DEFAULT_HOUR, k: int = HOTSPOT_COUNT,
+                      skip: int = 0) -> DataFrame:
     """Best depot round trip through the k busiest pickup stations of an hour, and another through the drops."""
-    groups = _hotspot_groups(read_trips(spark, tables), k, hour)
+    groups = _hotspot_groups(read_trips(spark, tables), k, hour, skip)
     tours = routing.solve_routes(groups, ["hour", "side"], read_leg_costs(spark, tables), closed=True)
     return tours.select("side", "stop_ids", "distance_m", "duration_s")
 
 
-def all_hours_hotspot_tours(spark: SparkSession, tables: str, k: int = HOTSPOT_COUNT) -> DataFrame:
+def all_hours_hotspot_tours(spark: SparkSession, tables: str, k: int = HOTSPOT_COUNT, skip: int = 0) -> DataFrame:
     """The hotspot round trips of every hour of the day, in one job."""
-    groups = _hotspot_groups(read_trips(spark, tables), k, None)
+    groups = _hotspot_groups(read_trips(spark, tables), k, None, skip)
     tours = routing.solve_routes(groups, ["hour", "side"], read_leg_costs(spark, tables), closed=True)
     return tours.select(F.col("hour").cast("int"), "side", "stop_ids", "distance_m", "duration_s")
 

@@ -166,3 +166,23 @@ def test_printed_costs_and_shift_totals_follow_the_routes(spark, tables_odd):
         assert s.total_fuel_cost == sum(costs[(plan_id, t)].fuel_cost for t in hours)
         assert s.pay == (Decimal("9.20") * len(set(hours))).quantize(Decimal("0.01"))
     assert set(shifts) == {k[0] for k in costs}
+
+
+def test_hotspot_tour_can_skip_the_busiest(spark, tables_sf001):
+    con = duck(tables_sf001)
+    expected = {
+        r[0]
+        for r in con.sql(
+            """
+            SELECT start_station_id FROM (
+              SELECT start_station_id, start_station_name AS n, round(start_station_latitude, 5) AS la,
+                     round(start_station_longitude, 5) AS lo, count(*) AS c
+              FROM trips WHERE hour(started_at) = 16 AND start_station_id IS NOT NULL
+                AND start_station_name IS NOT NULL AND start_station_latitude IS NOT NULL
+                AND start_station_longitude IS NOT NULL
+              GROUP BY ALL ORDER BY c DESC, start_station_id, n, la, lo LIMIT 3 OFFSET 1)
+            """
+        ).fetchall()
+    }
+    tours = {r.side: r for r in routes.hotspot_tour_plan(spark, tables_sf001, k=3, skip=1).collect()}
+    assert set(tours["pickup"].stop_ids) == expected
