@@ -246,7 +246,9 @@ class Vocabulary:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-_vocabulary = lru_cache(maxsize=2)(Vocabulary)
+@lru_cache(maxsize=2)
+def _vocabulary(content: bytes) -> Vocabulary:
+    return Vocabulary(content)
 
 
 def _read(path: str | None) -> bytes:
