@@ -32,7 +32,7 @@ from stationflow.session import table_path
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words kept in a worker's cache, and the longest one it keeps.
-CACHED_WORDS, CACHED_LENGTH = 500_000, 48
+CACHED_WORDS, CACHED_LENGTH = 150_000, 48
 #: Symbols of a word from which merging it alone beats merging it beside others.
 LONG_WORD = 200
 #: What Unicode calls white space.

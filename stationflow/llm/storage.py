@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stationflow.session import run_dir, ship_package
 
 #: Rows and bytes that a Python worker gets at once.
-BATCH_ROWS = 1000
-BATCH_BYTES = 64 << 20
+BATCH_ROWS = 250
+BATCH_BYTES = 16 << 20
 
 
 class Workspace:
