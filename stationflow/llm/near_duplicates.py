@@ -31,6 +31,8 @@ from stationflow.session import table_path
 
 #: With 32 bands of 4 minima, two sets of similarity 0.75 miss each other in all bands 5 times in a million.
 BANDS, ROWS = 32, 4
+#: Minima of a signature. Many make its estimate sharp, so few pairs below the threshold need their full sets.
+MINIMA = 768
 PERCENT = 75
 #: Standard deviations by which a signature's estimate may fall short of the threshold.
 SLACK = 4.0
@@ -40,7 +42,7 @@ BLOCK = 256
 
 def _facts(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     """Set size, set digest, the low byte of each minimum, and bucket keys of every text."""
-    hasher = MinHasher(bands, rows)
+    hasher = MinHasher(bands, rows, MINIMA)
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         sizes, digests, bytes_, keys = [], [], [], []
@@ -147,7 +149,7 @@ def near_duplicates(
     members = work.keep(members.join(buckets, "key"), "members")
     pairs = members.where("doc != leader").select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
     share = percent / 100
-    least = share - SLACK * (share * (1 - share) / (bands * rows)) ** 0.5
+    least = share - SLACK * (share * (1 - share) / max(MINIMA, bands * rows)) ** 0.5
     links = work.keep(_confirmed(_alike(pairs, minima, least), docs, percent, work, "leaders"), "links")
     # Rows of one id in several classes tie those classes together.
     same = named.join(classes, "digest").where("doc != first").select(F.col("first").alias("a"), F.col("doc").alias("b"))

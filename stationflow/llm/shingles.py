@@ -44,15 +44,16 @@ def shingle_set(text: bytes | None) -> np.ndarray:
 
 
 class MinHasher:
-    """Signatures of ``bands * rows`` minima, each under its own hash a*x + b mod 2**32.
+    """Signatures of ``minima`` minima, each under its own hash a*x + b mod 2**32.
 
-    ``band_keys`` hashes each band's minima with the band's number into one
-    64-bit key: two sets meet in a bucket when a whole band agrees.
+    ``band_keys`` hashes each band of the first ``bands * rows`` minima with the
+    band's number into one 64-bit key: two sets meet in a bucket when a whole
+    band agrees. All minima serve to estimate how alike two sets are.
     """
 
-    def __init__(self, bands: int, rows: int, seed: int = 7, chunk: int = 512):
+    def __init__(self, bands: int, rows: int, minima: int, seed: int = 7, chunk: int = 256):
         rng = np.random.default_rng(seed)
-        k = bands * rows
+        k = max(minima, bands * rows)
         self.bands, self.rows, self.chunk = bands, rows, chunk
         self.a = (rng.integers(0, 2**31, k, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
         self.b = rng.integers(0, 2**32, k, dtype=np.uint32)[:, None]
@@ -67,5 +68,5 @@ class MinHasher:
 
     def band_keys(self, signature: np.ndarray) -> np.ndarray:
         """One int64 bucket key per band."""
-        rows = signature.reshape(self.bands, self.rows).astype(np.uint64)
+        rows = signature[: self.bands * self.rows].reshape(self.bands, self.rows).astype(np.uint64)
         return mix((rows * self.weights).sum(axis=1, dtype=np.uint64) + self.band).view(np.int64)
