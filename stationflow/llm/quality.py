@@ -27,6 +27,8 @@ MIN_WORDS, MAX_REPEATED = 50, 50
 #: What the isolation forest looks at, and the rows that each of its trees splits.
 RULE_FEATURES = ("word_length", "symbols", "repeated", "upper", "stops", "marks")
 ISOLATED_ROWS = 1024
+#: Good texts per bad one in the forest's sample.
+BAD_AMONG_GOOD = 50
 #: Share of labelled good texts that may count as anomalous.
 LOST_GOOD = 0.002
 #: Parts into which anomaly scores, from 0 to 1, are counted for the threshold.
@@ -107,9 +109,16 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     stats = work.keep(text_statistics(docs, id_col, text_col), "statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     stats = stats.withColumn("base_failed", failed)
-    good = labels.where("doc is not null and label = 1").select("doc").distinct()
-    passing = stats.where("not base_failed").join(good, "doc", "left_semi")
-    rows = passing.select("doc", "features").orderBy(F.xxhash64("doc"), "doc").limit(TRAINING_ROWS).collect()
+    named = labels.where("doc is not null")
+    good, bad = (named.where(f"label = {k}").select("doc").distinct() for k in (1, 0))
+
+    def picked(ids: DataFrame, most: int) -> list:
+        rows = stats.where("not base_failed").join(ids, "doc", "left_semi").select("doc", "features")
+        return rows.orderBy(F.xxhash64("doc"), "doc").limit(most).collect()
+
+    rows = picked(good, TRAINING_ROWS)
+    # A few bad ones: no split could fall on a statistic that is the same in all good texts.
+    rows += picked(bad, max(5, len(rows) // BAD_AMONG_GOOD))
     if len(rows) < 2:
         return stats.select(F.col("doc").alias("doc_id"), *COUNTS, "base_failed", F.lit(0.0).alias("anomaly"), (~F.col("base_failed")).alias("kept"))
     columns = [FEATURES.index(f) for f in RULE_FEATURES]
