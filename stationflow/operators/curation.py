@@ -106,4 +106,9 @@ def merge_into(spark, table_path: str, new_rows: DataFrame) -> int:
         .partitionBy(PARTITION)
         .parquet(table_path)
     )
+    # Dynamic overwrite leaves a month alone that has no row any more, as when a
+    # trip's winning copy starts in another month: it gets an empty file.
+    filled = {r[PARTITION] for r in merged.select(PARTITION).distinct().collect()}
+    for month in sorted(set(affected) - filled):
+        merged.drop(PARTITION).limit(0).write.mode("overwrite").parquet(f"{table_path}/{PARTITION}={month}")
     return len(affected)

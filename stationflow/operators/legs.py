@@ -58,7 +58,11 @@ def ordered_pairs(nodes: DataFrame, id_col: str = "station_id", unordered: bool
     cols = [c for c in nodes.columns]
     first = F.when(F.lit(unordered), F.col("_i") + 1).otherwise(F.lit(0))
     partners = F.when(first <= F.col("_n") - 1, F.sequence(first, F.col("_n") - 1))
-    left = numbered_df.select(*[F.col(c).alias(f"{c}_a") for c in cols], "_i", F.explode(partners).alias("_j")).where(
+    # The planner merges a small table into one partition; its pairs are many, so
+    # the rows are dealt out again before each meets its partners.
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = numbered_df.repartition(tasks, "_i")
+    left = spread.select(*[F.col(c).alias(f"{c}_a") for c in cols], "_i", F.explode(partners).alias("_j")).where(
         F.col("_i") != F.col("_j")
     )
     right = numbered_df.select(F.col("_i").alias("_j"), *[F.col(c).alias(f"{c}_b") for c in cols])

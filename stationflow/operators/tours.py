@@ -9,8 +9,9 @@ evaluated one subset size at a time with NumPy. It stores the optimal
 cost-to-go of every (visited set, node), so the route can be rebuilt forward
 choosing, at each step, the smallest stop id that still completes an
 optimal route: the lexicographically smallest optimal sequence.
-``heuristic_path`` (farthest insertion, then relocation moves) handles groups
-above the exact limit.
+``pruned_path`` gives the same route for larger groups. ``heuristic_path``
+(farthest insertion, then relocation moves) is its bound, and a fast
+near-optimal method of its own.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import numpy as np
 KEY_SHIFT = 32
 INF = np.int64(1) << np.int64(60)
 
-# Largest number of free stops solved exactly: 2**15 subsets x 16 nodes.
+# Largest number of free stops for which all subsets are laid out: 2**15 subsets x 16 nodes.
 EXACT_MAX_FREE = 15
 
 # Up to this many free stops, all visiting orders are scored at once.
@@ -116,6 +117,58 @@ def exact_path(cost: np.ndarray, start: int, end: int, free: list[int],
     return order, total
 
 
+def pruned_path(cost: np.ndarray, start: int, end: int, free: list[int]) -> tuple[list[int], int]:
+    """The same route as :func:`exact_path`, for any number of stops.
+
+    The programme runs over sets of visited stops from the end backwards and
+    drops a set once its cost and a lower bound of the rest exceed a known
+    route. The bound takes the cheapest leg out of every other stop, plus what
+    the cheapest leg into it costs beyond that. Nothing that an optimal route
+    needs is dropped.
+    """
+    k = len(free)
+    nodes = np.array(free, dtype=np.int64)
+    among = cost[np.ix_(nodes, nodes)].copy()
+    np.fill_diagonal(among, INF)
+    out = among.min(axis=1)
+    leave = int(cost[start, nodes].min())
+    into = np.minimum((among - out[:, None]).min(axis=0), cost[start, nodes] - leave)
+    least, enter = [int(x) for x in out + into], [int(x) for x in into]
+    known = path_cost(cost, start, heuristic_path(cost, start, end, free)[0], end)
+    legs, full = among.tolist(), (1 << k) - 1
+    # Cost from stop j through the set's other stops to the end, by (set, j).
+    layer = {(1 << j, j): int(cost[free[j], end]) for j in range(k)}
+    layers, rest = [layer], {1 << j: sum(least) - least[j] for j in range(k)}
+    for _ in range(k - 1):
+        wider: dict[tuple[int, int], int] = {}
+        wider_rest: dict[int, int] = {}
+        for (visited, j), so_far in layer.items():
+            room = known - leave - so_far
+            for i in range(k):
+                if visited >> i & 1:
+                    continue
+                outside = rest[visited] - least[i]
+                if legs[i][j] + outside + enter[i] > room:
+                    continue
+                key = (visited | 1 << i, i)
+                total = so_far + legs[i][j]
+                if total < wider.get(key, INF):
+                    wider[key] = total
+                    wider_rest[key[0]] = outside
+        layer, rest = wider, wider_rest
+        layers.append(layer)
+    totals = {j: int(cost[start, free[j]]) + c for (_, j), c in layer.items()}
+    best = min(totals.values())
+    j = min(j for j, c in totals.items() if c == best)
+    order, visited = [free[j]], full
+    for smaller in reversed(layers[:-1]):
+        left = layers[len(order) * -1][visited, j]
+        visited ^= 1 << j
+        j = next(i for i in range(k) if (visited, i) in smaller and legs[j][i] + smaller[visited, i] == left)
+        order.append(free[j])
+    return order, best
+
+
 def path_cost(cost: np.ndarray, start: int, order: list[int], end: int) -> int:
     seq = [start, *order, end]
     return int(sum(int(cost[a, b]) for a, b in zip(seq[:-1], seq[1:])))
@@ -173,12 +226,9 @@ def heuristic_path(cost: np.ndarray, start: int, end: int, free: list[int], max_
 
 
 def solve(cost: np.ndarray, start: int, end: int, free: list[int], exact_max: int = EXACT_MAX_FREE):
-    """Exact route when ``free`` is within ``exact_max`` stops, else the heuristic.
+    """The cheapest route; above ``exact_max`` stops, sets that no optimal route needs are dropped on the way.
 
     Returns (order, total key, is_exact).
     """
-    if len(free) <= exact_max:
-        order, total = exact_path(cost, start, end, free)
-        return order, total, True
-    order, total = heuristic_path(cost, start, end, free)
-    return order, total, False
+    order, total = (exact_path if len(free) <= exact_max else pruned_path)(cost, start, end, free)
+    return order, total, True

@@ -27,7 +27,7 @@ from stationflow.functions.ordering import top_k_per_group
 from stationflow.operators import demand, legs, routing, stations, visits
 from stationflow.operators.trips import both_ends, end_fields, filter_week
 from stationflow.plans.stations import numbered_pairs
-from stationflow.session import run_dir
+from stationflow.session import output_root, run_dir
 from stationflow.sinks.exports import route_report, write_pairs
 from stationflow.sources import read_docking_stations, read_leg_costs, read_trips, read_van_visits
 
@@ -291,7 +291,7 @@ def pair_tour_table(spark: SparkSession, tables: str, out_dir: str | None = None
         "coordinates_b",
     )
     if write:
-        write_pairs(tours, out_dir or run_dir(spark, "pair_tour_table"), run_date)
+        write_pairs(tours, out_dir or f"{output_root(spark)}/pair_tour_table", run_date)
     return tours.select("pair_id", "station_a", "station_b", "km", "minutes", "position_a", "position_b")
 
 

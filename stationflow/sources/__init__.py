@@ -4,6 +4,7 @@ from stationflow.sources.tables import (
     read_curated_trips,
     read_docking_stations,
     read_leg_costs,
+    read_leg_costs_csv,
     read_regions,
     read_router_replies,
     read_station_regions,
@@ -19,6 +20,7 @@ __all__ = [
     "read_curated_trips",
     "read_docking_stations",
     "read_leg_costs",
+    "read_leg_costs_csv",
     "read_regions",
     "read_router_replies",
     "read_station_regions",

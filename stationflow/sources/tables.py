@@ -19,8 +19,16 @@ from stationflow.session import table_path
 CURATED = set(schemas.CURATED_TRIP_COLUMNS)
 
 
+# Columns that a delivery may lack; they come back null.
+OPTIONAL = {"start_station_description", "end_station_description", "source_file", "distance_m"}
+
+
 def _select_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The declared columns by name, whatever their order; raises if a required one is missing."""
     present = set(df.columns)
+    missing = [f.name for f in schema.fields if f.name not in present and f.name not in OPTIONAL]
+    if missing:
+        raise ValueError(f"missing columns {missing}; found {df.columns}")
     return df.select(
         *[
             (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
@@ -87,17 +95,28 @@ def read_trips_csv(spark: SparkSession, path: str, source_file_from_name: bool =
     )
     if "source_file" not in raw.columns and source_file_from_name:
         raw = raw.withColumn("source_file", F.regexp_extract(F.col("_metadata.file_name"), r"([^/]+)$", 1))
-    typed = []
-    present = set(raw.columns)
-    for f in schemas.TRIPS.fields:
-        if f.name not in present:
-            typed.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif isinstance(f.dataType, T.TimestampNTZType):
-            # text to a zone-less timestamp: wall-clock values never shift
-            typed.append(F.col(f.name).try_cast(T.TimestampNTZType()).alias(f.name))
-        else:
-            typed.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
-    return raw.select(*typed)
+    return _read_typed(raw, schemas.TRIPS)
+
+
+def _read_typed(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns as the declared types; a value that does not parse stops the read instead of turning null.
+
+    Times stay wall-clock values: text goes straight to a zone-less timestamp.
+    """
+    named = _select_declared(raw, T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
+
+    def typed(field: T.StructField):
+        text, value = F.trim(F.col(field.name)), F.col(field.name).try_cast(field.dataType)
+        unread = value.isNull() & text.isNotNull() & (text != "")
+        problem = F.concat(F.lit(f"unreadable {field.name}: "), text)
+        return F.when(unread, F.raise_error(problem).cast(field.dataType)).otherwise(value).alias(field.name)
+
+    return named.select(*map(typed, schema.fields))
+
+
+def read_leg_costs_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read directed leg costs from CSV with the header names of the ``leg_costs`` table, in any order."""
+    return _read_typed(spark.read.option("header", True).csv(path), schemas.LEG_COSTS)
 
 
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
@@ -111,8 +130,8 @@ def read_stations(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_regions(spark: SparkSession, path: str) -> DataFrame:
-    """Read a station-to-region CSV with a header ``station_id, region``."""
-    return spark.read.schema(schemas.STATION_REGIONS).option("header", True).csv(path)
+    """Read a station-to-region CSV with the columns ``station_id`` and ``region``, in any order."""
+    return _read_typed(spark.read.option("header", True).csv(path), schemas.STATION_REGIONS)
 
 
 def read_visits(spark: SparkSession, path: str, region: int, plan_id: int | None = None,
@@ -125,12 +144,11 @@ def read_visits(spark: SparkSession, path: str, region: int, plan_id: int | None
     taken from a hash of the file path.
     """
     raw = (
-        spark.read.schema("station_id long, t int")
-        .option("header", True)
+        spark.read.option("header", True)
         .csv(path)
         .select(
-            "station_id",
-            "t",
+            F.col("station_id").cast("long").alias("station_id"),
+            F.col("t").cast("int").alias("t"),
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_row"),

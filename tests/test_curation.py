@@ -75,3 +75,13 @@ def test_week_filter_skips_months_of_the_curated_table(spark):
     plan = week._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [start_month" in plan and "IN (2021-05,2021-06)" in plan
     assert sorted(r.trip_id for r in week.collect()) == [2, 5]
+
+
+def test_merge_that_empties_a_month_leaves_one_row(spark):
+    target = tempfile.mkdtemp(prefix="merge-")
+    # Made-up trip whose later copy starts in another month; its old month has no other row.
+    first = trip(7, "2021-03-31 23:50", "2021-04-01 00:10", 1, 2, "2021_03.csv")
+    second = trip(7, "2021-04-01 00:01", "2021-04-01 00:10", 1, 2, "2021_04.csv")
+    curation.merge_into(spark, target, frame(spark, [first]))
+    curation.merge_into(spark, target, frame(spark, [second]))
+    assert [r[-1] for r in table_rows(spark, target)] == ["2021_04.csv"]

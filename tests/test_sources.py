@@ -26,9 +26,10 @@ def test_trip_csv_keeps_wall_clock_and_file_name(spark):
     write_text(
         folder,
         "2021_03.csv",
-        "ended_at,started_at,start_station_id,end_station_id,extra,start_station_latitude\n"
-        "2021-03-28 01:20:00.5,2021-03-28 00:59:59.25,10,11,x,55.9123456\n"
-        "2021-03-28 03:10:00,2021-03-28 02:30:00,12,,y,\n",
+        "ended_at,started_at,start_station_id,end_station_id,extra,start_station_latitude,"
+        "trip_id,duration,start_station_name,start_station_longitude,end_station_name,end_station_latitude,end_station_longitude\n"
+        "2021-03-28 01:20:00.5,2021-03-28 00:59:59.25,10,11,x,55.9123456,,,,,,,\n"
+        "2021-03-28 03:10:00,2021-03-28 02:30:00,12,,y,,,,,,,,\n",
     )
     rows = read_trips_csv(spark, folder).orderBy("start_station_id").collect()
     assert rows[0].started_at == dt.datetime(2021, 3, 28, 0, 59, 59, 250000)
@@ -90,7 +91,9 @@ def test_top_hotspots_can_skip_the_busiest(spark):
 def test_wall_clock_survives_another_session_time_zone(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     # made-up trip inside the hour skipped by a daylight-saving change
-    write_text(folder, "2021_03.csv", "started_at,ended_at,start_station_id\n2021-03-28 01:30:00,2021-03-28 01:45:00,1\n")
+    write_text(folder, "2021_03.csv", "started_at,ended_at,start_station_id,end_station_id,start_station_latitude,trip_id,duration,start_station_name,"
+        "start_station_longitude,end_station_name,end_station_latitude,end_station_longitude\n"
+        "2021-03-28 01:30:00,2021-03-28 01:45:00,1,,,,,,,,,\n")
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Europe/London")
     try:

@@ -89,12 +89,10 @@ def test_heuristic_is_a_valid_route_no_better_than_optimum(n_free):
     assert total >= best
 
 
-def test_solve_switches_to_heuristic_above_limit():
+def test_solve_is_exact_on_both_sides_of_the_limit():
     key = random_keys(np.random.default_rng(1), 6)
-    order, total, exact = tours.solve(key, 0, 5, [1, 2, 3, 4], exact_max=3)
-    assert not exact and sorted(order) == [1, 2, 3, 4]
-    order, total, exact = tours.solve(key, 0, 5, [1, 2, 3, 4])
-    assert exact
+    above = tours.solve(key, 0, 5, [1, 2, 3, 4], exact_max=3)
+    assert above == tours.solve(key, 0, 5, [1, 2, 3, 4]) and above[2]
 
 
 @pytest.mark.parametrize("closed", [False, True])
@@ -115,3 +113,17 @@ def test_heuristic_handles_hundreds_of_stops(closed):
     assert total == tours.path_cost(key, 0, order, end)
     # far shorter than visiting the random points in index order
     assert total < 0.5 * tours.path_cost(key, 0, free, end)
+
+
+def test_routes_above_the_subset_table_are_exact():
+    rng = np.random.default_rng(4)
+    for k, step in ((6, 1), (11, 2000), (13, 1)):
+        place = rng.uniform(0, 5000, (k + 2, 2))
+        far = np.sqrt(((place[:, None] - place[None]) ** 2).sum(axis=-1)) * rng.uniform(1, 1.3, (k + 2, k + 2))
+        cost = tours.cost_key((far // step * step).astype(int), far.astype(int))
+        free = list(range(2, k + 2))
+        assert tours.pruned_path(cost, 0, 1, free) == tours.exact_path(cost, 0, 1, free)
+    # Stops on a line: the best route visits them in order, however many there are.
+    line = np.abs(np.subtract.outer(np.arange(20), np.arange(20))) * 100
+    order, _, exact = tours.solve(tours.cost_key(line, line), 0, 19, list(range(1, 19)))
+    assert exact and order == list(range(1, 19))
