@@ -74,6 +74,15 @@ def test_personal_data_spans(spark):
     assert redacted[0].text == "mail [EMAIL] or call [PHONE], [IP] not 10.0.0.256; [CARD]; [EMAIL]" and redacted[1].text is None
 
 
+def test_document_personal_data_columns(spark, tmp_path):
+    # Made-up identifiers.
+    docs(spark, [(1, "a@b.example, 10.0.0.1 and c (at) d dot org"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    first, second = personal_data.document_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert tuple(first)[:5] == (1, 1, 1, 0, 0) and first.spans == "email:0:11,ip:13:21,email:26:42"
+    assert first.base_sha256 == hashlib.sha256(b"email:0:11,ip:13:21").hexdigest()
+    assert tuple(second) == (2, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>é\r\n\r\nWARC/1.1\r\n" + "x" * 1000
     rows = [(1, "http://a/\n", page), (5, None, page), (3, "http://c/", page), (4, "http://d/", "short"), (6, "http://e/", "short"), (7, "http://f/", None), (None, "http://g/", page)]
