@@ -76,7 +76,7 @@ def _alike(pairs: DataFrame, minima: DataFrame, least: float) -> DataFrame:
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, work: Workspace, name: str) -> DataFrame:
     """The pairs whose full shingle sets have the asked similarity."""
     pairs = work.keep(pairs, f"{name}-pairs")
-    wanted = work.keep(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), f"{name}-wanted")
+    wanted = work.keep(pairs.select(F.col("a").alias("doc")).distinct().union(pairs.select("b").distinct()).distinct(), f"{name}-wanted")
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_set(text).view(np.int64) for text in batch.column(1).to_pylist()]
