@@ -8,9 +8,7 @@ from two searches in the buckets:
 1. Each member is compared with one leader of its bucket, picked by hash.
 2. Where that leaves a bucket with members of several groups, the members
    outside its largest group are compared with all others, in blocks of
-   bounded size. Each is first linked with the likeliest of its partners, which
-   settles most of them; only groups that are still apart have all alike pairs
-   confirmed.
+   bounded size. A pair that shares several buckets counts in the first one.
 
 So a bucket of thousands of alike texts costs about one comparison for each,
 and still every two members end in one group or have been compared.
@@ -40,8 +38,6 @@ PERCENT = 75
 SLACK = 4.0
 #: Members of a bucket that are compared as one block.
 BLOCK = 256
-#: Partners per block that a member outside the largest group is first tried with.
-LIKELIEST = 4
 
 
 def _facts(docs: DataFrame, bands: int, rows: int) -> DataFrame:
@@ -93,43 +89,39 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, work: Workspace,
     return sides.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
-def _across_groups(members: DataFrame, minima: DataFrame, least: float, likeliest: int | None, work: Workspace, name: str) -> DataFrame:
-    """Alike pairs between the groups that meet in one bucket. ``members``: key, doc, grp.
-
-    With ``likeliest``, a member has only so many of its most alike partners in each block.
-    """
+def _across_groups(members: DataFrame, signatures: DataFrame, least: float, work: Workspace) -> DataFrame:
+    """Alike pairs between the groups that meet in one bucket. ``members``: key, doc, grp; ``signatures``: doc, minima, keys."""
     counts = members.groupBy("key", "grp").agg(F.count("*").alias("n"))
     buckets = counts.groupBy("key").agg(F.max_by("grp", F.struct("n", "grp")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n"))
     # With two members, the leader has been compared with the other.
-    buckets = work.keep(buckets.where("n > n_main and n > 2"), f"{name}-buckets")
+    buckets = work.keep(buckets.where("n > n_main and n > 2"), "mixed-buckets")
     blocks = lambda n: F.ceil(n / F.lit(BLOCK)).cast("int")
     rest, main = blocks(F.col("n") - F.col("n_main")), blocks(F.col("n_main"))
     place = F.pmod(F.xxhash64("doc"), F.when(F.col("grp") == F.col("main"), main).otherwise(rest)).cast("int")
     placed = members.join(buckets, "key").withColumn("own", place + F.when(F.col("grp") == F.col("main"), rest).otherwise(0))
     # A block of the largest group meets the others; each of those meets all.
     met = F.sequence(F.lit(0), F.when(F.col("grp") == F.col("main"), rest - 1).otherwise(rest + main - 1))
-    placed = placed.select("key", "doc", "grp", "own", F.explode(met).alias("met")).join(minima, "doc")
+    placed = placed.select("key", "doc", "grp", "own", F.explode(met).alias("met")).join(signatures, "doc")
     met_blocks = placed.groupBy("key", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j")).agg(
-        F.collect_list("doc").alias("docs"), F.collect_list("grp").alias("grps"), F.collect_list("minima").alias("minima")
+        *(F.collect_list(c).alias(f"{c}_list") for c in ("doc", "grp", "minima", "keys"))
     )
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = []
-        for docs, grps, minima in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-            docs, grps = np.array(docs), np.array(grps)
+        for key, docs, grps, minima, keys in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            docs, grps, keys = np.array(docs), np.array(grps), np.array(keys)
             x = np.frombuffer(b"".join(minima), np.uint8).reshape(len(docs), -1)
             names, sizes = np.unique(grps, return_counts=True)
-            inside = grps == names[sizes.argmax()]
+            inside, place = grps == names[sizes.argmax()], np.arange(len(docs))
             for k in np.flatnonzero(~inside):
-                other = np.flatnonzero((grps != grps[k]) & (inside | (np.arange(len(docs)) > k)))
-                share = (x[other] == x[k]).mean(axis=1)
-                best = np.argsort(-share, kind="stable")[:likeliest]
-                other = other[best[share[best] >= least]]
+                other = np.flatnonzero((grps != grps[k]) & (inside | (place > k)))
+                other = other[(x[other] == x[k]).mean(axis=1) >= least]
+                other = other[keys[k][(keys[other] == keys[k]).argmax(axis=1)] == key]
                 found.append(np.stack((np.minimum(docs[other], docs[k]), np.maximum(docs[other], docs[k]))))
         a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return map_batches(met_blocks.select("docs", "grps", "minima"), step, "a long, b long").where("a < b").distinct()
+    return map_batches(met_blocks.drop("i", "j"), step, "a long, b long").where("a < b").distinct()
 
 
 def near_duplicates(
@@ -167,12 +159,11 @@ def near_duplicates(
     repeated = same.join(firsts.select(F.col("doc").alias("b")), "b", "left_semi").select("a", "b")
     groups = connected_components(links.union(repeated), work, "groups")
 
-    for name, likeliest in (("likeliest", LIKELIEST), ("across", None)):
-        grouped = members.select("key", "doc").join(groups.toDF("doc", "grp"), "doc", "left")
-        grouped = grouped.select("key", "doc", F.coalesce("grp", "doc").alias("grp"))
-        alike = _across_groups(grouped, minima, least, likeliest, work, name)
-        more = _confirmed(alike, docs, percent, work, name)
-        groups = connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more), work, f"{name}-groups")
+    grouped = members.select("key", "doc").join(groups.toDF("doc", "grp"), "doc", "left")
+    grouped = grouped.select("key", "doc", F.coalesce("grp", "doc").alias("grp"))
+    more = _confirmed(_across_groups(grouped, firsts.dropDuplicates(["doc"]), least, work), docs, percent, work, "across")
+    stars = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
+    groups = connected_components(stars.union(more), work, "components")
 
     first = F.coalesce("first", "doc")
     out = facts.select("doc", "n_shingles", "digest").join(classes, "digest", "left").select("doc", "n_shingles", first.alias("node"))
