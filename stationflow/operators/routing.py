@@ -1,11 +1,9 @@
 """Van routes: open hourly routes from the depot, and depot round trips.
 
 Spark groups the stops of each route (one row per plan hour or hotspot set,
-with its stop ids and positions) and solves the groups in parallel with
-``mapInPandas``. The stored road costs are a dimension bounded by the
-square of the station count: after a size check they are broadcast once as
-a dense matrix, so a group looks its legs up in memory instead of shuffling
-a row per stop pair. Missing legs fall back to straight-line estimates from
+with its stop ids and positions), joins the stored road costs between the
+stops of each group, and solves the groups in parallel with ``mapInPandas``.
+Missing legs fall back to straight-line estimates from
 the stop positions, as in :func:`stationflow.operators.legs.leg_lookup`.
 """
 
@@ -36,10 +34,6 @@ from stationflow.operators import tours
 from stationflow.operators.legs import usable_legs
 from stationflow.session import checkpoint_root, ship_package
 
-# Largest station count whose leg matrix is broadcast (dense n x n matrices,
-# about 17 bytes per leg: 68 MB at 2,000 stations).
-MAX_MATRIX_NODES = 2000
-
 
 def _tenths(legs: DataFrame) -> DataFrame:
     return legs.select(
@@ -67,34 +61,12 @@ def dense_matrix(from_ids, to_ids, dist, dur):
     return ids, has, d, s
 
 
-def leg_matrix(leg_costs: DataFrame | None, spark=None, max_nodes: int = MAX_MATRIX_NODES):
-    """Broadcast the stored legs (with a duration) as dense matrices, or None when too large.
-
-    The stored legs are a dimension bounded by the square of the station
-    count; they are counted first and broadcast only within ``max_nodes``
-    stations. Without a leg-cost table every leg is estimated.
-    """
-    if leg_costs is None:
-        return spark.sparkContext.broadcast(dense_matrix([], [], [], []))
-    legs = _tenths(usable_legs(leg_costs))
-    size = legs.agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("from_id").alias("a"), F.count_distinct("to_id").alias("b")
-    ).first()
-    if size.n > max_nodes * max_nodes or max(size.a, size.b) > max_nodes:
-        return None
-    pdf = legs.toPandas()
-    matrix = dense_matrix(pdf["from_id"], pdf["to_id"], pdf["d"], pdf["s"])
-    if matrix[0].size > max_nodes:
-        return None
-    return leg_costs.sparkSession.sparkContext.broadcast(matrix)
-
-
 def with_group_legs(groups: DataFrame, key_cols: Sequence[str], leg_costs: DataFrame, depot_id: int) -> DataFrame:
     """Attach to each group the stored legs among its own nodes, as arrays.
 
-    The path beyond the broadcast bound: pairs are generated within each
-    group (depot and distinct stops, so at most the square of the group's
-    size) and joined to the stored legs on (from, to).
+    Pairs are generated within each group (depot and distinct stops, so at
+    most the square of the group's size) and joined to the stored legs on
+    (from, to).
     """
     keys = list(key_cols)
     nodes = groups.select(*keys, F.concat(F.array(F.lit(depot_id).cast("long")), "stop_ids").alias("_n"))
@@ -193,19 +165,15 @@ ROUTE_SCHEMA = T.StructType(
 )
 
 
-def _solver(key_fields, matrix_bc, closed, depot, radius_m, speed_mps, exact_max, use_heuristic):
+def _solver(key_fields, closed, depot, radius_m, speed_mps, exact_max, use_heuristic):
     depot_id, depot_lat, depot_lon = depot
 
     def run(batches):
-        shared = matrix_bc.value if matrix_bc is not None else None
         for pdf in batches:
             rows = []
             for rec in pdf.to_dict("records"):
-                if shared is not None:
-                    matrix = shared
-                else:
-                    legs = [rec.get(c) for c in ("leg_from", "leg_to", "leg_d", "leg_s")]
-                    matrix = dense_matrix(*[[] if x is None else list(x) for x in legs])
+                legs = [rec.get(c) for c in ("leg_from", "leg_to", "leg_d", "leg_s")]
+                matrix = dense_matrix(*[[] if x is None else list(x) for x in legs])
                 ids = [int(x) for x in rec["stop_ids"]]
                 lats = [np.nan if x is None else float(x) for x in rec["stop_lats"]]
                 lons = [np.nan if x is None else float(x) for x in rec["stop_lons"]]
@@ -263,7 +231,6 @@ def solve_routes(
     speed_mps: float = ESTIMATE_SPEED_MPS,
     exact_max: int = tours.EXACT_MAX_FREE,
     heuristic: bool = False,
-    max_matrix_nodes: int = MAX_MATRIX_NODES,
 ) -> DataFrame:
     """Solve one route per row of ``groups``.
 
@@ -274,17 +241,14 @@ def solve_routes(
     the depot. The least total duration wins, then the least distance, then
     the lexicographically smallest stop sequence. Groups needing a leg with
     neither a stored cost nor positions give no row.
-
-    Stored legs within ``max_matrix_nodes`` stations are broadcast once;
-    beyond that each group carries its own legs, joined in by Spark.
+    Without ``leg_costs`` every leg is estimated.
     """
     ship_package(groups.sparkSession)
-    matrix_bc = leg_matrix(leg_costs, groups.sparkSession, max_matrix_nodes)
-    if matrix_bc is None:
+    if leg_costs is not None:
         groups = with_group_legs(groups, key_cols, leg_costs, depot[0])
     key_fields = list(key_cols)
     schema = T.StructType([groups.schema[k] for k in key_fields] + ROUTE_SCHEMA.fields)
-    fn = _solver(key_fields, matrix_bc, closed, depot, radius_m, speed_mps, exact_max, heuristic)
+    fn = _solver(key_fields, closed, depot, radius_m, speed_mps, exact_max, heuristic)
     # Solving is CPU-bound Python: spread the groups over all task slots, and
     # checkpoint the result so later joins never run the solver again.
     slots = groups.sparkSession.sparkContext.defaultParallelism

@@ -1,120 +1,44 @@
 """Approximate network statistics in bounded memory.
 
-Heavy OD pairs use mergeable Misra-Gries summaries (Misra and Gries 1982;
-Agarwal et al. 2012): each task keeps at most ``capacity`` counters while it
-streams its partition, so a task's memory does not grow with its data. A
-counter underestimates a pair's count in its partition by at most
-``rows / (capacity + 1)``; summing the per-task counters in one small
-aggregation keeps that bound over the whole table. Distinct OD pairs per
-week use Spark's HyperLogLog++ aggregate.
+Heavy OD pairs come from Spark's frequent-items sketch, which keeps a bounded
+number of counters per task and merges them. Distinct OD pairs per week use
+its HyperLogLog++ aggregate.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stationflow.functions import calendar as cal
-from stationflow.session import checkpoint_root, ship_package
 
-
-def _misra_gries(capacity: int):
-    def run(batches):
-        keys = np.empty(0, dtype=np.int64)
-        vals = np.empty(0, dtype=np.int64)
-        counts = np.empty(0, dtype=np.int64)
-        total = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            total += len(pdf)
-            batch = pdf.groupby(["start_station_id", "end_station_id"], sort=False).size()
-            bk = batch.index.get_level_values(0).to_numpy(np.int64)
-            bv = batch.index.get_level_values(1).to_numpy(np.int64)
-            merged = (
-                pd.DataFrame(
-                    {
-                        "k": np.concatenate([keys, bk]),
-                        "v": np.concatenate([vals, bv]),
-                        "c": np.concatenate([counts, batch.to_numpy(np.int64)]),
-                    }
-                )
-                .groupby(["k", "v"], sort=False)["c"]
-                .sum()
-            )
-            c = merged.to_numpy(np.int64)
-            if c.size > capacity:
-                # subtract the (capacity+1)-th largest counter and keep the positive ones
-                cut = np.partition(c, c.size - capacity - 1)[c.size - capacity - 1]
-                c = c - cut
-                keep = c > 0
-                merged = merged[keep]
-                c = c[keep]
-            keys = merged.index.get_level_values(0).to_numpy(np.int64)
-            vals = merged.index.get_level_values(1).to_numpy(np.int64)
-            counts = c
-        summary = pd.DataFrame(
-            {
-                "start_station_id": pd.array(keys, dtype="Int64"),
-                "end_station_id": pd.array(vals, dtype="Int64"),
-                "counter": counts,
-                "rows": np.zeros(keys.size, dtype=np.int64),
-            }
-        )
-        # one marker row per task carries the task's row count
-        marker = pd.DataFrame(
-            {
-                "start_station_id": pd.array([None], dtype="Int64"),
-                "end_station_id": pd.array([None], dtype="Int64"),
-                "counter": [0],
-                "rows": [total],
-            }
-        )
-        yield pd.concat([summary, marker], ignore_index=True)
-
-    return run
-
-
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("start_station_id", T.LongType()),
-        T.StructField("end_station_id", T.LongType()),
-        T.StructField("counter", T.LongType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
+# A sketch with room for m pairs, three quarters of its table, overestimates by at most 3.5 / (m / 0.75) of all rows.
+_ERROR_PER_COUNTER = 3.5 * 0.75
 
 
 def heavy_od_pairs(trips: DataFrame, support: float = 0.01, error: float = 0.0005) -> DataFrame:
     """Directed station pairs travelled by at least ``support`` of all trips, with estimates.
 
     Every pair at or above ``support * N`` is returned; none below
-    ``(support - error) * N``; estimates are within ``error * N`` below the
-    exact count (N: trips with both ids). The trips are read once: the
-    per-task summaries (at most ``capacity`` rows each) are checkpointed and
-    both N and the estimates come from them.
+    ``(support - error) * N``; estimates are at most ``error * N`` above the
+    exact count (N: trips with both ids). The trips are read once.
     """
-    capacity = int(math.ceil(1.0 / error))
-    pairs = trips.select("start_station_id", "end_station_id").where(
-        F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
-    )
-    ship_package(trips.sparkSession)
-    checkpoint_root(trips.sparkSession)
-    summaries = pairs.mapInPandas(_misra_gries(capacity), SUMMARY_SCHEMA).checkpoint(eager=True)
-    total = summaries.agg(F.sum("rows").alias("n"))
-    estimates = (
-        summaries.where(F.col("start_station_id").isNotNull())
-        .groupBy("start_station_id", "end_station_id")
-        .agg(F.sum("counter").alias("trips_estimate"))
-    )
-    threshold = F.lit(support - error) * total.scalar()
-    return estimates.where(F.col("trips_estimate") >= threshold).select(
-        "start_station_id", "end_station_id", F.col("trips_estimate").cast("long")
+    ends = F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
+    pair = F.concat_ws(" ", "start_station_id", "end_station_id")
+    most = math.ceil(1 / (support - error))
+    counters = max(most, math.ceil(_ERROR_PER_COUNTER / error))
+    found = trips.where(ends).agg(F.count("*").alias("n"), F.call_function("approx_top_k", pair, F.lit(most), F.lit(counters)).alias("pairs"))
+    ids = F.split("pair.item", " ")
+    return (
+        found.select("n", F.explode("pairs").alias("pair"))
+        .where(F.col("pair.count") >= support * F.col("n"))
+        .select(
+            ids[0].cast("long").alias("start_station_id"),
+            ids[1].cast("long").alias("end_station_id"),
+            F.col("pair.count").alias("trips_estimate"),
+        )
     )
 
 

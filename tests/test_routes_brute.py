@@ -132,18 +132,20 @@ def test_plan_route_coverage_counts_routed_hours(spark, tables_sf001):
         assert row.lines == lines[plan_id]
 
 
-def test_routes_beyond_the_broadcast_bound_are_the_same(spark, tables_sf001):
+def test_routes_without_stored_legs_are_estimated(spark, tables_sf001):
     from stationflow.operators import routing, stations
     from stationflow.sources import read_docking_stations, read_leg_costs, read_van_visits
 
     lookup = stations.station_lookup(read_docking_stations(spark, tables_sf001))
     groups = routing.plan_hour_groups(read_van_visits(spark, tables_sf001), lookup)
-    legs = read_leg_costs(spark, tables_sf001)
-    cols = ["plan_id", "t", "stop_ids", "distance_m", "duration_s", "estimated"]
-    shared = routing.solve_routes(groups, ["plan_id", "t"], legs, closed=False).select(*cols)
-    joined = routing.solve_routes(groups, ["plan_id", "t"], legs, closed=False, max_matrix_nodes=5).select(*cols)
-    as_set = lambda df: {(r.plan_id, r.t, tuple(r.stop_ids), r.distance_m, r.duration_s, r.estimated) for r in df.collect()}
-    assert as_set(shared) == as_set(joined)
+    stored, estimated = (
+        {(r.plan_id, r.t): r for r in routing.solve_routes(groups, ["plan_id", "t"], legs, closed=False).collect()}
+        for legs in (read_leg_costs(spark, tables_sf001), None)
+    )
+    assert any(not r.estimated for r in stored.values())
+    assert all(r.estimated for r in estimated.values())
+    for key in stored.keys() & estimated.keys():
+        assert set(stored[key].stop_ids) == set(estimated[key].stop_ids)
 
 
 def test_printed_costs_and_shift_totals_follow_the_routes(spark, tables_odd):
