@@ -11,8 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.functions.ordering import top_k_per_group
-from stationflow.llm.samples import remainder
+from stationflow.llm.samples import early, first_per_label, remainder
 from stationflow.llm.storage import Workspace, map_batches
 from stationflow.llm.text_statistics import COUNTS, FEATURES, describe
 from stationflow.llm.trees import boosted_trees, isolation_forest
@@ -50,8 +49,8 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def _training(stats: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features, labels and weights of up to ``TRAINING_ROWS`` labelled rows of each class, picked by a hash of the id."""
     usable = stats.join(labels.where("doc is not null and label in (0, 1)").dropDuplicates(["doc"]), "doc")
-    counts = {r.label: r["count"] for r in usable.groupBy("label").count().collect()}
-    rows = top_k_per_group(usable.select("doc", "label", "features"), ["label"], [F.xxhash64("doc"), "doc"], TRAINING_ROWS, "place").orderBy("doc").collect()
+    rows = first_per_label(usable.select("doc", "label", "features"), TRAINING_ROWS).orderBy("doc").collect()
+    counts = {r.label: r.n_label for r in rows}
     y = np.array([r.label for r in rows], np.int64)
     weight = np.array([counts.get(k, 0) / max(1, (y == k).sum()) for k in (0, 1)])
     return np.array([r.features for r in rows]).reshape(len(rows), len(FEATURES)), y, weight
@@ -114,7 +113,7 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
 
     def picked(ids: DataFrame, most: int) -> list:
         rows = stats.where("not base_failed").join(ids, "doc", "left_semi").select("doc", "features")
-        return rows.orderBy(F.xxhash64("doc"), "doc").limit(most).collect()
+        return rows.where(early(most, F.lit(rows.count()))).orderBy(F.xxhash64("doc"), "doc").limit(most).collect()
 
     rows = picked(good, TRAINING_ROWS)
     # A few bad ones: no split could fall on a statistic that is the same in all good texts.

@@ -9,6 +9,22 @@ from stationflow.functions.ordering import top_k_per_group
 from stationflow.llm.storage import Workspace
 
 
+def early(most: int, rows: Column) -> Column:
+    """Whether a row's hashed id is low enough to be among the first ``most`` of so many ``rows``.
+
+    Passes about twice as many rows as asked, so that ranking them stays small
+    however many there are.
+    """
+    return F.xxhash64("doc") / F.lit(2.0**64) + 0.5 < (2 * most + 100) / F.greatest(rows, F.lit(1))
+
+
+def first_per_label(rows: DataFrame, per_label: int) -> DataFrame:
+    """Up to ``per_label`` rows of each label, those first by a hash of their doc, with the label's number of rows, n_label."""
+    counts = rows.groupBy("label").agg(F.count("*").alias("n_label"))
+    few = rows.join(counts, "label").where(early(per_label, F.col("n_label")))
+    return top_k_per_group(few, ["label"], [F.xxhash64("doc"), "doc"], per_label, "__place").drop("__place")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, work: Workspace, name: str = "sample") -> DataFrame:
     """Up to ``per_label`` texts for each label: columns doc, text, label and n_label, the label's number of rows.
 
@@ -17,9 +33,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, work: Wo
     labels are ranked; texts are read afterwards, for the picked ids.
     """
     usable = labels.where("doc is not null and label is not null").dropDuplicates(["doc"])
-    counts = usable.groupBy("label").agg(F.count("*").alias("n_label"))
-    picked = top_k_per_group(usable, ["label"], [F.xxhash64("doc"), "doc"], per_label, "__place").drop("__place")
-    picked = work.keep(picked.join(counts, "label"), f"{name}-picked")
+    picked = work.keep(first_per_label(usable, per_label), f"{name}-picked")
     return work.keep(docs.where("text is not null").join(picked, "doc"), name)
 
 
