@@ -12,6 +12,7 @@ covers every week of the history.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from stationflow.constants import HOURS_PER_DAY, START_STOCK
 from stationflow.functions.dimension import checked_broadcast
 from stationflow.functions.ordering import global_position
-from stationflow.operators.trips import both_ends, end_fields
+from stationflow.operators.trips import both_ends, end_fields, with_iso_week
 
 def is_departure():
     return (F.col("side") == "departure").cast("long")
@@ -188,6 +189,53 @@ def stock_projection(vectors: DataFrame, stock: float = START_STOCK) -> DataFram
     )
 
 
+def needed_visits(vectors: DataFrame, stock: float = START_STOCK) -> DataFrame:
+    """The hours ``t`` in which a van must visit each station, and the ``bikes`` it brings (or, below zero, takes).
+
+    ``vectors`` has 24 hourly gains in ``net_add`` and the station's ``docks``
+    (null if unknown: never overfull). Stock starts at ``stock`` bikes, or the
+    docks if fewer, and returns there with each visit; a visit is due when an
+    hour ends below zero or above the docks.
+    """
+    target = F.least(F.lit(int(stock)), F.col("docks")).cast("long")
+    none = F.array().cast("array<struct<t:int,bikes:bigint>>")
+
+    def after(state, hour):
+        found = state["stock"] + hour["gain"]
+        due = (found < 0) | F.coalesce(found > F.col("docks"), F.lit(False))
+        visit = F.array(F.struct(hour["t"].alias("t"), (target - found).alias("bikes")))
+        visits = F.when(due, F.concat(state["visits"], visit)).otherwise(state["visits"])
+        return F.struct(F.when(due, target).otherwise(found).alias("stock"), visits.alias("visits"))
+
+    hours = F.transform("net_add", lambda gain, t: F.struct(t.alias("t"), gain.alias("gain")))
+    day = F.aggregate(hours, F.struct(target.alias("stock"), none.alias("visits")), after)
+    return vectors.select(*[c for c in vectors.columns if c not in ("net_add", "total", "docks")], F.inline(day["visits"]))
+
+
+def net_add_forecast(trips: DataFrame, first_day: dt.date, weeks: int, weight: float) -> DataFrame:
+    """Expected and later observed hourly gain of each station in the ``weeks`` from the Monday ``first_day`` on.
+
+    The forecast is the exponentially smoothed gain of that station and hour
+    over all earlier weeks: last week counts with ``weight``, and each week
+    before with 1 - ``weight`` of the next one's share. Only trips that start
+    before ``first_day`` enter it.
+    """
+    week = F.floor(F.datediff(F.to_date("started_at"), F.lit(first_day)) / 7).cast("int")
+    ends = both_ends(trips.withColumn("week", week).where(F.col("week") < weeks), end_fields("station_id", "hour"), ["week"], ["station_id", "hour"])
+    gain, learned = is_arrival() - is_departure(), F.col("week") < 0
+    expected = F.sum(F.when(learned, gain * weight * F.pow(F.lit(1 - weight), -F.col("week") - 1)).otherwise(0.0))
+    later = [F.sum(F.when(F.col("week") == k, gain).otherwise(0)) for k in range(weeks)]
+    by_hour = ends.groupBy("station_id", "hour").agg(F.max(learned).alias("learned"), expected.alias("expected"), F.array(*later).alias("later"))
+    by_station = by_hour.groupBy("station_id").agg(
+        F.max("learned").alias("learned"), F.map_from_entries(F.collect_list(F.struct("hour", F.struct("expected", "later")))).alias("hours")
+    )
+    hours = by_station.where("learned").select("station_id", "hours", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))).alias("hour"))
+    found = F.try_element_at("hours", F.col("hour"))
+    nothing = F.array_repeat(F.lit(0).cast("long"), weeks)
+    rows = hours.select("station_id", "hour", F.coalesce(found["expected"], F.lit(0.0)).alias("predicted"), F.posexplode(F.coalesce(found["later"], nothing)).alias("week", "net_add"))
+    return with_iso_week(rows.withColumn("started_at", F.date_add(F.lit(first_day), 7 * F.col("week")))).drop("week", "started_at")
+
+
 def initial_inventory(stations: DataFrame, stock: float = START_STOCK) -> DataFrame:
     """Starting stock per station: ``stock`` bikes in hour slot 0, zeros in the other 23."""
     slots = F.concat(F.array(F.lit(float(stock))), F.array_repeat(F.lit(0.0), HOURS_PER_DAY - 1))

@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 
 from stationflow.operators import curation
 from stationflow.operators.stations import station_dictionary
-from stationflow.schemas import CURATED_TRIP_COLUMNS
+from stationflow.schemas import CURATED_TRIP_COLUMNS, TRIPS
 from stationflow.session import run_dir
+from stationflow.sources.csv_files import BROKEN, csv_rows, source_file_name
 from stationflow.sources.tables import read_if_exists
 from stationflow.sources import read_trips
 
@@ -36,6 +37,26 @@ def trip_file_ingest(spark: SparkSession, tables: str, out_dir: str | None = Non
     return load_trip_files(spark, read_trips(spark, tables), target)
 
 
+def import_trip_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Load trip CSV exports into a typed table; unreadable records are set aside with their file and a reason.
+
+    One pass writes ``out_dir`` in two parts: ``readable=true`` is the typed
+    table, and ``readable=false`` the quarantine, with the record's fields in
+    ``record`` and the reason in ``problem``. A file without a needed column
+    stops the load. ``source_file`` is the file's name.
+    """
+    fields = [f for f in TRIPS.fields if f.name in CURATED_TRIP_COLUMNS and f.name != "source_file"]
+    rows = csv_rows(spark, path, [f.name for f in fields], multi_line=True)
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in fields}
+    unread = [F.when(F.col(c).isNotNull() & value.isNull(), F.lit(f"unreadable {c}")) for c, value in typed.items()]
+    problem = F.coalesce(F.when(F.col(BROKEN).isNotNull(), F.lit("wrong number of fields")), *unread)
+    rows = rows.withColumns({"problem": problem, "source_file": source_file_name("file_path")})
+    record = F.when(F.col("problem").isNotNull(), F.to_json(F.struct(*typed)))
+    out = rows.select(*[v.alias(c) for c, v in typed.items()], "source_file", "problem", record.alias("record"), F.col("problem").isNull().alias("readable"))
+    out.write.mode("overwrite").partitionBy("readable").parquet(out_dir)
+    return spark.read.schema(out.schema).parquet(out_dir).where("readable").select(*CURATED_TRIP_COLUMNS)
+
+
 def _merged_files(spark: SparkSession, log_path: str) -> set[str]:
     """Files already merged, from the merge log (empty before the first merge)."""
     log = read_if_exists(spark, log_path)

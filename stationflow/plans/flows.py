@@ -4,7 +4,9 @@ rebalancing model, for one ISO week or every week in one job."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow.constants import DEFAULT_WEEK, START_STOCK
@@ -12,7 +14,8 @@ from stationflow.operators import balance
 from stationflow.operators.trips import filter_week, with_iso_week
 from stationflow.session import run_dir
 from stationflow.sinks.exports import export_city_division, export_net_add
-from stationflow.sources import read_station_regions, read_trips
+from stationflow.sinks.files import write_csv
+from stationflow.sources import read_station_docks, read_station_regions, read_trips
 
 WEEK_KEYS = ["iso_year", "iso_week"]
 
@@ -143,6 +146,38 @@ def weekly_stock_projection(spark: SparkSession, tables: str, stock: float = STA
     )
 
 
+def station_stock_projection(spark: SparkSession, tables: str, stock: float = START_STOCK) -> DataFrame:
+    """Hourly stock of each station and ISO week against zero and the station's number of docks."""
+    vectors = balance.net_add_vectors(with_iso_week(read_trips(spark, tables)), by=WEEK_KEYS)
+    hours = balance.stock_projection(vectors, stock).select(*WEEK_KEYS, "station_id", F.posexplode(F.arrays_zip("net_add", "stock")).alias("hour", "at"))
+    return hours.join(read_station_docks(spark, tables), "station_id", "left").select(
+        *WEEK_KEYS, "station_id", "hour", "at.net_add", "at.stock", "docks",
+        (F.col("at.stock") < 0).alias("below_zero"), (F.col("at.stock") > F.col("docks")).alias("above_docks"),
+    )
+
+
+def unbalanced_visit_plan(spark: SparkSession, tables: str, stock: float = START_STOCK, out_dir: str | None = None) -> DataFrame:
+    """Van visits that each region needs in every ISO week, with the bikes to move; also written as visit lists (CSV)."""
+    target = out_dir or run_dir(spark, "unbalanced_visit_plan")
+    vectors = balance.net_add_vectors(with_iso_week(read_trips(spark, tables)), by=WEEK_KEYS)
+    vectors = vectors.join(read_station_regions(spark, tables).where("region is not null"), "station_id")
+    visits = balance.needed_visits(vectors.join(read_station_docks(spark, tables), "station_id", "left"), stock)
+    lists = [*WEEK_KEYS, "region"]
+    seq = F.row_number().over(Window.partitionBy(*lists).orderBy("t", "station_id"))
+    visits.select(*lists, seq.alias("seq"), "station_id", "t", "bikes").write.mode("overwrite").parquet(f"{target}/visits")
+    visits = spark.read.parquet(f"{target}/visits")
+    ordered = visits.repartition(*lists).sortWithinPartitions(*lists, "seq").select(*lists, "station_id", "t")
+    write_csv(ordered, f"{target}/visit_lists", partition_by=lists)
+    return visits
+
+
+def net_add_forecast(spark: SparkSession, tables: str, first_day: dt.date = dt.date(2022, 1, 3), weeks: int = 8, weight: float = 0.08) -> DataFrame:
+    """Expected hourly net gain of each station for the weeks from ``first_day`` on, beside what was observed."""
+    return balance.net_add_forecast(read_trips(spark, tables), first_day, weeks, weight).select(
+        *WEEK_KEYS, "station_id", "hour", "predicted", "net_add"
+    )
+
+
 def _stock_vector(stock: float) -> Column:
     return F.concat(F.array(F.lit(float(stock))), F.array_repeat(F.lit(0.0), 23))
 
@@ -349,3 +384,16 @@ SELECT iso_year, iso_week, station_id, list(CAST(stock AS BIGINT) ORDER BY h) AS
        CAST(min(stock) AS BIGINT) AS min_stock, CAST(count(*) FILTER (WHERE stock < 0) AS INT) AS empty_hours
 FROM h GROUP BY iso_year, iso_week, station_id
 """
+
+STATION_STOCK_SQL = _ALL + """
+, n AS (SELECT iso_year, iso_week, station_id, hour, sum(arr) - sum(dep) AS net FROM ends GROUP BY ALL),
+s AS (SELECT DISTINCT iso_year, iso_week, station_id FROM ends),
+h AS (
+  SELECT s.iso_year, s.iso_week, s.station_id, CAST(h.h AS INT) AS hour, CAST(COALESCE(n.net, 0) AS BIGINT) AS net_add,
+         5 + sum(COALESCE(n.net, 0)) OVER (PARTITION BY s.iso_year, s.iso_week, s.station_id ORDER BY h.h) AS stock
+  FROM s CROSS JOIN range(24) h(h)
+  LEFT JOIN n ON n.iso_year = s.iso_year AND n.iso_week = s.iso_week AND n.station_id = s.station_id AND n.hour = h.h)
+SELECT h.iso_year, h.iso_week, h.station_id, h.hour, h.net_add, CAST(h.stock AS BIGINT) AS stock, d.docks,
+       h.stock < 0 AS below_zero, h.stock > d.docks AS above_docks
+FROM h LEFT JOIN station_docks d ON d.station_id = h.station_id
+"""

@@ -29,7 +29,8 @@ from stationflow.operators.trips import both_ends, end_fields, filter_week
 from stationflow.plans.stations import numbered_pairs
 from stationflow.session import output_root, run_dir
 from stationflow.sinks.exports import route_report, write_pairs
-from stationflow.sources import read_docking_stations, read_leg_costs, read_trips, read_van_visits
+from stationflow.sinks.files import write_csv
+from stationflow.sources import read_docking_stations, read_leg_costs, read_leg_costs_csv, read_plan_lines, read_stations, read_trips, read_van_visits
 
 ROUTE_COLUMNS = ["plan_id", "t", "stop_ids", "distance_m", "duration_s", "estimated"]
 
@@ -130,6 +131,21 @@ def van_shift_plan(spark: SparkSession, tables: str, fuel_price: str = DEFAULT_F
     return report
 
 
+def shift_plan_from_csv(spark: SparkSession, visits_csv: str, stations_csv: str, legs_csv: str, fuel_price: str = DEFAULT_FUEL_PRICE,
+                        wage: str = WAGE_PER_HOUR, out_dir: str | None = None) -> DataFrame:
+    """Hourly route report of every plan, read from a planner's CSV files; the shift summaries are written beside it.
+
+    The three paths name files or folders: visit lists (plan_id, station_id,
+    t), the station dictionary and road leg costs. Each plan lies in one file,
+    in visiting-list order.
+    """
+    target = out_dir or run_dir(spark, "shift_plan_from_csv")
+    report, summary = plan_shifts(read_plan_lines(spark, visits_csv), read_stations(spark, stations_csv), fuel_price, read_leg_costs_csv(spark, legs_csv), wage)
+    write_csv(report, f"{target}/hourly_routes")
+    write_csv(summary, f"{target}/shift_summary")
+    return report
+
+
 def plan_route_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Per plan: scheduled hours and lines, the lines routing cannot use
     (missing or unknown station), and the hours that got a route."""

@@ -56,6 +56,13 @@ STATION_REGIONS = T.StructType(
     ]
 )
 
+STATION_DOCKS = T.StructType(
+    [
+        T.StructField("station_id", T.LongType()),
+        T.StructField("docks", T.IntegerType()),
+    ]
+)
+
 LEG_COSTS = T.StructType(
     [
         T.StructField("from_id", T.LongType()),
@@ -114,6 +121,7 @@ TABLES = {
     "trips": TRIPS,
     "docking_stations": DOCKING_STATIONS,
     "station_regions": STATION_REGIONS,
+    "station_docks": STATION_DOCKS,
     "leg_costs": LEG_COSTS,
     "van_visits": VAN_VISITS,
     "router_replies": ROUTER_REPLIES,

@@ -5,8 +5,10 @@ from stationflow.sources.tables import (
     read_docking_stations,
     read_leg_costs,
     read_leg_costs_csv,
+    read_plan_lines,
     read_regions,
     read_router_replies,
+    read_station_docks,
     read_station_regions,
     read_stations,
     read_table,
@@ -21,8 +23,10 @@ __all__ = [
     "read_docking_stations",
     "read_leg_costs",
     "read_leg_costs_csv",
+    "read_plan_lines",
     "read_regions",
     "read_router_replies",
+    "read_station_docks",
     "read_station_regions",
     "read_stations",
     "read_table",

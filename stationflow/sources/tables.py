@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from stationflow import schemas
 from stationflow.session import table_path
+from stationflow.sources.csv_files import csv_rows, source_file_name
 
 CURATED = set(schemas.CURATED_TRIP_COLUMNS)
 
@@ -55,6 +56,10 @@ def read_station_regions(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "station_regions")
 
 
+def read_station_docks(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "station_docks")
+
+
 def read_leg_costs(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "leg_costs")
 
@@ -85,38 +90,39 @@ def read_trips_csv(spark: SparkSession, path: str, source_file_from_name: bool =
 
     Timestamps are wall-clock text without a zone and stay wall-clock
     (``timestamp_ntz``). When ``source_file_from_name`` is set and the files
-    carry no ``source_file`` column, it is taken from the file name.
+    carry no ``source_file`` column, it is taken from the file name. A value
+    that does not parse stops the read; :func:`stationflow.plans.curation.import_trip_csv`
+    sets such records aside instead.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    if "source_file" not in raw.columns and source_file_from_name:
-        raw = raw.withColumn("source_file", F.regexp_extract(F.col("_metadata.file_name"), r"([^/]+)$", 1))
+    raw = csv_rows(spark, path, *_declared(schemas.TRIPS))
+    if source_file_from_name:
+        raw = raw.withColumn("source_file", F.coalesce("source_file", source_file_name("file_path")))
     return _read_typed(raw, schemas.TRIPS)
 
 
+def _declared(schema: T.StructType) -> tuple[list[str], list[str]]:
+    """The columns that a file must have and those that it may lack."""
+    return [f for f in schema.names if f not in OPTIONAL], [f for f in schema.names if f in OPTIONAL]
+
+
 def _read_typed(raw: DataFrame, schema: T.StructType) -> DataFrame:
     """Text columns as the declared types; a value that does not parse stops the read instead of turning null.
 
     Times stay wall-clock values: text goes straight to a zone-less timestamp.
     """
-    named = _select_declared(raw, T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
 
     def typed(field: T.StructField):
-        text, value = F.trim(F.col(field.name)), F.col(field.name).try_cast(field.dataType)
-        unread = value.isNull() & text.isNotNull() & (text != "")
+        text, value = F.col(field.name), F.col(field.name).try_cast(field.dataType)
+        unread = value.isNull() & text.isNotNull() & (F.trim(text) != "")
         problem = F.concat(F.lit(f"unreadable {field.name}: "), text)
         return F.when(unread, F.raise_error(problem).cast(field.dataType)).otherwise(value).alias(field.name)
 
-    return named.select(*map(typed, schema.fields))
+    return raw.select(*map(typed, schema.fields))
 
 
 def read_leg_costs_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read directed leg costs from CSV with the header names of the ``leg_costs`` table, in any order."""
-    return _read_typed(spark.read.option("header", True).csv(path), schemas.LEG_COSTS)
+    return _read_typed(csv_rows(spark, path, *_declared(schemas.LEG_COSTS)), schemas.LEG_COSTS)
 
 
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
@@ -125,43 +131,47 @@ def read_stations(spark: SparkSession, path: str) -> DataFrame:
     Rows keep their spelling; :func:`stationflow.operators.stations.station_lookup`
     reduces them to one row per id.
     """
-    raw = spark.read.option("header", True).option("quote", '"').option("escape", '"').csv(path)
-    return _select_declared(raw, schemas.DOCKING_STATIONS)
+    return _read_typed(csv_rows(spark, path, schemas.DOCKING_STATIONS.names), schemas.DOCKING_STATIONS)
 
 
 def read_regions(spark: SparkSession, path: str) -> DataFrame:
     """Read a station-to-region CSV with the columns ``station_id`` and ``region``, in any order."""
-    return _read_typed(spark.read.option("header", True).csv(path), schemas.STATION_REGIONS)
+    return _read_typed(csv_rows(spark, path, schemas.STATION_REGIONS.names), schemas.STATION_REGIONS)
+
+
+_LINE = T.StructType([T.StructField("plan_id", T.LongType()), T.StructField("t", T.IntegerType()), T.StructField("station_id", T.LongType())])
+
+
+def _visit_lines(spark: SparkSession, path: str, columns: list[str], per: str) -> DataFrame:
+    """Visit lines with ``seq``, their place among the lines of one plan or file (``per``)."""
+    raw = csv_rows(spark, path, columns).withColumn("_row", F.monotonically_increasing_id())
+    typed = _read_typed(raw, T.StructType([f for f in _LINE.fields if f.name in columns] + [raw.schema[c] for c in ("file_path", "block", "_row")]))
+    return typed.withColumn("seq", F.row_number().over(Window.partitionBy(per).orderBy("file_path", "block", "_row")))
+
+
+def read_plan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read visit lists with the columns ``plan_id``, ``station_id`` and ``t``; each plan lies in one file.
+
+    ``seq`` numbers a plan's lines in file order.
+    """
+    return _visit_lines(spark, path, _LINE.names, "plan_id").select("plan_id", "t", "seq", "station_id")
 
 
 def read_visits(spark: SparkSession, path: str, region: int, plan_id: int | None = None,
                 service_date: str | None = None) -> DataFrame:
     """Read visit plan CSVs ``(station_id, t)`` of one region.
 
-    ``seq`` numbers the lines of each file in file order (block start, then
-    the increasing row id within the block), so "the last listed stop" keeps
-    its meaning. Each file is one plan; without ``plan_id`` the plan id is
-    taken from a hash of the file path.
+    ``seq`` numbers the lines of each file in file order, so "the last listed
+    stop" keeps its meaning. Each file is one plan; without ``plan_id`` the
+    plan id is taken from a hash of the file path.
     """
-    raw = (
-        spark.read.option("header", True)
-        .csv(path)
-        .select(
-            F.col("station_id").cast("long").alias("station_id"),
-            F.col("t").cast("int").alias("t"),
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
-    )
-    seq = F.row_number().over(Window.partitionBy("_file").orderBy("_block", "_row"))
-    plan = F.lit(plan_id).cast("long") if plan_id is not None else F.abs(F.xxhash64("_file"))
-    return raw.select(
+    plan = F.lit(plan_id).cast("long") if plan_id is not None else F.abs(F.xxhash64("file_path"))
+    return _visit_lines(spark, path, ["station_id", "t"], "file_path").select(
         plan.alias("plan_id"),
         F.lit(service_date).cast("date").alias("service_date"),
         F.lit(region).cast("int").alias("region"),
         "t",
-        seq.cast("int").alias("seq"),
+        "seq",
         "station_id",
     )
 

@@ -14,7 +14,7 @@ import pytest
 
 from stationflow.session import build_session
 
-TABLES = ["trips", "docking_stations", "station_regions", "leg_costs", "van_visits", "router_replies"]
+TABLES = ["trips", "docking_stations", "station_regions", "station_docks", "leg_costs", "van_visits", "router_replies"]
 
 
 def data_dir() -> str:
