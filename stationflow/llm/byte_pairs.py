@@ -53,7 +53,7 @@ def _byte_symbols() -> list[str]:
 
 
 class Vocabulary:
-    """Tokens and merges of one vocabulary file, with the encoder and decoder."""
+    """Tokens and merges of one vocabulary file, with the encoder."""
 
     def __init__(self, content: bytes):
         file = json.loads(content)
@@ -61,7 +61,6 @@ class Vocabulary:
         self.end = model["end_of_word_suffix"]
         self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
-        self.tokens = {i: t for t, i in (self.ids | self.special).items()}
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         a, b, whole = (np.array([self.ids[x] for x in xs], np.int64) for xs in zip(*((x, y, x + y) for x, y in merges), strict=True))
@@ -241,6 +240,14 @@ class Vocabulary:
                 del known[word]
         return out
 
+
+class Decoder:
+    """The text of each token. Far smaller than a :class:`Vocabulary`, which only encoding needs."""
+
+    def __init__(self, content: bytes):
+        file = json.loads(content)
+        self.tokens = {i: t for t, i in file["model"]["vocab"].items()} | {t["id"]: t["content"] for t in file["added_tokens"]}
+
     def decode(self, packed: bytes) -> str:
         """The tokens' texts, with a space between each two."""
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
@@ -251,6 +258,11 @@ def _vocabulary(content: bytes) -> Vocabulary:
     return Vocabulary(content)
 
 
+@lru_cache(maxsize=2)
+def _decoder(content: bytes) -> Decoder:
+    return Decoder(content)
+
+
 def _read(path: str | None) -> bytes:
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), "rb") as file:
         return file.read()
@@ -278,7 +290,7 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     content = encoded.sparkSession.sparkContext.broadcast(_read(vocabulary))
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [_vocabulary(content.value).decode(ids) for ids in batch.column(1).to_pylist()]
+        texts = [_decoder(content.value).decode(ids) for ids in batch.column(1).to_pylist()]
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return map_batches(encoded.select("doc_id", "ids"), step, "doc_id long, ids binary, text string")
