@@ -9,8 +9,8 @@ keeps the same row. The winner is a max over a struct, which Spark
 aggregates map-side before the shuffle.
 
 The table is partitioned by start month. A merge rewrites only the months
-that hold the new rows or older copies of their trips; the rewrite is
-materialised (checkpointed) before the partitions are overwritten.
+that hold the new rows or older copies of their trips; an interrupted
+rewrite is finished by the next merge.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stationflow.schemas import CURATED_TRIP_COLUMNS
 from stationflow.session import checkpoint_root
+from stationflow.sinks.partitions import finish_replacements, replace_partitions
 from stationflow.sources.tables import read_if_exists
 
 PARTITION = "start_month"
@@ -82,6 +83,7 @@ def merge_into(spark, table_path: str, new_rows: DataFrame) -> int:
     """
     checkpoint_root(spark)
     incoming = with_partition(one_row_per_trip(valid_rows(new_rows))).checkpoint(eager=True)
+    finish_replacements(spark, table_path)
     stored = read_if_exists(spark, table_path)
     if stored is None:
         write_curated(incoming, table_path)
@@ -96,19 +98,6 @@ def merge_into(spark, table_path: str, new_rows: DataFrame) -> int:
     if not affected:
         return 0
     current = stored.where(F.col(PARTITION).isin(affected))
-    merged = with_partition(
-        one_row_per_trip(current.select(*CURATED_TRIP_COLUMNS).unionByName(incoming.select(*CURATED_TRIP_COLUMNS)))
-    ).checkpoint(eager=True)
-    (
-        _clustered(merged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(table_path)
-    )
-    # Dynamic overwrite leaves a month alone that has no row any more, as when a
-    # trip's winning copy starts in another month: it gets an empty file.
-    filled = {r[PARTITION] for r in merged.select(PARTITION).distinct().collect()}
-    for month in sorted(set(affected) - filled):
-        merged.drop(PARTITION).limit(0).write.mode("overwrite").parquet(f"{table_path}/{PARTITION}={month}")
+    merged = one_row_per_trip(current.select(*CURATED_TRIP_COLUMNS).unionByName(incoming.select(*CURATED_TRIP_COLUMNS)))
+    replace_partitions(with_partition(merged), table_path, [PARTITION], ["trip_id"], [{PARTITION: m} for m in affected])
     return len(affected)

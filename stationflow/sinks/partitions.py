@@ -1,0 +1,60 @@
+"""Replacing partitions of a stored table so that an interrupted run loses nothing.
+
+Spark removes a partition before it moves the new one in. So the new rows are
+first written beside the table and noted in a log. A run that stops in between
+leaves that copy, and the next one finishes the replacement before it reads.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stationflow.sources.tables import read_if_exists
+
+
+def _note(spark: SparkSession, path: str, name: str, state: str, columns: Sequence[str], order: Sequence[str], touched: list[dict]) -> None:
+    row = (name, state, json.dumps({"columns": list(columns), "order": list(order), "touched": touched}))
+    spark.createDataFrame([row], "name string, state string, plan string").coalesce(1).write.mode("append").parquet(f"{path}_changes/log")
+
+
+def _move_in(spark: SparkSession, path: str, name: str, columns: Sequence[str], order: Sequence[str], touched: list[dict]) -> None:
+    rows = spark.read.parquet(f"{path}_changes/{name}")
+    filled = {tuple(r) for r in rows.select(*columns).distinct().collect()}
+    placed = rows.repartitionByRange(*columns, *order).sortWithinPartitions(*columns, *order)
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+    # A partition without any row left gets an empty file.
+    for values in touched:
+        if tuple(values[c] for c in columns) not in filled:
+            folder = "/".join(f"{c}={values[c]}" for c in columns)
+            rows.drop(*columns).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str], order: Sequence[str], touched: list[dict]) -> None:
+    """Make ``rows`` the whole content of the ``touched`` partitions of the table at ``path``.
+
+    ``rows`` may read that table. ``order`` sorts and spreads the rows within
+    a partition.
+    """
+    spark, name = rows.sparkSession, uuid.uuid4().hex
+    rows.write.parquet(f"{path}_changes/{name}")
+    _note(spark, path, name, "written", columns, order, touched)
+    _move_in(spark, path, name, columns, order, touched)
+    _note(spark, path, name, "done", columns, order, touched)
+    copy = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}_changes/{name}")
+    copy.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(copy, True)
+
+
+def finish_replacements(spark: SparkSession, path: str) -> None:
+    """Finish what an interrupted :func:`replace_partitions` has left; call it before reading the table to change it."""
+    log = read_if_exists(spark, f"{path}_changes/log")
+    states = log.collect() if log is not None else []
+    done = {r.name for r in states if r.state == "done"}
+    for r in states:
+        if r.name not in done:
+            plan = json.loads(r.plan)
+            _move_in(spark, path, r.name, **plan)
+            _note(spark, path, r.name, "done", **plan)

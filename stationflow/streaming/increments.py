@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.session import checkpoint_root
+from stationflow.sinks.partitions import finish_replacements, replace_partitions
 from stationflow.sources.tables import read_if_exists
 
 BATCH_COLUMN = "last_batch"
@@ -47,6 +47,7 @@ def add_increment(
     touched = [r.asDict() for r in partial.select(*parts).distinct().collect()]
     if not touched:
         return 0
+    finish_replacements(spark, result_path)
     current = read_if_exists(spark, result_path)
     if current is not None:
         current = current.where(_partition_filter(touched, parts))
@@ -61,18 +62,10 @@ def add_increment(
     rows = partial.where(_partition_filter(touched, parts)).select(*parts, *key_cols, *sum_cols)
     if current is not None:
         rows = rows.unionByName(current.select(*parts, *key_cols, *sum_cols))
-    checkpoint_root(spark)
     refreshed = (
         rows.groupBy(*parts, *key_cols)
         .agg(*[F.sum(c).cast("long").alias(c) for c in sum_cols])
         .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        .checkpoint(eager=True)
-    )
-    (
-        refreshed.repartition(*parts)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(result_path)
     )
+    replace_partitions(refreshed, result_path, parts, key_cols, touched)
     return len(touched)

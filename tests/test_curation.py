@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from stationflow import schemas
@@ -85,3 +86,23 @@ def test_merge_that_empties_a_month_leaves_one_row(spark):
     curation.merge_into(spark, target, frame(spark, [first]))
     curation.merge_into(spark, target, frame(spark, [second]))
     assert [r[-1] for r in table_rows(spark, target)] == ["2021_04.csv"]
+
+
+def test_a_merge_stopped_while_months_are_replaced_loses_nothing(spark, monkeypatch):
+    from stationflow.sinks import partitions
+
+    target = tempfile.mkdtemp(prefix="merge-") + "/trips"
+    curation.merge_into(spark, target, frame(spark, BASE))
+
+    def lose_month_and_stop(spark, path, *rest):
+        # Stands for a crash after Spark has removed the old rows of a month.
+        frame(spark, []).select(*schemas.CURATED_TRIP_COLUMNS).write.mode("overwrite").parquet(f"{path}/start_month=2021-05")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(partitions, "_move_in", lose_month_and_stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            curation.merge_into(spark, target, frame(spark, LATER))
+    curation.merge_into(spark, target, frame(spark, LATER))
+    full, _ = curation.curate(frame(spark, BASE + LATER))
+    assert table_rows(spark, target) == sorted(tuple(r) for r in full.select(*schemas.CURATED_TRIP_COLUMNS).collect())
