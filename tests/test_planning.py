@@ -47,7 +47,7 @@ def test_visits_follow_the_stock_hour_by_hour(spark, tables):
 
 
 def test_visit_lists_are_files_in_order(spark, tmp_path):
-    # Eight departures at 8 and six arrivals of another station at 9, all in one week.
+    # Twelve departures of one station at 8, and six arrivals at each of two others at 9.
     rides = [trip(i, "2021-03-01 08:00", "2021-03-01 09:05", 1, 2 + i % 2) for i in range(12)]
     tables = write_tables(spark, trips=rides, station_regions=[(1, 1), (2, 1), (3, 1)], station_docks=[(1, 10), (2, 8), (3, 4)])
     plan = flows.unbalanced_visit_plan(spark, tables, out_dir=str(tmp_path))
