@@ -36,8 +36,9 @@ _DIGIT = "|".join(_DIGITS)
 _ALIKE = dict(zip("авекмнорстухіјѕԁԛԝАВЕКМНОРСТХІЈЅαενορτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "abekmhopctyxijsdqwABEKMHOPCTXIJSaevoptuxABEZHIKMNOPTYX", strict=True))
 # Invisible characters that break up words.
 _HIDDEN = "­​‌‍⁠﻿"
+# After a bare "at", the last part of a host starts with a letter, unlike that of a price or a time.
 _DISGUISE = re.compile(
-    r"(?P<at>\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?| at (?=[a-z0-9-]+(?: dot |\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]|\.)[a-z0-9]))"
+    r"(?P<at>\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?| at (?=(?:[a-z0-9-]++(?: dot |\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|\.))+[a-z]))"
     r"|(?P<dot>\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?| dot (?=[a-z0-9]))"
     rf"|(?P<digits>\b(?:{_DIGIT})(?:[ -](?:{_DIGIT})\b)+)",
     re.IGNORECASE,
@@ -80,14 +81,12 @@ def _rewritten(text: str) -> list[tuple[int, int, str]]:
         for m in _ODD.finditer(text):
             plain = _ALIKE.get(m[0], "" if m[0] in _HIDDEN else unicodedata.normalize("NFKC", m[0]))
             found.append((m.start(), m.end(), plain))
-    low = text.lower()
-    if " dot" in low or "dot" in low and re.search(r"[\[({<]\s?dot", low) or "(at" in low or "[at" in low or sum(d in low for d in _DIGITS) > 0 or re.search(r"[\[({<]\s?(?:at|[@.])\s?[\])}>]", low):
-        for m in _DISGUISE.finditer(text):
-            if m["digits"]:
-                for d in re.finditer(rf"({_DIGIT})[ -]?", m[0], re.IGNORECASE):
-                    found.append((m.start() + d.start(), m.start() + d.end(), _DIGITS[d[1].lower()]))
-            else:
-                found.append((m.start(), m.end(), "@" if m["at"] else "."))
+    for m in _DISGUISE.finditer(text):
+        if m["digits"]:
+            for d in re.finditer(rf"({_DIGIT})[ -]?", m[0], re.IGNORECASE):
+                found.append((m.start() + d.start(), m.start() + d.end(), _DIGITS[d[1].lower()]))
+        else:
+            found.append((m.start(), m.end(), "@" if m["at"] else "."))
     return sorted(found)
 
 

@@ -74,6 +74,14 @@ def test_personal_data_spans(spark):
     assert redacted[0].text == "mail [EMAIL] or call [PHONE], [IP] not 10.0.0.256; [CARD]; [EMAIL]" and redacted[1].text is None
 
 
+def test_addresses_with_a_bare_at():
+    # Made-up addresses.
+    assert personal_data.redact("write to jane at example.com for details") == "write to [EMAIL] for details"
+    assert personal_data.redact("an jane at mail.example.com") == "an [EMAIL]"
+    for text in ("sold at 3.50 each", "we meet at 10.30.", "we meet at 7.30pm"):
+        assert personal_data.redact(text) == text
+
+
 def test_document_personal_data_columns(spark, tmp_path):
     # Made-up identifiers.
     docs(spark, [(1, "a@b.example, 10.0.0.1 and c (at) d dot org"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
