@@ -32,6 +32,8 @@ _NO_DIGIT = re.compile(r"[^0-9]+")
 
 _DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = "|".join(_DIGITS)
+# Letters that match an i or s when case is ignored.
+_FOLDED = str.maketrans("ıİſ", "iis")
 # Cyrillic and Greek letters that look like Latin ones.
 _ALIKE = dict(zip("авекмнорстухіјѕԁԛԝАВЕКМНОРСТХІЈЅαενορτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "abekmhopctyxijsdqwABEKMHOPCTXIJSaevoptuxABEZHIKMNOPTYX", strict=True))
 # Invisible characters that break up words.
@@ -40,9 +42,15 @@ _HIDDEN = "­​‌‍⁠﻿"
 _DISGUISE = re.compile(
     r"(?P<at>\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?| at (?=(?:[a-z0-9-]++(?: dot |\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|\.))+[a-z]))"
     r"|(?P<dot>\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?| dot (?=[a-z0-9]))"
-    rf"|(?P<digits>\b(?:{_DIGIT})(?:[ -](?:{_DIGIT})\b)+)",
+    rf"|\b(?P<digit>{_DIGIT})\b",
     re.IGNORECASE,
 )
+# What may stand between a spelled digit and the numeral or spelled digit next to it.
+_BETWEEN = r"(?:(?P<near>[ -])|\.| dot |\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?)"
+_DIGIT_AFTER = re.compile(rf"{_BETWEEN}(?:[0-9]|(?P<word>{_DIGIT})\b)", re.IGNORECASE)
+_DIGIT_BEFORE = re.compile(rf"(?:[0-9]|\b(?P<word>{_DIGIT})){_BETWEEN}\Z", re.IGNORECASE)
+#: Characters that the longest match of _DIGIT_BEFORE has.
+_BEFORE = 14
 _ODD = re.compile(f"[{_HIDDEN}{''.join(_ALIKE)}！-～\U0001d400-\U0001d7ff]")
 
 
@@ -74,25 +82,53 @@ def plain_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def _rewritten(text: str) -> list[tuple[int, int, str]]:
-    """What stands for something else: source start, source end, replacement."""
-    found = []
+def _rewritten(text: str) -> list[list[tuple[int, int, str]]]:
+    """What stands for something else: source start, source end, replacement.
+
+    Of a spelled digit beside a numeral, the text does not tell whether both
+    form one number, as in "19 two.0.0.1", or two. Such a text has two readings:
+    the first keeps what is between them and the second joins them.
+    """
+    found, joined = [], {}
     if not text.isascii():
         for m in _ODD.finditer(text):
             plain = _ALIKE.get(m[0], "" if m[0] in _HIDDEN else unicodedata.normalize("NFKC", m[0]))
             found.append((m.start(), m.end(), plain))
     for m in _DISGUISE.finditer(text):
-        if m["digits"]:
-            for d in re.finditer(rf"({_DIGIT})[ -]?", m[0], re.IGNORECASE):
-                found.append((m.start() + d.start(), m.start() + d.end(), _DIGITS[d[1].lower()]))
-        else:
-            found.append((m.start(), m.end(), "@" if m["at"] else "."))
-    return sorted(found)
+        start, end = m.span()
+        if not m["digit"]:
+            found.append((start, end, "@" if m["at"] else "."))
+            continue
+        before, after = _DIGIT_BEFORE.search(text, max(0, start - _BEFORE), start), _DIGIT_AFTER.match(text, end)
+        if before or after:
+            digit = _DIGITS[m[0].translate(_FOLDED).lower()]
+            change = (start, end + bool(after and after["near"] and after["word"]), digit)
+            found.append(change)
+            wide = (start - bool(before and before["near"] and not before["word"]), end + bool(after and after["near"]), digit)
+            if wide != change:
+                joined[change] = wide
+    return [sorted(found), sorted(joined.get(c, c) for c in found)] if joined else [sorted(found)]
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that only the normalised text shows, as spans of the source; one may extend a plain one."""
-    changes = _rewritten(text)
+    first, *joined = _rewritten(text)
+    found = _spans_after(text, first, plain)
+    for changes in joined:
+        # Joined numbers count only where nothing is found plainly; of two readings, the longer does.
+        more = [s for s in _spans_after(text, changes, plain) if s not in found and not any(_overlap(s, o) for o in plain)]
+        more = [s for s in more if not any(_overlap(s, o) and o[2] - o[0] >= s[2] - s[0] for o in found)]
+        found = [s for s in found if not any(_overlap(s, o) for o in more)] + more
+    return sorted(found)
+
+
+def _overlap(one: Span, other: Span) -> bool:
+    """Whether two spans of the same kind share a character."""
+    return one[1] == other[1] and one[0] < other[2] and other[0] < one[2]
+
+
+def _spans_after(text: str, changes: list[tuple[int, int, str]], plain: list[Span]) -> list[Span]:
+    """Identifiers that show once the text is changed so."""
     if not changes:
         return []
     pieces, begins, sources, size, last = [], [], [], 0, 0

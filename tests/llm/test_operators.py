@@ -82,6 +82,27 @@ def test_addresses_with_a_bare_at():
         assert personal_data.redact(text) == text
 
 
+@pytest.mark.parametrize(
+    ("text", "redacted"),
+    [
+        # Made-up numbers.
+        ("call +44 7700 nine 00 123 now", "call [PHONE] now"),
+        ("call +44 7700-900-12-three, please", "call [PHONE], please"),
+        ("card 4111 one 111 1111 1111, paid", "card [CARD], paid"),
+        ("card 4111-1111-1111-111-One", "card [CARD]"),
+        ("host 10.zero.0.5 is down", "host [IP] is down"),
+        ("host 19 two.168.0.1 is down", "host [IP] is down"),
+        ("host two 192.168.0.one is down", "host two [IP] is down"),
+        ("one two seven dot zero dot zero dot one", "[IP]"),
+        ("use one 10.0.0.5 here", "use one [IP] here"),
+        ("one of 12 and 3 of two", "one of 12 and 3 of two"),
+        ("10 ſeven, 10 fıve, 10 fİve", "10 ſeven, 10 fıve, 10 fİve"),
+    ],
+)
+def test_single_spelled_digits(text, redacted):
+    assert personal_data.redact(text) == redacted
+
+
 def test_document_personal_data_columns(spark, tmp_path):
     # Made-up identifiers.
     docs(spark, [(1, "a@b.example, 10.0.0.1 and c (at) d dot org"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
