@@ -1,9 +1,9 @@
 """Near-duplicate texts: MinHash candidates, confirmed links, connected groups.
 
-Texts with the same shingle set form a class, and only one document of each
-class goes on. Its set gets a signature of many universal hash minima, cut
-into bands; documents that agree on a whole band share a bucket. Links come
-from two searches in the buckets:
+Texts with the same shingle set form a class, which has a number of its own
+and goes on as one node, whatever ids its rows have. Its set gets a signature of
+many universal hash minima, cut into bands; classes that agree on a whole band
+share a bucket. Links come from two searches in the buckets:
 
 1. Each member is compared with one leader of its bucket, picked by hash.
 2. Where that leaves a bucket with members of several groups, the members
@@ -41,7 +41,7 @@ BLOCK = 256
 
 
 def _facts(docs: DataFrame, bands: int, rows: int) -> DataFrame:
-    """Set size, set digest, the low byte of each minimum, and bucket keys of every text."""
+    """Set size, set digest, the low byte of each minimum, and bucket keys of every text. ``docs``: doc, text, mark."""
     hasher = MinHasher(bands, rows, MINIMA)
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -56,10 +56,10 @@ def _facts(docs: DataFrame, bands: int, rows: int) -> DataFrame:
                 keys.append(hasher.band_keys(signature))
             else:
                 digests.append(None), bytes_.append(None), keys.append(None)
-        columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bytes_, pa.binary())]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(keys, pa.list_(pa.int64()))], ["doc", "n_shingles", "digest", "minima", "keys"])
+        columns = [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bytes_, pa.binary())]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(keys, pa.list_(pa.int64()))], ["doc", "mark", "n_shingles", "digest", "minima", "keys"])
 
-    return map_batches(docs, step, "doc long, n_shingles long, digest binary, minima binary, keys array<long>")
+    return map_batches(docs, step, "doc long, mark long, n_shingles long, digest binary, minima binary, keys array<long>")
 
 
 def _alike(pairs: DataFrame, minima: DataFrame, least: float) -> DataFrame:
@@ -73,16 +73,17 @@ def _alike(pairs: DataFrame, minima: DataFrame, least: float) -> DataFrame:
     return map_batches(sides.select("a", "b", "x", "y"), step, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, work: Workspace, name: str) -> DataFrame:
-    """The pairs whose full shingle sets have the asked similarity."""
+def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, percent: int, work: Workspace, name: str) -> DataFrame:
+    """The pairs of nodes whose full shingle sets have the asked similarity."""
     pairs = work.keep(pairs, f"{name}-pairs")
-    wanted = work.keep(pairs.select(F.col("a").alias("doc")).distinct().union(pairs.select("b").distinct()).distinct(), f"{name}-wanted")
+    nodes = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct()).distinct()
+    wanted = work.keep(classes.join(nodes, "node").select("node", "doc", "mark"), f"{name}-wanted")
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_set(text).view(np.int64) for text in batch.column(1).to_pylist()]
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc", "shingles"])
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
-    sets = map_batches(docs.join(wanted, "doc", "left_semi"), step, "doc long, shingles array<long>")
+    sets = map_batches(docs.join(wanted, ["doc", "mark"]).select("node", "text"), step, "node long, shingles array<long>")
     sets = work.keep(sets, f"{name}-sets")
     sides = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     common = F.size(F.array_intersect("x", "y"))
@@ -124,26 +125,23 @@ def _across_groups(members: DataFrame, signatures: DataFrame, least: float, work
     return map_batches(met_blocks.drop("i", "j"), step, "a long, b long").where("a < b").distinct()
 
 
-def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT, bands: int = BANDS, rows: int = ROWS
-) -> DataFrame:
-    """Group texts whose sets of five-word shingles have a Jaccard similarity of ``percent`` or more.
+def _with_mark(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Id, text and the text's hash, which tells apart the texts of one id."""
+    text = F.col(text_col).cast("binary")
+    return docs.select(F.col(id_col).cast("long").alias("doc"), text.alias("text"), F.xxhash64(text).alias("mark"))
 
-    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
-    (smallest id that links lead to, its own included) and ``kept`` (whether
-    that is its own id). Texts that are null, empty or without words have no
-    shingles and no links. Rows that repeat an id count as one document. A row
-    without an id has no component, links nothing and is kept. Other columns
-    are not read. The input is read several times, so it should be a table.
+
+def _grouped(docs: DataFrame, percent: int, bands: int, rows: int, work: Workspace) -> DataFrame:
+    """Columns doc, mark and n_shingles of every row, with the group of its text and that group's best: its smallest id and mark.
+
+    Texts without shingles and rows without an id have no group.
     """
-    work = Workspace(docs.sparkSession, "near-duplicates")
-    docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"))
     facts = work.keep(_facts(docs, bands, rows), "facts")
     named = facts.where("n_shingles > 0 and doc is not null")
-    classes = work.keep(named.groupBy("digest").agg(F.min("doc").alias("first")), "classes")
-    firsts = named.join(classes.select(F.col("first").alias("doc"), "digest"), ["doc", "digest"], "left_semi").dropDuplicates(["doc", "digest"])
-    firsts = work.keep(firsts.select("doc", "minima", "keys"), "firsts")
-    minima = firsts.select("doc", "minima").dropDuplicates(["doc"])
+    classes = named.groupBy("digest").agg(F.min(F.struct("doc", "mark")).alias("first"))
+    classes = work.keep(classes.select("digest", "first.doc", "first.mark", F.monotonically_increasing_id().alias("node")), "classes")
+    firsts = named.drop("digest").join(classes, ["doc", "mark"]).dropDuplicates(["node"])
+    firsts = work.keep(firsts.select(F.col("node").alias("doc"), "minima", "keys"), "firsts")
 
     members = firsts.select("doc", F.explode("keys").alias("key"))
     leader = F.min_by("doc", F.xxhash64("doc", "key"))
@@ -153,41 +151,72 @@ def near_duplicates(
     pairs = members.where("doc != leader").select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
     share = percent / 100
     least = share - SLACK * (share * (1 - share) / max(MINIMA, bands * rows)) ** 0.5
-    links = work.keep(_confirmed(_alike(pairs, minima, least), docs, percent, work, "leaders"), "links")
-    # Rows of one id in several classes tie those classes together.
-    same = named.join(classes, "digest").where("doc != first").select(F.col("first").alias("a"), F.col("doc").alias("b"))
-    repeated = same.join(firsts.select(F.col("doc").alias("b")), "b", "left_semi").select("a", "b")
-    groups = connected_components(links.union(repeated), work, "groups")
+    links = _confirmed(_alike(pairs, firsts.select("doc", "minima"), least), docs, classes, percent, work, "leaders")
+    groups = connected_components(links, work, "groups")
 
     grouped = members.select("key", "doc").join(groups.toDF("doc", "grp"), "doc", "left")
     grouped = grouped.select("key", "doc", F.coalesce("grp", "doc").alias("grp"))
-    more = _confirmed(_across_groups(grouped, firsts.dropDuplicates(["doc"]), least, work), docs, percent, work, "across")
+    more = _confirmed(_across_groups(grouped, firsts, least, work), docs, classes, percent, work, "across")
     stars = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
     groups = connected_components(stars.union(more), work, "components")
 
-    first = F.coalesce("first", "doc")
-    out = facts.select("doc", "n_shingles", "digest").join(classes, "digest", "left").select("doc", "n_shingles", first.alias("node"))
-    out = out.join(groups, "node", "left").select("doc", "n_shingles", F.coalesce("component", "node").alias("component"))
-    return out.select(
+    classes = classes.join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node"))
+    classes = work.keep(classes.select("digest", "doc", "mark", "grp"), "grouped-classes")
+    best = classes.groupBy("grp").agg(F.min(F.struct("doc", "mark")).alias("best"))
+    classes = classes.join(best, "grp").select("digest", "grp", "best")
+    known = F.col("doc").isNotNull()
+    out = facts.select("doc", "mark", "n_shingles", "digest").join(classes, "digest", "left")
+    return work.keep(out.select("doc", "mark", "n_shingles", F.when(known, F.col("grp")).alias("grp"), F.when(known, F.col("best")).alias("best")), "rows")
+
+
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT, bands: int = BANDS, rows: int = ROWS
+) -> DataFrame:
+    """Group texts whose sets of five-word shingles have a Jaccard similarity of ``percent`` or more.
+
+    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
+    (smallest id that links lead to, its own included) and ``kept`` (whether
+    no text linked to the row's own has a smaller id). Texts that are null,
+    empty or without words have no shingles and no links. If an id has several
+    texts, each is compared, and the links of all count for the id's component.
+    A row without an id has no component, links nothing and is kept. Other
+    columns are not read. The input is read several times, so it should be a
+    table.
+    """
+    work = Workspace(docs.sparkSession, "near-duplicates")
+    found = _grouped(_with_mark(docs, id_col, text_col), percent, bands, rows, work)
+    linked = found.where("grp is not null")
+    ids = work.keep(linked.groupBy("doc").agg(F.min("grp").alias("grp"), F.max("grp").alias("last")), "ids")
+    # An id with texts in several groups ties these groups together.
+    several = ids.where("grp < last").select("doc", F.col("grp").alias("a"))
+    tied = connected_components(linked.join(several, "doc").select("a", F.col("grp").alias("b")), work, "tied")
+    ids = ids.join(tied.toDF("grp", "tied"), "grp", "left").select("doc", F.coalesce("tied", "grp").alias("grp"))
+    ids = ids.join(ids.groupBy("grp").agg(F.min("doc").alias("component")), "grp").drop("grp")
+    return found.join(ids, "doc", "left").select(
         F.col("doc").alias("doc_id"),
         "n_shingles",
-        F.when(F.col("doc").isNotNull(), F.col("component")).alias("component_id"),
-        (F.col("doc").isNull() | (F.col("doc") == F.col("component"))).alias("kept"),
+        F.coalesce("component", "doc").alias("component_id"),
+        F.coalesce(F.col("doc") == F.col("best.doc"), F.lit(True)).alias("kept"),
     )
 
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
-    """The rows of ``docs`` with one document of each group of near duplicates: the one with the smallest id.
+def without_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT, bands: int = BANDS, rows: int = ROWS
+) -> DataFrame:
+    """The rows of ``docs`` with one text of each group of near duplicates: the one with the smallest id.
 
-    Columns stay as they are. Of rows that repeat an id, one stays; rows
+    Columns stay as they are. An id with several texts loses only those that
+    are near duplicates. Of rows that repeat both id and text, one stays; rows
     without an id all stay.
     """
-    found = near_duplicates(docs, id_col, text_col, **options)
-    gone = found.where("not kept").select(F.col("doc_id").alias("__gone")).distinct()
-    kept = docs.join(gone, F.col(id_col) == F.col("__gone"), "left_anti")
-    place = F.row_number().over(Window.partitionBy(id_col).orderBy(F.xxhash64(text_col)))
+    work = Workspace(docs.sparkSession, "near-duplicates")
+    found = _grouped(_with_mark(docs, id_col, text_col), percent, bands, rows, work)
+    gone = found.where(F.struct("doc", "mark") != F.col("best")).select(F.col("doc").alias("__doc"), F.col("mark").alias("__gone")).distinct()
+    marked = docs.withColumn("__mark", F.xxhash64(F.col(text_col).cast("binary")))
+    kept = marked.where(F.col(id_col).isNotNull()).join(gone, (F.col(id_col).cast("long") == F.col("__doc")) & (F.col("__mark") == F.col("__gone")), "left_anti")
+    place = F.row_number().over(Window.partitionBy(id_col, "__mark").orderBy("__mark"))
     unnamed = docs.where(F.col(id_col).isNull())
-    return kept.where(F.col(id_col).isNotNull()).withColumn("__place", place).where("__place = 1").drop("__place").union(unnamed)
+    return kept.withColumn("__place", place).where("__place = 1").drop("__place", "__mark").union(unnamed)
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -54,6 +54,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert Counter(r.doc_id for r in kept) == Counter([None, *{g for g in group.values()}])
 
 
+def test_near_duplicates_of_ids_with_several_texts(spark):
+    rng = random.Random(4)
+    a, b, c = (words(rng, 60) for _ in range(3))
+    rows = [(1, a), (5, a + " more"), (5, b), (7, b + " more"), (7, c), (7, c), (7, c + " more"), (7, None)]
+    found = near_duplicates.near_duplicates(docs(spark, rows)).collect()
+    assert Counter((r.doc_id, r.component_id, r.kept) for r in found) == {(1, 1, True): 1, (5, 1, False): 1, (5, 1, True): 1, (7, 1, False): 1, (7, 1, True): 4}
+    kept = Counter((r.doc_id, (r.text or "").removesuffix(" more")) for r in near_duplicates.without_near_duplicates(docs(spark, rows)).collect())
+    assert kept == Counter([(1, a), (5, b), (7, c), (7, "")])
+
+
 def test_near_duplicates_of_no_rows(spark):
     assert near_duplicates.near_duplicates(docs(spark, []).limit(0)).count() == 0
 
