@@ -43,6 +43,10 @@ def _wall_clock(value: dt.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+#: Start and end (exclusive) as wall-clock times.
+Period = tuple[dt.datetime, dt.datetime]
+
+
 def iso_week_bounds(year: int, week: int) -> tuple[dt.datetime, dt.datetime]:
     """[start, end) of ISO week ``week`` of ISO year ``year`` as wall-clock times."""
     start = dt.datetime.fromisocalendar(year, week, 1)
@@ -52,8 +56,7 @@ def iso_week_bounds(year: int, week: int) -> tuple[dt.datetime, dt.datetime]:
 def in_iso_week(ts: str | Column, week: int, year: int | None = None) -> Column:
     """Whether ``ts`` lies in ISO week ``week`` (of any year unless ``year`` is given).
 
-    With a year the test is a plain time range, which the Parquet scan can
-    use to skip row groups.
+    With a year the test is a plain time range.
     """
     c = _col(ts)
     if year is None:
@@ -62,6 +65,24 @@ def in_iso_week(ts: str | Column, week: int, year: int | None = None) -> Column:
     return (c >= _wall_clock(start)) & (c < _wall_clock(end))
 
 
+def has_iso_week(year: int, week: int) -> bool:
+    """Whether an ISO year has week ``week``: all have 52, some 53."""
+    return 1 <= week <= dt.date(year, 12, 28).isocalendar().week
+
+
+def iso_years_around(months: list[str]) -> list[int]:
+    """The ISO years that days of the ``yyyy-MM`` months can belong to."""
+    years = {int(m[:4]) for m in months}
+    return sorted(years | {y - 1 for y in years} | {y + 1 for y in years})
+
+
+def day_in_months(months: list[str], day: int) -> list[Period]:
+    """Day ``day`` of each ``yyyy-MM`` month that has it."""
+    first = [dt.datetime(int(m[:4]), int(m[5:]), 1) for m in months]
+    days = [f + dt.timedelta(days=day - 1) for f in first]
+    return [(d, d + dt.timedelta(days=1)) for f, d in zip(first, days, strict=True) if d.month == f.month]
+
+
 def months_between_bounds(start: dt.datetime, end: dt.datetime) -> list[str]:
     """``yyyy-MM`` labels of the months that [start, end) touches."""
     months, cur = [], dt.date(start.year, start.month, 1)

@@ -18,12 +18,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.operators.trips import MONTH_PARTITION, START_DATE
 from stationflow.schemas import CURATED_TRIP_COLUMNS
 from stationflow.session import checkpoint_root
 from stationflow.sinks.partitions import finish_replacements, replace_partitions
 from stationflow.sources.tables import read_if_exists
 
-PARTITION = "start_month"
+PARTITION = MONTH_PARTITION
 _BODY = [c for c in CURATED_TRIP_COLUMNS if c not in ("trip_id",)]
 _RANK = ["source_file", "ended_at"] + [c for c in _BODY if c not in ("source_file", "ended_at")]
 
@@ -54,7 +55,8 @@ def one_row_per_trip(rows: DataFrame) -> DataFrame:
 
 
 def with_partition(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(PARTITION, F.date_format("started_at", "yyyy-MM"))
+    """Add the start month, which names the folder, and the start date, by which scans skip parts of a month."""
+    return rows.withColumns({START_DATE: F.to_date("started_at"), PARTITION: F.date_format("started_at", "yyyy-MM")})
 
 
 def curate(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,10 +65,11 @@ def curate(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _clustered(rows: DataFrame) -> DataFrame:
-    """Range-partition by (month, trip id): a large month spreads over many
-    tasks, and each task writes to one or two month folders, in id order.
+    """Range-partition by (month, date, trip id): a large month spreads over
+    many tasks, and each task writes to one or two month folders, in date order.
     The planner sizes the partitions from the data at run time."""
-    return rows.repartitionByRange(PARTITION, "trip_id").sortWithinPartitions(PARTITION, "trip_id")
+    order = [PARTITION, START_DATE, "trip_id"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def write_curated(curated: DataFrame, path: str) -> None:
@@ -99,5 +102,5 @@ def merge_into(spark, table_path: str, new_rows: DataFrame) -> int:
         return 0
     current = stored.where(F.col(PARTITION).isin(affected))
     merged = one_row_per_trip(current.select(*CURATED_TRIP_COLUMNS).unionByName(incoming.select(*CURATED_TRIP_COLUMNS)))
-    replace_partitions(with_partition(merged), table_path, [PARTITION], ["trip_id"], [{PARTITION: m} for m in affected])
+    replace_partitions(with_partition(merged), table_path, [PARTITION], [START_DATE, "trip_id"], [{PARTITION: m} for m in affected])
     return len(affected)

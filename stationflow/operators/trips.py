@@ -3,7 +3,8 @@ calendar fields, and the expansion of a trip into its two station ends."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,25 +30,44 @@ END = {
 }
 
 
-MONTH_PARTITION = "start_month"
+#: Columns of a trip table that is stored by start month: the folder, and the start date within it.
+MONTH_PARTITION, START_DATE = "start_month", "start_date"
+
+
+def _skip_other_dates(trips: DataFrame, periods: Callable[[list[str]], list[cal.Period]]) -> DataFrame:
+    """Narrow a table stored by month to some periods, so that the scan skips all other folders and row groups.
+
+    ``periods`` gets the months that the table holds, as ``yyyy-MM``; they are
+    read from the folder names. Spark skips row groups by date, but not by a
+    zone-less time, so the ranges are put on ``start_date``. It is null in
+    files written without that column; these are read in full.
+    """
+    if not {MONTH_PARTITION, START_DATE} <= set(trips.columns):
+        return trips
+    months = sorted(r[0] for r in trips.select(MONTH_PARTITION).distinct().collect() if r[0])
+    wanted = [p for p in periods(months) if set(cal.months_between_bounds(*p)) & set(months)]
+    folders = sorted({m for p in wanted for m in cal.months_between_bounds(*p)} & set(months))
+    dates = [(F.col(START_DATE) >= F.lit(start.date())) & (F.col(START_DATE) < F.lit(end.date())) for start, end in wanted]
+    return trips.where(F.col(MONTH_PARTITION).isin(folders)).where(reduce(Column.__or__, dates, F.col(START_DATE).isNull()))
 
 
 def filter_week(trips: DataFrame, week: int, year: int | None = None) -> DataFrame:
     """Trips that start in ISO week ``week`` (of any year unless ``year`` is given).
 
-    With a year the filter is a time range, which lets the scan skip row
-    groups; on a table partitioned by ``start_month`` it also names the
-    months the week touches, so whole month folders are skipped.
+    Of a table stored by start month, only the dates of that week are read, in
+    every year that the table holds.
     """
-    out = trips.where(cal.in_iso_week("started_at", week, year))
-    if year is not None and MONTH_PARTITION in trips.columns:
-        out = out.where(F.col(MONTH_PARTITION).isin(cal.months_between_bounds(*cal.iso_week_bounds(year, week))))
-    return out
+    years = lambda months: [year] if year is not None else cal.iso_years_around(months)
+    kept = _skip_other_dates(trips, lambda months: [cal.iso_week_bounds(y, week) for y in years(months) if cal.has_iso_week(y, week)])
+    return kept.where(cal.in_iso_week("started_at", week, year))
 
 
 def filter_day(trips: DataFrame, day: int, year: int | None = None, month: int | None = None) -> DataFrame:
-    """Trips that start on day ``day`` of a month (any month and year unless given)."""
-    return trips.where(cal.on_day_of_month("started_at", day, year, month))
+    """Trips that start on day ``day`` of a month (any month and year unless given).
+
+    Of a table stored by start month, only that day of each month is read.
+    """
+    return _skip_other_dates(trips, lambda months: cal.day_in_months(months, day)).where(cal.on_day_of_month("started_at", day, year, month))
 
 
 def filter_hour(trips: DataFrame, hour: int, columns: list[str] | None = None) -> DataFrame:

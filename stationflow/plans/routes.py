@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.constants import (
@@ -243,70 +243,73 @@ def od_distance_report(spark: SparkSession, tables: str, week: int = DEFAULT_WEE
     return legs.attach_leg_costs(paths, read_leg_costs(spark, tables), "start_station_id", "end_station_id")
 
 
-def _leg_expr(stored_d, stored_s, lat1, lon1, lat2, lon2, radius_m, speed_mps):
-    est_d = legs.estimate_distance(lat1, lon1, lat2, lon2, radius_m)
-    return (
-        F.coalesce(stored_d, est_d).cast("decimal(14,1)"),
-        F.coalesce(stored_s, legs.estimate_duration(est_d, speed_mps)).cast("decimal(14,1)"),
-    )
+def _both_ways(stored: DataFrame) -> DataFrame:
+    """Stored legs with both directions in one row: ``low`` and ``high`` id, and the legs ``up`` and ``down`` between them."""
+    leg = F.struct("distance_m", "duration_s")
+    way = lambda ahead: F.max(F.when((F.col("from_id") <= F.col("to_id")) == ahead, leg))
+    ends = [F.least("from_id", "to_id").alias("low"), F.greatest("from_id", "to_id").alias("high")]
+    return stored.groupBy(*ends).agg(way(F.lit(True)).alias("up"), way(F.lit(False)).alias("down"))
+
 
+def _with_legs(rows: DataFrame, both: DataFrame, start: tuple[Column, Column, Column], end: tuple[Column, Column, Column], out: str, back: str,
+               radius_m: float, speed_mps: float) -> DataFrame:
+    """Add the legs ``out`` and ``back`` between two places (id, latitude, longitude): stored, else in a straight line."""
+    (i, *from_position), (j, *to_position) = start, end
+    joined = rows.withColumns({"low": F.least(i, j), "high": F.greatest(i, j)}).join(both, ["low", "high"], "left")
+    straight = legs.estimate_distance(*from_position, *to_position, radius_m)
+    guess = F.struct(straight.alias("distance_m"), legs.estimate_duration(straight, speed_mps).alias("duration_s"))
+    # The leg of a station to itself is stored once and serves both ways.
+    down = F.when(i == j, F.col("up")).otherwise(F.col("down"))
+    ways = {out: F.when(i <= j, F.col("up")).otherwise(F.col("down")), back: F.when(i <= j, down).otherwise(F.col("up"))}
+    exact = lambda leg, field: F.coalesce(leg[field], guess[field]).cast("decimal(14,1)").alias(field)
+    found = {name: F.struct(exact(leg, "distance_m"), exact(leg, "duration_s")) for name, leg in ways.items()}
+    return joined.withColumns(found).drop("low", "high", "up", "down")
 
-def pair_tour_table(spark: SparkSession, tables: str, out_dir: str | None = None, write: bool = True,
-                    run_date: dt.date | None = None, depot: tuple[int, float, float] = (DEPOT_ID, DEPOT_LAT, DEPOT_LON),
-                    radius_m: float = EARTH_RADIUS_M, speed_mps: float = ESTIMATE_SPEED_MPS) -> DataFrame:
+
+def pair_tours(dictionary: DataFrame, leg_costs: DataFrame, depot: tuple[int, float, float] = (DEPOT_ID, DEPOT_LAT, DEPOT_LON),
+               radius_m: float = EARTH_RADIUS_M, speed_mps: float = ESTIMATE_SPEED_MPS) -> DataFrame:
     """Best depot round trip through each numbered pair of dictionary entries.
 
-    Both visiting orders are costed from six leg joins against the stored
-    legs (a size-checked broadcast) with straight-line fallbacks from the
-    entries' rounded positions; the cheaper duration wins, then distance,
-    then ``a`` first. No Python runs.
+    The legs to and from the depot join the entries before these are paired,
+    so only the legs between the two stations are looked up for each pair. Legs
+    that are not stored are straight lines between the rounded positions. The
+    cheaper duration wins, then distance, then ``a`` first.
     """
-    depot_id, depot_lat, depot_lon = depot
-    dictionary = stations.station_dictionary(read_trips(spark, tables))
-    pairs = numbered_pairs(stations.numbered_dictionary(dictionary))
-    lat_a, lon_a = parse_position("coordinates_a")
-    lat_b, lon_b = parse_position("coordinates_b")
-    pairs = pairs.select("*", lat_a.alias("lat_a"), lon_a.alias("lon_a"), lat_b.alias("lat_b"), lon_b.alias("lon_b"))
-    stored = checked_broadcast(legs.usable_legs(read_leg_costs(spark, tables)))
-    ends = {
-        "a": (F.col("station_a"), F.col("lat_a"), F.col("lon_a")),
-        "b": (F.col("station_b"), F.col("lat_b"), F.col("lon_b")),
-        "d": (F.lit(depot_id).cast("long"), F.lit(depot_lat), F.lit(depot_lon)),
-    }
-    for leg in ("da", "ab", "bd", "db", "ba", "ad"):
-        f, t = ends[leg[0]], ends[leg[1]]
-        pairs = pairs.withColumn("_f", f[0]).withColumn("_t", t[0])
-        pairs = pairs.join(
-            stored.select(
-                F.col("from_id").alias("_f"),
-                F.col("to_id").alias("_t"),
-                F.col("distance_m").alias(f"_{leg}_sd"),
-                F.col("duration_s").alias(f"_{leg}_ss"),
-            ),
-            ["_f", "_t"],
-            "left",
-        ).drop("_f", "_t")
-        d, s = _leg_expr(F.col(f"_{leg}_sd"), F.col(f"_{leg}_ss"), f[1], f[2], t[1], t[2], radius_m, speed_mps)
-        pairs = pairs.withColumn(f"{leg}_d", d).withColumn(f"{leg}_s", s)
-    a_d = F.col("da_d") + F.col("ab_d") + F.col("bd_d")
-    a_s = F.col("da_s") + F.col("ab_s") + F.col("bd_s")
-    b_d = F.col("db_d") + F.col("ba_d") + F.col("ad_d")
-    b_s = F.col("db_s") + F.col("ba_s") + F.col("ad_s")
-    a_first = (a_s < b_s) | ((a_s == b_s) & (a_d <= b_d))
-    dist = F.when(a_first, a_d).otherwise(b_d)
-    dur = F.when(a_first, a_s).otherwise(b_s)
-    tours = pairs.select(
+    both = checked_broadcast(_both_ways(legs.usable_legs(leg_costs)))
+    lat, lon = parse_position("coordinates")
+    entries = stations.numbered_dictionary(dictionary).withColumns({"lat": lat, "lon": lon})
+    depot_end = (F.lit(depot[0]).cast("long"), F.lit(depot[1]), F.lit(depot[2]))
+    end = lambda side: tuple(F.col(f"{c}{side}") for c in ("station_id", "lat", "lon"))
+    entries = _with_legs(entries, both, depot_end, end(""), "from_depot", "to_depot", radius_m, speed_mps)
+    pairs = numbered_pairs(entries, keep=["lat", "lon", "from_depot", "to_depot"])
+    ends = [(F.col(f"station_{side}"), F.col(f"lat_{side}"), F.col(f"lon_{side}")) for side in "ab"]
+    pairs = _with_legs(pairs, both, *ends, "ab", "ba", radius_m, speed_mps)
+    total = lambda field, *tour: sum((F.col(f"{leg}.{field}") for leg in tour[1:]), F.col(f"{tour[0]}.{field}"))
+    a_tour, b_tour = ("from_depot_a", "ab", "to_depot_b"), ("from_depot_b", "ba", "to_depot_a")
+    cost = lambda tour: F.struct(total("duration_s", *tour).alias("s"), total("distance_m", *tour).alias("m"))
+    pairs = pairs.select("*", cost(a_tour).alias("a_cost"), cost(b_tour).alias("b_cost"))
+    a_first = F.col("a_cost") <= F.col("b_cost")
+    best = F.least("a_cost", "b_cost")
+    return pairs.select(
         "pair_id",
         "station_a",
         "station_b",
-        F.round(dist / F.lit(1000).cast("decimal(4,0)"), 2).cast("decimal(12,2)").alias("km"),
-        F.round(dur / F.lit(60).cast("decimal(2,0)"), 2).cast("decimal(12,2)").alias("minutes"),
+        F.round(best["m"] / F.lit(1000).cast("decimal(4,0)"), 2).cast("decimal(12,2)").alias("km"),
+        F.round(best["s"] / F.lit(60).cast("decimal(2,0)"), 2).cast("decimal(12,2)").alias("minutes"),
         F.when(a_first, 1).otherwise(2).alias("position_a"),
         F.when(a_first, 2).otherwise(1).alias("position_b"),
         "coordinates_a",
         "coordinates_b",
     )
+
+
+def pair_tour_table(spark: SparkSession, tables: str, out_dir: str | None = None, write: bool = True, run_date: dt.date | None = None) -> DataFrame:
+    """Best depot round trip through each pair of start stations, computed once and written as pair files."""
+    tours = pair_tours(stations.station_dictionary(read_trips(spark, tables)), read_leg_costs(spark, tables))
     if write:
+        stored = run_dir(spark, "pair_tours")
+        tours.write.parquet(stored)
+        tours = spark.read.schema(tours.schema).parquet(stored)
         write_pairs(tours, out_dir or f"{output_root(spark)}/pair_tour_table", run_date)
     return tours.select("pair_id", "station_a", "station_b", "km", "minutes", "position_a", "position_b")
 

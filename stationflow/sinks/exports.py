@@ -25,15 +25,18 @@ def write_indexed(df: DataFrame, path: str, order: Sequence[str], index: str = "
     return write_csv(out, path)
 
 
-def write_pairs(tours: DataFrame, out_dir: str, run_date: dt.date | None = None) -> None:
-    """Headerless coordinate pairs and id pairs, and the pair tours appended to a file named by run date."""
+def write_pairs(tours: DataFrame, out_dir: str, run_date: dt.date | None = None, run: str = "1") -> None:
+    """Headerless coordinate pairs and id pairs, and the pair tours appended to a file named by run date.
+
+    Each run of a day has a part of its own in that file; a repeat of the same
+    ``run`` replaces its part.
+    """
     stamp = (run_date or dt.date.today()).strftime("%d%m%Y")
     write_lines(tours.select("coordinates_a", "coordinates_b"), f"{out_dir}/coordinate_pairs")
     write_lines(tours.select("station_a", "station_b"), f"{out_dir}/id_pairs")
     write_lines(
         tours.select("pair_id", "km", "minutes", F.lit(0).alias("depot"), "position_a", "position_b"),
-        f"{out_dir}/pair_tours_{stamp}",
-        mode="append",
+        f"{out_dir}/pair_tours_{stamp}/run={run}",
     )
 
 
@@ -86,10 +89,13 @@ def export_net_add(vectors: DataFrame, out_dir: str, by: Sequence[str]) -> str:
 
 
 def route_report(hourly: DataFrame, summary: DataFrame, plans: DataFrame, out_dir: str) -> None:
-    """Write the hourly route report and the shift summary, partitioned by service day and region.
+    """Write the hourly route report and the shift summary by service month, in order of day, region and plan.
 
-    ``plans`` maps each plan id to its service date and region.
+    ``plans`` maps each plan id to its service date and region, which become
+    the first columns. A month is one file unless it is large.
     """
-    hourly_out = hourly.join(plans, "plan_id").orderBy("service_date", "region", "plan_id", "t")
-    write_csv(hourly_out, f"{out_dir}/hourly_routes", partition_by=["service_date", "region"])
-    write_csv(summary.join(plans, "plan_id"), f"{out_dir}/shift_summary", partition_by=["service_date", "region"])
+    for name, rows, order in (("hourly_routes", hourly, ["plan_id", "t"]), ("shift_summary", summary, ["plan_id"])):
+        month = F.date_format("service_date", "yyyy-MM").alias("service_month")
+        placed = rows.join(plans, "plan_id").select(month, "service_date", "region", *rows.columns)
+        order = ["service_month", "service_date", "region", *order]
+        write_csv(placed.repartitionByRange(*order).sortWithinPartitions(*order), f"{out_dir}/{name}", partition_by=["service_month"])

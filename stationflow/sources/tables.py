@@ -45,7 +45,11 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def read_trips(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "trips")
+    """The trips; a curated table in that place keeps its start month and date, by which period filters skip files."""
+    stored = spark.read.parquet(table_path(tables, "trips"))
+    if not {"start_month", "start_date"} <= set(stored.columns):
+        return _select_declared(stored, schemas.TRIPS)
+    return read_curated_trips(spark, table_path(tables, "trips"))
 
 
 def read_docking_stations(spark: SparkSession, tables: str) -> DataFrame:
@@ -76,13 +80,14 @@ def read_curated_trips(spark: SparkSession, path: str) -> DataFrame:
     """Read the curated trip table (partitioned by ``start_month``) with the trip schema.
 
     Descriptions, which the curated table does not carry, come back null.
-    The partition column is kept, so period filters can skip whole months.
+    The start month and date are kept, so period filters can skip files.
     """
     cols = [
         (F.col(f.name).cast(f.dataType) if f.name in CURATED else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schemas.TRIPS.fields
     ]
-    return spark.read.parquet(path).select(*cols, F.col("start_month"))
+    stored = spark.read.parquet(path)
+    return stored.select(*cols, *(c for c in ("start_month", "start_date") if c in stored.columns))
 
 
 def read_trips_csv(spark: SparkSession, path: str, source_file_from_name: bool = True) -> DataFrame:

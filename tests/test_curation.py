@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -64,18 +65,45 @@ def test_dictionary_upsert_equals_rebuild(spark):
     assert got == expected
 
 
-def test_week_filter_skips_months_of_the_curated_table(spark):
-    from stationflow.functions.calendar import months_between_bounds, iso_week_bounds
-    from stationflow.operators.trips import filter_week
-    from stationflow.sources import read_curated_trips
-
-    assert months_between_bounds(*iso_week_bounds(2020, 53)) == ["2020-12", "2021-01"]
-    target = tempfile.mkdtemp(prefix="curated-")
-    jobs.load_trip_files(spark, frame(spark, BASE + LATER), target)
-    week = filter_week(read_curated_trips(spark, f"{target}/trips"), 22, year=2021)
-    plan = week._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [start_month" in plan and "IN (2021-05,2021-06)" in plan
-    assert sorted(r.trip_id for r in week.collect()) == [2, 5]
+def scanned_rows(df):
+    """The rows that come out of the table scan of ``df``."""
+    df.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        execution = df._jdf.queryExecution()
+        execution.toRdd().count()
+        return execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+    finally:
+        df.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_period_filters_skip_folders_and_row_groups(spark):
+    from stationflow.operators.trips import filter_day, filter_week
+    from stationflow.sources import read_trips
+
+    # Made-up history: a trip at noon of every day from late 2019 to early 2022.
+    days = [dt.date(2019, 11, 1) + dt.timedelta(days=k) for k in range(850)]
+    rows = frame(spark, [trip(k, f"{d} 12:00", f"{d} 12:10", 1, 2) for k, d in enumerate(days)])
+    folder = tempfile.mkdtemp(prefix="curated-")
+    stored = curation.with_partition(rows.select(*schemas.CURATED_TRIP_COLUMNS))
+    # Three files a month, as a large month has.
+    for part in (F.dayofmonth("started_at") < 10, F.dayofmonth("started_at").between(10, 19), F.dayofmonth("started_at") > 19):
+        stored.where(part).coalesce(1).write.mode("append").partitionBy(curation.PARTITION).parquet(f"{folder}/trips.parquet")
+    trips = read_trips(spark, folder)
+    cases = [
+        (filter_week(trips, 2), {d for d in days if d.isocalendar().week == 2}, 80),
+        (filter_week(trips, 53), {d for d in days if d.isocalendar().week == 53}, 21),
+        (filter_week(trips, 1, year=2021), {d for d in days if d.isocalendar()[:2] == (2021, 1)}, 10),
+        (filter_day(trips, 31), {d for d in days if d.day == 31}, 220),
+        (filter_day(trips, 2), {d for d in days if d.day == 2}, 260),
+    ]
+    for found, expected, most in cases:
+        assert scanned_rows(found) <= most
+        assert {r.started_at.date() for r in found.collect()} == expected
+    # A table written without dates is read in full.
+    older = stored.drop("start_date").where("start_month = '2021-01'")
+    older.coalesce(1).drop("start_month").write.mode("append").parquet(f"{folder}/trips.parquet/start_month=2021-01")
+    again = spark.read.option("mergeSchema", True).parquet(f"{folder}/trips.parquet")
+    assert filter_day(again, 5).count() == len([d for d in days if d.day == 5]) + 1
 
 
 def test_merge_that_empties_a_month_leaves_one_row(spark):
