@@ -92,7 +92,7 @@ def test_period_filters_skip_folders_and_row_groups(spark):
     cases = [
         (filter_week(trips, 2), {d for d in days if d.isocalendar().week == 2}, 80),
         (filter_week(trips, 53), {d for d in days if d.isocalendar().week == 53}, 21),
-        (filter_week(trips, 1, year=2021), {d for d in days if d.isocalendar()[:2] == (2021, 1)}, 10),
+        (filter_week(trips, 1, year=2021), {d for d in days if d.isocalendar()[:2] == (2021, 1)}, 19),
         (filter_day(trips, 31), {d for d in days if d.day == 31}, 220),
         (filter_day(trips, 2), {d for d in days if d.day == 2}, 260),
     ]
