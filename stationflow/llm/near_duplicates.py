@@ -38,6 +38,8 @@ PERCENT = 75
 SLACK = 4.0
 #: Members of a bucket that are compared as one block.
 BLOCK = 256
+#: Values of the short hash by which texts are left out: at most so many rows are broadcast.
+TEXT_PLACES = 1 << 20
 
 
 def _facts(docs: DataFrame, bands: int, rows: int) -> DataFrame:
@@ -62,9 +64,10 @@ def _facts(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     return map_batches(docs, step, "doc long, mark long, n_shingles long, digest binary, minima binary, keys array<long>")
 
 
-def _alike(pairs: DataFrame, minima: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose signatures agree in a share of at least ``least``."""
-    sides = pairs.join(minima.toDF("a", "x"), "a").join(minima.toDF("b", "y"), "b")
+def _alike(pairs: DataFrame, signatures: DataFrame, least: float, percent: int) -> DataFrame:
+    """The pairs (a, b) whose signatures agree in a share of at least ``least``, and whose sizes allow the asked similarity."""
+    sides = pairs.join(signatures.select("doc", "n_shingles", "minima").toDF("a", "m", "x"), "a")
+    sides = sides.join(signatures.select("doc", "n_shingles", "minima").toDF("b", "n", "y"), "b").where(100 * F.least("m", "n") >= percent * F.greatest("m", "n"))
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for i in (2, 3))
@@ -83,15 +86,21 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, percent: i
         sets = [shingle_set(text).view(np.int64) for text in batch.column(1).to_pylist()]
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
-    sets = map_batches(docs.join(wanted, ["doc", "mark"]).select("node", "text"), step, "node long, shingles array<long>")
+    # Few texts are wanted. Most others are left out by a short hash, of which there are few values, before any text is shuffled.
+    place = F.pmod(F.xxhash64("doc", "mark"), F.lit(TEXT_PLACES)).alias("place")
+    near = docs.withColumn("place", place).join(F.broadcast(wanted.select(place).distinct()), "place", "left_semi")
+    sets = map_batches(near.join(wanted, ["doc", "mark"]).select("node", "text"), step, "node long, shingles array<long>")
     sets = work.keep(sets, f"{name}-sets")
     sides = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     common = F.size(F.array_intersect("x", "y"))
-    return sides.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
+    confirmed = work.keep(sides.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"), f"{name}-links")
+    for used in ("pairs", "wanted", "sets"):
+        work.drop(f"{name}-{used}")
+    return confirmed
 
 
-def _across_groups(members: DataFrame, signatures: DataFrame, least: float, work: Workspace) -> DataFrame:
-    """Alike pairs between the groups that meet in one bucket. ``members``: key, doc, grp; ``signatures``: doc, minima, keys."""
+def _across_groups(members: DataFrame, signatures: DataFrame, least: float, percent: int, work: Workspace) -> DataFrame:
+    """Alike pairs between the groups that meet in one bucket. ``members``: key, doc, grp; ``signatures``: doc, n_shingles, minima, keys."""
     counts = members.groupBy("key", "grp").agg(F.count("*").alias("n"))
     buckets = counts.groupBy("key").agg(F.max_by("grp", F.struct("n", "grp")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n"))
     # With two members, the leader has been compared with the other.
@@ -104,18 +113,19 @@ def _across_groups(members: DataFrame, signatures: DataFrame, least: float, work
     met = F.sequence(F.lit(0), F.when(F.col("grp") == F.col("main"), rest - 1).otherwise(rest + main - 1))
     placed = placed.select("key", "doc", "grp", "own", F.explode(met).alias("met")).join(signatures, "doc")
     met_blocks = placed.groupBy("key", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j")).agg(
-        *(F.collect_list(c).alias(f"{c}_list") for c in ("doc", "grp", "minima", "keys"))
+        *(F.collect_list(c).alias(f"{c}_list") for c in ("doc", "grp", "minima", "keys", "n_shingles"))
     )
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = []
-        for key, docs, grps, minima, keys in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            docs, grps, keys = np.array(docs), np.array(grps), np.array(keys)
+        for key, docs, grps, minima, keys, sizes in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            docs, grps, keys, n = np.array(docs), np.array(grps), np.array(keys), np.array(sizes)
             x = np.frombuffer(b"".join(minima), np.uint8).reshape(len(docs), -1)
             names, sizes = np.unique(grps, return_counts=True)
             inside, place = grps == names[sizes.argmax()], np.arange(len(docs))
             for k in np.flatnonzero(~inside):
-                other = np.flatnonzero((grps != grps[k]) & (inside | (place > k)))
+                fits = 100 * np.minimum(n, n[k]) >= percent * np.maximum(n, n[k])
+                other = np.flatnonzero(fits & (grps != grps[k]) & (inside | (place > k)))
                 other = other[(x[other] == x[k]).mean(axis=1) >= least]
                 other = other[keys[k][(keys[other] == keys[k]).argmax(axis=1)] == key]
                 found.append(np.stack((np.minimum(docs[other], docs[k]), np.maximum(docs[other], docs[k]))))
@@ -141,7 +151,7 @@ def _grouped(docs: DataFrame, percent: int, bands: int, rows: int, work: Workspa
     classes = named.groupBy("digest").agg(F.min(F.struct("doc", "mark")).alias("first"))
     classes = work.keep(classes.select("digest", "first.doc", "first.mark", F.monotonically_increasing_id().alias("node")), "classes")
     firsts = named.drop("digest").join(classes, ["doc", "mark"]).dropDuplicates(["node"])
-    firsts = work.keep(firsts.select(F.col("node").alias("doc"), "minima", "keys"), "firsts")
+    firsts = work.keep(firsts.select(F.col("node").alias("doc"), "n_shingles", "minima", "keys"), "firsts")
 
     members = firsts.select("doc", F.explode("keys").alias("key"))
     leader = F.min_by("doc", F.xxhash64("doc", "key"))
@@ -151,14 +161,16 @@ def _grouped(docs: DataFrame, percent: int, bands: int, rows: int, work: Workspa
     pairs = members.where("doc != leader").select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
     share = percent / 100
     least = share - SLACK * (share * (1 - share) / max(MINIMA, bands * rows)) ** 0.5
-    links = _confirmed(_alike(pairs, firsts.select("doc", "minima"), least), docs, classes, percent, work, "leaders")
+    links = _confirmed(_alike(pairs, firsts, least, percent), docs, classes, percent, work, "leaders")
     groups = connected_components(links, work, "groups")
 
     grouped = members.select("key", "doc").join(groups.toDF("doc", "grp"), "doc", "left")
     grouped = grouped.select("key", "doc", F.coalesce("grp", "doc").alias("grp"))
-    more = _confirmed(_across_groups(grouped, firsts, least, work), docs, classes, percent, work, "across")
+    more = _confirmed(_across_groups(grouped, firsts, least, percent, work), docs, classes, percent, work, "across")
     stars = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
     groups = connected_components(stars.union(more), work, "components")
+    for used in ("firsts", "buckets", "members", "mixed-buckets"):
+        work.drop(used)
 
     classes = classes.join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node"))
     classes = work.keep(classes.select("digest", "doc", "mark", "grp"), "grouped-classes")
@@ -176,7 +188,7 @@ def near_duplicates(
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
     (smallest id that links lead to, its own included) and ``kept`` (whether
-    no text linked to the row's own has a smaller id). Texts that are null,
+    that is the row's own id). Texts that are null,
     empty or without words have no shingles and no links. If an id has several
     texts, each is compared, and the links of all count for the id's component.
     A row without an id has no component, links nothing and is kept. Other
@@ -196,7 +208,7 @@ def near_duplicates(
         F.col("doc").alias("doc_id"),
         "n_shingles",
         F.coalesce("component", "doc").alias("component_id"),
-        F.coalesce(F.col("doc") == F.col("best.doc"), F.lit(True)).alias("kept"),
+        F.coalesce(F.col("doc") <= F.col("component"), F.lit(True)).alias("kept"),
     )
 
 

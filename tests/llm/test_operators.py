@@ -59,7 +59,7 @@ def test_near_duplicates_of_ids_with_several_texts(spark):
     a, b, c = (words(rng, 60) for _ in range(3))
     rows = [(1, a), (5, a + " more"), (5, b), (7, b + " more"), (7, c), (7, c), (7, c + " more"), (7, None)]
     found = near_duplicates.near_duplicates(docs(spark, rows)).collect()
-    assert Counter((r.doc_id, r.component_id, r.kept) for r in found) == {(1, 1, True): 1, (5, 1, False): 1, (5, 1, True): 1, (7, 1, False): 1, (7, 1, True): 4}
+    assert Counter((r.doc_id, r.component_id, r.kept) for r in found) == {(1, 1, True): 1, (5, 1, False): 2, (7, 1, False): 5}
     kept = Counter((r.doc_id, (r.text or "").removesuffix(" more")) for r in near_duplicates.without_near_duplicates(docs(spark, rows)).collect())
     assert kept == Counter([(1, a), (5, b), (7, c), (7, "")])
 
@@ -208,14 +208,39 @@ def test_models_tell_held_out_rows_apart(spark):
 
 
 def test_nearest_examples_equal_brute_force():
+    """Cosines over all terms: the best of every text, its votes and its evidence."""
     rng = np.random.default_rng(2)
-    vectors = [{int(t): int(rng.integers(1, 4)) for t in rng.choice(40, rng.integers(1, 6), replace=False)} for _ in range(300)]
-    index = toxicity.ExampleIndex(vectors[:250], rng.integers(0, 2, 250).astype(float), np.ones(250), np.arange(250), rng.uniform(1, 4, 40))
-    full = np.zeros((300, 40))
-    for k, v in enumerate(vectors):
-        t, w = index.unit(v)
-        full[k, t] = w
-    for k in range(250, 300):
-        _, cosines = index.nearest(vectors[k])
-        best = np.sort(full[:250] @ full[k])[::-1][:15]
-        assert np.allclose(cosines, best[best > 0])
+    names = [chr(97 + k // 26) + chr(97 + k % 26) for k in range(600)]
+    odds = 1 / np.arange(1, 601)
+    texts = [" ".join(rng.choice(names, rng.integers(1, 60), p=odds / odds.sum())) for _ in range(700)]
+    weights, toxic, share = rng.uniform(0.001, 4, 600), rng.integers(0, 2, 600).astype(float), rng.uniform(1, 2, 600)
+    places = {t: k for k, t in enumerate(names)}
+    full = np.zeros((700, 600))
+    for k, text in enumerate(texts):
+        for t, n in Counter(text.split()).items():
+            full[k, places[t]] = (1 + np.log(n)) * weights[places[t]]
+    square = (full**2).sum(axis=1)
+    full /= np.sqrt(square)[:, None]
+    index = toxicity.ExampleIndex(*toxicity.known_terms(texts[:600], places), weights, toxic, share, np.arange(600))
+    scores, nearest, found = index.score(texts[600:], places)
+    assert found.all()
+    for k in range(100):
+        cosines = full[:600] @ full[600 + k]
+        best = np.argsort(-cosines, kind="stable")[:15]
+        vote = cosines[best] ** 2 * share[best] * square[600 + k] / (square[600 + k] + 1)
+        steady = 0.05 * np.median(share)
+        assert np.isclose(scores[k], ((vote * toxic[best]).sum() + steady * index.prior) / (vote.sum() + steady))
+        assert np.isclose(cosines[nearest[k]], cosines.max())
+
+
+def test_every_term_has_a_weight():
+    term, toxic = np.array([0, 0, 1, 2, 2]), np.array([1.0, 1, 0, 1, 0])
+    weights = toxicity.difference(term, toxic, 2, 4, 4)
+    assert (weights > 0).all() and weights[0] > weights[1] > weights[2] == weights[3]
+
+
+def test_texts_without_labels_or_examples(spark):
+    none = spark.createDataFrame([], "doc long, label int")
+    rows = toxicity.score_toxicity(docs(spark, [(1, "some text"), (2, None)]), none).collect()
+    assert [(r.score, r.evidence) for r in rows] == [(0.0, None)] * 2
+    assert toxicity.score_toxicity(docs(spark, []).limit(0), none).count() == 0
