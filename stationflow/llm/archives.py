@@ -102,12 +102,13 @@ def page_archive_records(spark: SparkSession, tables: str) -> DataFrame:
     path = run_dir(spark, "page-archives")
     write_archives(spark.read.parquet(table_path(tables, "pages")), path)
     records = read_archives(spark, path)
-    found = records.select("page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"), "record_type", "refers_to")
+    found = records.select("page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"), "record_type", "refers_to", F.col("payload_digest").alias("stated"))
     found = Workspace(spark, "page-records").keep(found, "records")
-    revisits = found.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to")
+    revisits = found.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to", F.col("stated").alias("payload_digest"))
     referred = revisits.select(F.col("refers_to").alias("original")).distinct()
     originals = found.where("record_type = 'response'").join(referred, F.col("page_id") == F.col("original"), "left_semi")
-    originals = originals.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").dropDuplicates(["refers_to"])
+    originals = originals.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").dropDuplicates(["refers_to", "payload_digest"])
     originals = Workspace(spark, "page-originals").keep(originals, "originals")
-    resolved = revisits.join(originals, "refers_to").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-    return found.where("record_type = 'response'").union(resolved)
+    # An id can have several payloads, so the digest that the revisit states has to agree.
+    resolved = revisits.join(originals, ["refers_to", "payload_digest"]).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return found.where("record_type = 'response'").drop("stated").union(resolved)

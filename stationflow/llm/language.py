@@ -27,7 +27,7 @@ FILTERS = 16
 #: Texts per language and windows per text that the network learns from.
 TRAINING_TEXTS, TRAINING_WINDOWS = 800, 4
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")
 #: Windows scored at once.
 _ROWS = 512
 
@@ -48,6 +48,11 @@ def _codes() -> np.ndarray:
 _CODES = _codes()
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; signs such as ½ and ² are none."""
+    return any(m[0].isalpha() for m in _WORD_CHARACTER.finditer(text))
+
+
 def windows(text: bytes) -> np.ndarray:
     """Codes of a text's consecutive windows; the last one is filled up with spaces."""
     codes = _CODES[np.frombuffer(text, np.uint8)]
@@ -129,7 +134,7 @@ class ByteNetwork:
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its mean probability over the text's windows."""
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-        known = [k for k, t in enumerate(texts) if t and _LETTER.search(t)] if self.languages else []
+        known = [k for k, t in enumerate(texts) if t and has_letter(t)] if self.languages else []
         if not known:
             return names, scores
         parts = [windows(texts[k].encode()) for k in known]

@@ -18,6 +18,8 @@ from stationflow.session import table_path
 
 #: Shares grow with a source's size to this power: 1 keeps the mix, 0 gives all sources the same share.
 FLATTENING = 0.5
+#: A larger repetition rate is drawn in several parts; the sum of Poisson counts is one again.
+LARGEST_RATE = 16.0
 
 
 def _uniform(seed: int, *columns: Column) -> Column:
@@ -57,25 +59,31 @@ def mix_sources(
     flattening: float = FLATTENING,
     epochs: float = 1.0,
     seed: int = 17,
+    copy_col: str = "copy",
 ) -> DataFrame:
     """Repeat documents so that sources reach their target weights, in random order.
 
     ``weights`` gives each source's share of the result; a source that it does
     not name has none. Without it, shares follow the sources' sizes to the
     power ``flattening``. The result has about ``epochs`` times the input's
-    rows, the input's columns, and ``copy`` (from 1; it replaces a column of
-    that name). Rows without a source form a source of their own. Rows that
+    rows, the input's columns, and ``copy_col``, a number from 1 that tells the
+    copies of a row apart; it replaces a column of that name. Rows without a source form a source of their own. Rows that
     repeat both id and text draw the same count. Texts may be null.
     """
     rates = repetition_rates(docs, source_col, weights, flattening, epochs).where("rate > 0")
+    parts = F.greatest(F.ceil(F.col("rate") / LARGEST_RATE).cast("int"), F.lit(1))
+    rates = rates.select(F.col("source").alias("__source"), parts.alias("__parts"), _cumulative(F.col("rate") / parts).alias("__sums"))
     # Written first: the planner then knows whether the sources are few enough to broadcast.
-    table = Workspace(docs.sparkSession, "mixing").keep(rates.select(F.col("source").alias("__source"), _cumulative(F.col("rate")).alias("__sums")), "rates")
-    drawn = docs.drop("copy").join(table, F.col(source_col).eqNullSafe(F.col("__source")))
+    table = Workspace(docs.sparkSession, "mixing").keep(rates, "rates")
+    drawn = docs.drop(copy_col).join(table, F.col(source_col).eqNullSafe(F.col("__source")))
+    drawn = drawn.withColumn("__part", F.explode(F.sequence(F.lit(1), F.col("__parts"))))
     name = (F.col(id_col), F.col(text_col))
-    count = F.size(F.filter("__sums", lambda below: below <= _uniform(seed, *name)))
-    copies = drawn.withColumn("copy", F.explode(F.sequence(F.lit(0), count))).where("copy > 0").drop("__source", "__sums")
-    place = F.xxhash64(F.lit(seed + 1), *name, F.col("copy"))
-    return copies.repartition(place).sortWithinPartitions(F.xxhash64(F.lit(seed + 2), F.col(id_col), F.col("copy")))
+    count = F.size(F.filter("__sums", lambda below: below <= _uniform(seed, *name, F.col("__part"))))
+    copies = drawn.withColumn("__copy", F.explode(F.sequence(F.lit(0), count))).where("__copy > 0")
+    number = (F.col("__part") - 1).cast("long") * F.size("__sums") + F.col("__copy")
+    copies = copies.withColumn(copy_col, number).drop("__source", "__parts", "__sums", "__part", "__copy")
+    place = F.xxhash64(F.lit(seed + 1), *name, F.col(copy_col))
+    return copies.repartition(place).sortWithinPartitions(F.xxhash64(F.lit(seed + 2), F.col(id_col), F.col(copy_col)))
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -176,6 +176,29 @@ def test_mixing_reaches_target_rates(spark):
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
+def test_a_small_source_with_a_large_share(spark):
+    rows = [(i, f"text {i}", "large") for i in range(20_000)] + [(-1, "alone", "small")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(table, weights={"large": 0.95, "small": 0.05})
+    alone = mixed.where("source = 'small'")
+    # Poisson with mean 1000: within five standard deviations, and no copy number twice.
+    assert abs(alone.count() - 1000) < 160 and alone.select("copy").distinct().count() == alone.count()
+
+
+def test_signs_are_no_letters():
+    assert not any(map(language.has_letter, ("", "½ ² ①", "12 _ !")))
+    assert language.has_letter("½ é")
+
+
+def test_revisits_of_an_id_with_two_payloads(spark, tmp_path):
+    first, second = "a" * 1500, "b" * 1600
+    rows = [(9, "u", first), (9, "u", second), (1, "v", first), (2, "w", second)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = archives.page_archive_records(spark, str(tmp_path)).collect()
+    expected = [(i, len(html), hashlib.sha1(html.encode()).hexdigest(), "response" if i == 9 else "revisit", None if i == 9 else 9) for i, _, html in rows]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def test_text_statistics_of_small_texts():
     assert describe(None)[0] == describe(" \n")[0] == (0, 0, 0, 0, 0)
     assert describe("a b c\nx\na b c\n \n \nx # é")[0] == (10, 10, 1, 1, 8)
