@@ -36,7 +36,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents repeated so that sources reach their target weights, in random order."""
-    return mix_sources(docs).drop("copy")
+    return mix_sources(docs, copy_col="__copy_number").drop("__copy_number")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
