@@ -14,7 +14,7 @@ from stationflow.operators import balance
 from stationflow.operators.trips import filter_week, with_iso_week
 from stationflow.session import run_dir
 from stationflow.sinks.exports import export_city_division, export_net_add
-from stationflow.sinks.files import write_csv
+from stationflow.sinks.files import stored, write_csv
 from stationflow.sources import read_station_docks, read_station_regions, read_trips
 
 WEEK_KEYS = ["iso_year", "iso_week"]
@@ -95,6 +95,7 @@ def city_division_export(spark: SparkSession, tables: str, week: int = DEFAULT_W
     activity order, exported as aligned vectors for the region-assignment model."""
     result = city_division(read_trips(spark, tables), week, year)
     if write:
+        result = stored(result, "city_division")
         export_city_division(
             result.withColumn("week", F.lit(week)), out_dir or run_dir(spark, "city_division_export"), ["week"]
         )
@@ -118,6 +119,7 @@ def weekly_flow_flags_all_weeks(spark: SparkSession, tables: str, out_dir: str |
         "position",
     )
     if write:
+        result = stored(result, "weekly_flow_flags_rows")
         export_city_division(result, out_dir or run_dir(spark, "weekly_flow_flags"), WEEK_KEYS)
     return result
 
@@ -187,6 +189,7 @@ def net_add_region_export(spark: SparkSession, tables: str, week: int = DEFAULT_
     """Per region, the station-by-hour net gain of one ISO week and the starting stock,
     exported as optimiser input files (one per region)."""
     regional = net_add(read_trips(spark, tables), read_station_regions(spark, tables), week, year)
+    regional = stored(regional, "regional_net_add") if write else regional
     result = balance.hourly_rows(regional, by=["region"], stock=stock).select(
         "region", "station_id", F.col("hour").cast("int"), "net_add", "ini_bikes"
     )
@@ -203,6 +206,7 @@ def weekly_regional_net_add_export(spark: SparkSession, tables: str, stock: floa
     regional = balance.regional_net_add(
         balance.net_add_vectors(trips, by=WEEK_KEYS), read_station_regions(spark, tables)
     )
+    regional = stored(regional, "weekly_regional_net_add") if write else regional
     result = balance.hourly_rows(regional, by=[*WEEK_KEYS, "region"], stock=stock).select(
         *WEEK_KEYS, "region", "station_id", F.col("hour").cast("int"), "net_add", "ini_bikes"
     )

@@ -13,6 +13,7 @@ from stationflow.operators import demand
 from stationflow.operators.trips import filter_day, filter_week
 from stationflow.session import run_dir
 from stationflow.sinks.exports import write_indexed, write_reports
+from stationflow.sinks.files import stored
 from stationflow.sources import read_trips
 
 REPORT_COLUMNS = [
@@ -122,6 +123,7 @@ def period_popularity_reports(spark: SparkSession, tables: str, week: int = DEFA
     reports = demand.popularity_reports(trips, ["path", "od", "start", "destination"], rounded=True, start=1)
     reports = reports.select(*REPORT_COLUMNS)
     if write:
+        reports = stored(reports, "popularity_rows")
         _write_period_reports(reports, out_dir or run_dir(spark, "period_popularity_reports"), f"week{week}")
     return reports
 
@@ -133,6 +135,7 @@ def day_popularity_reports(spark: SparkSession, tables: str, day: int = DEFAULT_
     reports = demand.popularity_reports(trips, ["path", "od", "start", "destination"], rounded=True, start=1)
     reports = reports.select(*REPORT_COLUMNS)
     if write:
+        reports = stored(reports, "popularity_rows")
         _write_period_reports(reports, out_dir or run_dir(spark, "day_popularity_reports"), f"day{day}")
     return reports
 
@@ -167,6 +170,7 @@ def popularity_report(spark: SparkSession, tables: str, out_dir: str | None = No
         ]
     )
     if write:
+        renamed = stored(renamed, "popularity_rows")
         target = out_dir or run_dir(spark, "popularity_report")
         keys = {"path": WHOLE_HISTORY_COLUMNS[2:10], "start": KEYS["start"], "destination": KEYS["destination"]}
         for report, cols in keys.items():

@@ -29,7 +29,7 @@ from stationflow.operators.trips import both_ends, end_fields, filter_week
 from stationflow.plans.stations import numbered_pairs
 from stationflow.session import output_root, run_dir
 from stationflow.sinks.exports import route_report, write_pairs
-from stationflow.sinks.files import write_csv
+from stationflow.sinks.files import stored, write_csv
 from stationflow.sources import read_docking_stations, read_leg_costs, read_leg_costs_csv, read_plan_lines, read_stations, read_trips, read_van_visits
 
 ROUTE_COLUMNS = ["plan_id", "t", "stop_ids", "distance_m", "duration_s", "estimated"]
@@ -71,7 +71,7 @@ def plan_shifts(visits: DataFrame, docking_stations: DataFrame, fuel_price: str
     The hourly report has km, fuel cost, minutes, the number of distinct
     stops and their names in visiting order joined by ``|``.
     """
-    routes, _ = solve_plan_hours(visits, docking_stations, leg_costs)
+    routes = stored(solve_plan_hours(visits, docking_stations, leg_costs)[0], "shift_routes")
     costs = routing.route_costs(routes, fuel_price)
     km = printed.km_printed("distance_m")
     report = routes.select(
@@ -243,12 +243,12 @@ def od_distance_report(spark: SparkSession, tables: str, week: int = DEFAULT_WEE
     return legs.attach_leg_costs(paths, read_leg_costs(spark, tables), "start_station_id", "end_station_id")
 
 
-def _both_ways(stored: DataFrame) -> DataFrame:
+def _both_ways(leg_costs: DataFrame) -> DataFrame:
     """Stored legs with both directions in one row: ``low`` and ``high`` id, and the legs ``up`` and ``down`` between them."""
     leg = F.struct("distance_m", "duration_s")
     way = lambda ahead: F.max(F.when((F.col("from_id") <= F.col("to_id")) == ahead, leg))
     ends = [F.least("from_id", "to_id").alias("low"), F.greatest("from_id", "to_id").alias("high")]
-    return stored.groupBy(*ends).agg(way(F.lit(True)).alias("up"), way(F.lit(False)).alias("down"))
+    return leg_costs.groupBy(*ends).agg(way(F.lit(True)).alias("up"), way(F.lit(False)).alias("down"))
 
 
 def _with_legs(rows: DataFrame, both: DataFrame, start: tuple[Column, Column, Column], end: tuple[Column, Column, Column], out: str, back: str,
@@ -307,9 +307,7 @@ def pair_tour_table(spark: SparkSession, tables: str, out_dir: str | None = None
     """Best depot round trip through each pair of start stations, computed once and written as pair files."""
     tours = pair_tours(stations.station_dictionary(read_trips(spark, tables)), read_leg_costs(spark, tables))
     if write:
-        stored = run_dir(spark, "pair_tours")
-        tours.write.parquet(stored)
-        tours = spark.read.schema(tours.schema).parquet(stored)
+        tours = stored(tours, "pair_tours")
         write_pairs(tours, out_dir or f"{output_root(spark)}/pair_tour_table", run_date)
     return tours.select("pair_id", "station_a", "station_b", "km", "minutes", "position_a", "position_b")
 

@@ -15,6 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.session import run_dir
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet and read back, for jobs that use it several times."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite", single_file: bool = False,
               partition_by: Sequence[str] = ()) -> str:
