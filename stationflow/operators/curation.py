@@ -8,20 +8,21 @@ deterministic last tie-break, so that re-running a load or a merge always
 keeps the same row. The winner is a max over a struct, which Spark
 aggregates map-side before the shuffle.
 
-The table is partitioned by start month. A merge rewrites only the months
-that hold the new rows or older copies of their trips; an interrupted
-rewrite is finished by the next merge.
+A full load is partitioned by start month. Each later delivery is stored once
+beside it, under its own name, and readers keep the winning copy of each trip.
+So a repeated or interrupted delivery only replaces itself, and no stored row
+is ever missing. To fold many deliveries in, load ``stored_trips`` into a new folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators.trips import MONTH_PARTITION, START_DATE
 from stationflow.schemas import CURATED_TRIP_COLUMNS
-from stationflow.session import checkpoint_root
-from stationflow.sinks.partitions import finish_replacements, replace_partitions
 from stationflow.sources.tables import read_if_exists
 
 PARTITION = MONTH_PARTITION
@@ -77,30 +78,15 @@ def write_curated(curated: DataFrame, path: str) -> None:
     _clustered(curated).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
-def merge_into(spark, table_path: str, new_rows: DataFrame) -> int:
-    """Upsert ``new_rows`` (raw deliveries) into the curated table at ``table_path``.
-
-    A new trip id is inserted; a known one is replaced when the new copy
-    wins. Only affected start months are rewritten. Returns the number of
-    months rewritten. Applying the same rows twice leaves the table unchanged.
-    """
-    checkpoint_root(spark)
-    incoming = with_partition(one_row_per_trip(valid_rows(new_rows))).checkpoint(eager=True)
-    finish_replacements(spark, table_path)
-    stored = read_if_exists(spark, table_path)
-    if stored is None:
-        write_curated(incoming, table_path)
-        return incoming.select(PARTITION).distinct().count()
-    holders = (
-        stored.select("trip_id", PARTITION)
-        .join(incoming.select("trip_id"), "trip_id", "left_semi")
-        .select(PARTITION)
-    )
-    months = incoming.select(PARTITION).union(holders).distinct()
-    affected = [r[PARTITION] for r in months.collect()]
-    if not affected:
-        return 0
-    current = stored.where(F.col(PARTITION).isin(affected))
-    merged = one_row_per_trip(current.select(*CURATED_TRIP_COLUMNS).unionByName(incoming.select(*CURATED_TRIP_COLUMNS)))
-    replace_partitions(with_partition(merged), table_path, [PARTITION], [START_DATE, "trip_id"], [{PARTITION: m} for m in affected])
-    return len(affected)
+def store_delivery(new_rows: DataFrame, table_dir: str, name: str) -> None:
+    """Add the valid rows of one delivery to the table; the same ``name`` again replaces that delivery."""
+    one_row_per_trip(valid_rows(new_rows)).write.mode("overwrite").parquet(f"{table_dir}/deliveries/delivery={name}")
+
+
+def stored_trips(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The curated table: the full load, if there is one, and all later deliveries, one row per trip."""
+    parts = [read_if_exists(spark, f"{table_dir}/{part}") for part in ("trips", "deliveries")]
+    rows = [part.select(*CURATED_TRIP_COLUMNS) for part in parts if part is not None]
+    if not rows:
+        raise ValueError(f"no trips are stored in {table_dir}")
+    return rows[0] if parts[1] is None else one_row_per_trip(reduce(DataFrame.union, rows))

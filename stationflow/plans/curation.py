@@ -6,7 +6,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stationflow.operators import curation
 from stationflow.operators.stations import station_dictionary
@@ -57,37 +56,16 @@ def import_trip_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     return spark.read.schema(out.schema).parquet(out_dir).where("readable").select(*CURATED_TRIP_COLUMNS)
 
 
-def _merged_files(spark: SparkSession, log_path: str) -> set[str]:
-    """Files already merged, from the merge log (empty before the first merge)."""
-    log = read_if_exists(spark, log_path)
-    if log is None:
-        return set()
-    return {r["source_file"] for r in log.select("source_file").collect()}
-
-
-def _record_merge(spark: SparkSession, log_path: str, source_file: str, months: int) -> None:
-    spark.createDataFrame(
-        [(source_file, months)],
-        T.StructType([T.StructField("source_file", T.StringType()), T.StructField("months_rewritten", T.IntegerType())]),
-    ).write.mode("append").parquet(log_path)
-
-
-def merge_trip_file(spark: SparkSession, table_dir: str, rows: DataFrame, source_file: str) -> bool:
+def merge_trip_file(spark: SparkSession, table_dir: str, rows: DataFrame, source_file: str) -> None:
     """Merge one delivered file into the curated table at ``table_dir``.
 
-    Invalid rows go to the quarantine; the file is recorded in the merge log,
-    and a file already recorded is skipped, so a repeated merge changes
-    nothing. Returns whether the file was merged now.
+    Invalid rows go to the quarantine. Both parts are stored under the file's
+    name, so a repeated merge changes nothing.
     """
-    log_path = f"{table_dir}/{MERGE_LOG}"
-    if source_file in _merged_files(spark, log_path):
-        return False
     curation.quarantined_rows(rows).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
         f"{table_dir}/quarantine/source_file={source_file}"
     )
-    months = curation.merge_into(spark, f"{table_dir}/trips", rows)
-    _record_merge(spark, log_path, source_file, months)
-    return True
+    curation.store_delivery(rows, table_dir, source_file)
 
 
 def trip_table_merge(spark: SparkSession, tables: str, first_until: str = "2021_06.csv",
@@ -103,12 +81,24 @@ def trip_table_merge(spark: SparkSession, tables: str, first_until: str = "2021_
     )
     for name in later:
         merge_trip_file(spark, target, trips.where(F.col("source_file") == name), name)
-    return spark.read.parquet(f"{target}/trips").select(*CURATED_TRIP_COLUMNS)
+    return curation.stored_trips(spark, target)
 
 
 DICTIONARY_KEYS = ["coordinates", "station_id", "station_name"]
 
 
+def _merged_files(spark: SparkSession, log_path: str) -> set[str]:
+    """Files already merged, from the merge log (empty before the first merge)."""
+    log = read_if_exists(spark, log_path)
+    if log is None:
+        return set()
+    return {r["source_file"] for r in log.select("source_file").collect()}
+
+
+def _record_merge(spark: SparkSession, log_path: str, source_file: str) -> None:
+    spark.createDataFrame([(source_file,)], "source_file string").write.mode("append").parquet(log_path)
+
+
 def upsert_station_dictionary(spark: SparkSession, dictionary_dir: str, rows: DataFrame, source_file: str) -> bool:
     """Add one file's start-end counts to the stored dictionary (new entries inserted).
 
@@ -125,7 +115,7 @@ def upsert_station_dictionary(spark: SparkSession, dictionary_dir: str, rows: Da
     merged = new if current is None else current.unionByName(new)
     merged = merged.groupBy(*DICTIONARY_KEYS).agg(F.sum("count").cast("long").alias("count"))
     merged.write.mode("overwrite").parquet(f"{dictionary_dir}/version={version}")
-    _record_merge(spark, log_path, source_file, 1)
+    _record_merge(spark, log_path, source_file)
     return True
 
 
@@ -137,7 +127,7 @@ def station_dictionary_upsert(spark: SparkSession, tables: str, first_until: str
     station_dictionary(trips.where(F.col("source_file") <= first_until)).write.mode("overwrite").parquet(
         f"{target}/version=0"
     )
-    _record_merge(spark, f"{target}/{MERGE_LOG}", f"<= {first_until}", 1)
+    _record_merge(spark, f"{target}/{MERGE_LOG}", f"<= {first_until}")
     later = sorted(
         r["source_file"]
         for r in trips.where(F.col("source_file") > first_until).select("source_file").distinct().collect()

@@ -2,14 +2,16 @@
 
 The file source reads new files in arrival order with a declared schema;
 ``maxFilesPerTrigger`` makes each micro-batch one delivered file. Progress
-is checkpointed, so a restarted query resumes with the next unread file, and
-every sink is idempotent per batch (see :mod:`stationflow.streaming.increments`
-and :func:`stationflow.operators.curation.merge_into`), so a batch replayed
-after a failure neither loses nor double-counts rows.
+is checkpointed, so a restarted query resumes with the next unread file. Every
+batch is stored once under its own id, and readers combine the batches. So a
+batch replayed after a failure replaces itself and neither loses nor
+double-counts rows, and late rows reach the periods they belong to.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,11 +21,20 @@ from stationflow.operators import curation
 from stationflow.operators.balance import is_arrival, is_departure
 from stationflow.operators.trips import both_ends, end_fields, with_iso_week
 from stationflow.schemas import CURATED_TRIP_COLUMNS
-from stationflow.streaming.increments import add_increment
 
 WEEK_KEYS = ["iso_year", "iso_week"]
 
 
+def store_batch(sums: DataFrame, path: str, batch_id: int) -> None:
+    """Store one batch's partial sums; the same batch again replaces them."""
+    sums.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def sum_batches(spark: SparkSession, path: str, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """The totals over all stored batches."""
+    return spark.read.parquet(path).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+
+
 def trip_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Trip files as a stream, read with the declared trip schema."""
     return (
@@ -53,10 +64,7 @@ def start_weekly_net_add_stream(spark: SparkSession, landing_dir: str, out_dir:
         partial = ends.groupBy(*WEEK_KEYS, "station_id", "hour").agg(
             F.sum(is_departure()).alias("departures"), F.sum(is_arrival()).alias("arrivals")
         )
-        # a year of weekly figures is small (stations x 24 x 53 rows), so the
-        # result is partitioned by ISO year, not by week
-        add_increment(df.sparkSession, partial, batch_id, f"{out_dir}/net_add", ["iso_year"],
-                      ["iso_week", "station_id", "hour"], ["departures", "arrivals"])
+        store_batch(partial, f"{out_dir}/net_add", batch_id)
 
     return _start(trip_file_stream(spark, landing_dir, files_per_trigger), batch, checkpoint_dir,
                   "weekly_net_add", available_now)
@@ -64,7 +72,8 @@ def start_weekly_net_add_stream(spark: SparkSession, landing_dir: str, out_dir:
 
 def read_weekly_net_add(spark: SparkSession, out_dir: str) -> DataFrame:
     """The maintained weekly net-add table."""
-    return spark.read.parquet(f"{out_dir}/net_add").select(
+    sums = sum_batches(spark, f"{out_dir}/net_add", [*WEEK_KEYS, "station_id", "hour"], ["departures", "arrivals"])
+    return sums.select(
         F.col("iso_year").cast("int"),
         F.col("iso_week").cast("int"),
         "station_id",
@@ -83,42 +92,39 @@ def start_daily_start_counts_stream(spark: SparkSession, landing_dir: str, out_d
         partial = (
             df.where(F.col("start_station_id").isNotNull() & F.col("started_at").isNotNull())
             .groupBy(
-                F.year("started_at").alias("trip_year"),
                 F.to_date("started_at").alias("trip_date"),
                 F.col("start_station_id").alias("station_id"),
             )
             .agg(F.count(F.lit(1)).alias("trips"))
         )
-        add_increment(df.sparkSession, partial, batch_id, f"{out_dir}/daily", ["trip_year"],
-                      ["trip_date", "station_id"], ["trips"])
+        store_batch(partial, f"{out_dir}/daily", batch_id)
 
     return _start(trip_file_stream(spark, landing_dir, files_per_trigger), batch, checkpoint_dir,
                   "daily_start_counts", available_now)
 
 
 def read_daily_start_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/daily").select("trip_date", "station_id", "trips")
+    return sum_batches(spark, f"{out_dir}/daily", ["trip_date", "station_id"], ["trips"])
 
 
 def start_trip_ingest_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                              files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Keep the curated trip table current as files land.
 
-    Each batch quarantines its invalid rows (under its batch id) and merges
-    its valid rows into the table by trip id; copies across batches collapse
-    to the same winner as a full load.
+    Each batch stores its invalid rows in the quarantine and its valid rows as
+    a delivery, both under its batch id; copies across batches collapse to the
+    same winner as a full load.
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        session = df.sparkSession
         curation.quarantined_rows(df).select(*CURATED_TRIP_COLUMNS, "problem").write.mode("overwrite").parquet(
             f"{table_dir}/quarantine/batch_id={batch_id}"
         )
-        curation.merge_into(session, f"{table_dir}/trips", df)
+        curation.store_delivery(df, table_dir, str(batch_id))
 
     return _start(trip_file_stream(spark, landing_dir, files_per_trigger), batch, checkpoint_dir,
                   "trip_ingest", available_now)
 
 
 def read_curated_trips(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/trips").select(*CURATED_TRIP_COLUMNS)
+    return curation.stored_trips(spark, table_dir)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from stationflow import schemas
@@ -32,19 +31,19 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, schemas.TRIPS)
 
 
-def table_rows(spark, path):
-    return sorted(tuple(r) for r in spark.read.parquet(path).select(*schemas.CURATED_TRIP_COLUMNS).collect())
+def table_rows(spark, table_dir):
+    return sorted(tuple(r) for r in curation.stored_trips(spark, table_dir).collect())
 
 
 def test_merge_equals_full_load_and_repeats_change_nothing(spark):
     target = tempfile.mkdtemp(prefix="merge-")
     jobs.load_trip_files(spark, frame(spark, BASE), target)
-    assert jobs.merge_trip_file(spark, target, frame(spark, LATER), "2021_06.csv")
-    once = table_rows(spark, f"{target}/trips")
-    assert not jobs.merge_trip_file(spark, target, frame(spark, LATER), "2021_06.csv")
-    assert table_rows(spark, f"{target}/trips") == once
-    curation.merge_into(spark, f"{target}/trips", frame(spark, LATER))
-    assert table_rows(spark, f"{target}/trips") == once
+    jobs.merge_trip_file(spark, target, frame(spark, LATER), "2021_06.csv")
+    once = table_rows(spark, target)
+    jobs.merge_trip_file(spark, target, frame(spark, LATER), "2021_06.csv")
+    assert table_rows(spark, target) == once
+    curation.store_delivery(frame(spark, LATER), target, "the same rows under another name")
+    assert table_rows(spark, target) == once
     full, _ = curation.curate(frame(spark, BASE + LATER))
     assert once == sorted(tuple(r) for r in full.select(*schemas.CURATED_TRIP_COLUMNS).collect())
     kept = {r[0]: r[-1] for r in once}
@@ -57,7 +56,7 @@ def test_dictionary_upsert_equals_rebuild(spark):
     target = tempfile.mkdtemp(prefix="dict-")
     base = station_dictionary(frame(spark, BASE))
     base.write.parquet(f"{target}/version=0")
-    jobs._record_merge(spark, f"{target}/{jobs.MERGE_LOG}", "first", 1)
+    jobs._record_merge(spark, f"{target}/{jobs.MERGE_LOG}", "first")
     assert jobs.upsert_station_dictionary(spark, target, frame(spark, LATER), "2021_06.csv")
     assert not jobs.upsert_station_dictionary(spark, target, frame(spark, LATER), "2021_06.csv")
     got = sorted(tuple(r) for r in spark.read.parquet(f"{target}/version=1").collect())
@@ -111,26 +110,22 @@ def test_merge_that_empties_a_month_leaves_one_row(spark):
     # Made-up trip whose later copy starts in another month; its old month has no other row.
     first = trip(7, "2021-03-31 23:50", "2021-04-01 00:10", 1, 2, "2021_03.csv")
     second = trip(7, "2021-04-01 00:01", "2021-04-01 00:10", 1, 2, "2021_04.csv")
-    curation.merge_into(spark, target, frame(spark, [first]))
-    curation.merge_into(spark, target, frame(spark, [second]))
+    jobs.load_trip_files(spark, frame(spark, [first]), target)
+    jobs.merge_trip_file(spark, target, frame(spark, [second]), "2021_04.csv")
     assert [r[-1] for r in table_rows(spark, target)] == ["2021_04.csv"]
 
 
-def test_a_merge_stopped_while_months_are_replaced_loses_nothing(spark, monkeypatch):
-    from stationflow.sinks import partitions
-
-    target = tempfile.mkdtemp(prefix="merge-") + "/trips"
-    curation.merge_into(spark, target, frame(spark, BASE))
-
-    def lose_month_and_stop(spark, path, *rest):
-        # Stands for a crash after Spark has removed the old rows of a month.
-        frame(spark, []).select(*schemas.CURATED_TRIP_COLUMNS).write.mode("overwrite").parquet(f"{path}/start_month=2021-05")
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as patched:
-        patched.setattr(partitions, "_move_in", lose_month_and_stop)
-        with pytest.raises(RuntimeError, match="stopped"):
-            curation.merge_into(spark, target, frame(spark, LATER))
-    curation.merge_into(spark, target, frame(spark, LATER))
+def test_a_merge_stopped_half_way_loses_nothing(spark):
+    target = tempfile.mkdtemp(prefix="merge-")
+    jobs.load_trip_files(spark, frame(spark, BASE), target)
+    before = table_rows(spark, target)
+    # Stands for a crash while the files of a delivery are moved in: one row has arrived.
+    curation.store_delivery(frame(spark, LATER[-1:]), target, "2021_06.csv")
+    assert set(before) < set(table_rows(spark, target))
+    jobs.merge_trip_file(spark, target, frame(spark, LATER), "2021_06.csv")
     full, _ = curation.curate(frame(spark, BASE + LATER))
     assert table_rows(spark, target) == sorted(tuple(r) for r in full.select(*schemas.CURATED_TRIP_COLUMNS).collect())
+    # The stored table can be loaded afresh, which folds its deliveries in.
+    folded = tempfile.mkdtemp(prefix="folded-")
+    jobs.load_trip_files(spark, curation.stored_trips(spark, target), folded)
+    assert table_rows(spark, folded) == table_rows(spark, target)

@@ -12,7 +12,6 @@ from stationflow.operators.balance import hourly_net_add
 from stationflow.operators.curation import curate
 from stationflow.operators.trips import with_iso_week
 from stationflow.streaming import trip_streams
-from stationflow.streaming.increments import add_increment
 from tests.tables import trip
 
 # Made-up deliveries: the third file repeats a trip of the first with a later
@@ -59,8 +58,8 @@ def test_replayed_batch_is_not_counted_twice(spark):
     first = spark.createDataFrame([("2020-11", 1, 3), ("2020-12", 2, 4)], "month string, station_id long, trips long")
     second = spark.createDataFrame([("2020-12", 2, 1), ("2021-01", 5, 2)], "month string, station_id long, trips long")
     for batch_id, partial in ((7, first), (7, first), (8, second), (8, second), (7, first)):
-        add_increment(spark, partial, batch_id, f"{work}/r", ["month"], ["station_id"], ["trips"])
-    result = spark.read.parquet(f"{work}/r")
+        trip_streams.store_batch(partial, f"{work}/r", batch_id)
+    result = trip_streams.sum_batches(spark, f"{work}/r", ["month", "station_id"], ["trips"])
     assert rows_of(result, ["month", "station_id", "trips"]) == [("2020-11", 1, 3), ("2020-12", 2, 5), ("2021-01", 5, 2)]
 
 
