@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.constants import HOURS_PER_DAY, START_STOCK
@@ -106,22 +106,20 @@ def station_week_totals(trips: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def hour_slots() -> Column:
+    """Net gain of each hour of the day as an array (0 where idle); aggregates rows of trip ends."""
+    delta = is_arrival() - is_departure()
+    return F.array(*[F.sum(F.when(F.col("hour") == h, delta).otherwise(F.lit(0))) for h in range(HOURS_PER_DAY)])
+
+
 def net_add_vectors(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per station: ``net_add`` as 24 hourly slots (0 where idle) and its ``total``.
 
     Built directly from the trip ends with 24 conditional sums, so the
     station-by-hour matrix costs a single aggregation.
     """
-    delta = is_arrival() - is_departure()
-    slots = [F.sum(F.when(F.col("hour") == h, delta).otherwise(F.lit(0))).alias(f"_h{h}") for h in range(HOURS_PER_DAY)]
-    agg = _ends(trips, ["station_id", "hour"], by).groupBy(*by, "station_id").agg(*slots)
-    vec = F.array(*[F.col(f"_h{h}") for h in range(HOURS_PER_DAY)])
-    return agg.select(
-        *by,
-        "station_id",
-        vec.alias("net_add"),
-        sum((F.col(f"_h{h}") for h in range(HOURS_PER_DAY)), F.lit(0)).cast("long").alias("total"),
-    )
+    vectors = _ends(trips, ["station_id", "hour"], by).groupBy(*by, "station_id").agg(hour_slots().alias("net_add"))
+    return vectors.withColumn("total", F.aggregate("net_add", F.lit(0).cast("long"), lambda total, gain: total + gain))
 
 
 def station_totals(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -261,3 +259,24 @@ def hourly_rows(vectors: DataFrame, by: Sequence[str] = (), stock: float = START
     return vectors.select(*by, "station_id", F.posexplode("net_add").alias("hour", "net_add")).withColumn(
         "ini_bikes", F.when(F.col("hour") == 0, F.lit(float(stock))).otherwise(F.lit(0.0))
     )
+
+
+def late_restatements(trips: DataFrame) -> DataFrame:
+    """Stations whose weekly net gain changed through trips delivered after the week's own file.
+
+    A trip counts once, by its first delivery. A week's own file is that of the
+    month holding its Sunday; ``net_before`` and ``net_after`` are the
+    station's gain of that week without and with the late file.
+    """
+    order = ["source_file", "started_at", "ended_at", "start_station_id", "end_station_id"]
+    # A missing value ranks behind every present one.
+    ranked = F.struct(*[part for c in order for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    once = with_iso_week(trips.where("trip_id is not null").groupBy("trip_id").agg(F.min(ranked).alias("first")).select("first.*"))
+    own_file = F.concat(F.date_format(F.date_add(F.trunc("started_at", "week"), 6), "yyyy_MM"), F.lit(".csv"))
+    week = ["iso_year", "iso_week", "station_id"]
+    ends = both_ends(once.withColumn("own_file", own_file), end_fields("station_id", "ts"), keep=["source_file", "own_file", *week[:2]], required=["station_id", "ts"])
+    files = ends.groupBy("source_file", "own_file", *week).agg(F.sum(is_departure()).alias("late_departures"), F.sum(is_arrival()).alias("late_arrivals"))
+    earlier = Window.partitionBy(*week).orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    gain = F.col("late_arrivals") - F.col("late_departures")
+    files = files.withColumn("net_before", F.coalesce(F.sum(gain).over(earlier), F.lit(0).cast("long")))
+    return files.where("source_file > own_file").select("source_file", *week, "late_departures", "late_arrivals", "net_before", (F.col("net_before") + gain).alias("net_after"))

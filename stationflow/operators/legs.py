@@ -12,7 +12,7 @@ broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.constants import DEPOT_ID, DEPOT_LAT, DEPOT_LON, EARTH_RADIUS_M, ESTIMATE_SPEED_MPS
@@ -159,3 +159,30 @@ def attach_leg_costs(pairs: DataFrame, leg_costs: DataFrame, from_col: str, to_c
     return pairs.join(
         stored.withColumnRenamed("from_id", from_col).withColumnRenamed("to_id", to_col), [from_col, to_col], "left"
     )
+
+
+def road_time_estimates(leg_costs: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Expected road time of every leg between the depot and positioned stations, learned from the stored legs.
+
+    The straight-line time is stretched as the other stored legs out of the
+    start and into the end are; without any, as all other stored legs are. A leg's
+    own stored time is taken out of these whole-number sums, so it never enters its estimate.
+    """
+    spark = lookup.sparkSession
+    nodes = lookup.where("latitude is not null and longitude is not null").select("station_id", "latitude", "longitude").unionByName(depot_node(spark=spark))
+    pairs = ordered_pairs(nodes).withColumnsRenamed({"station_id_a": "from_id", "station_id_b": "to_id"})
+    straight = estimate_duration(estimate_distance("latitude_a", "longitude_a", "latitude_b", "longitude_b"))
+    stored = usable_legs(leg_costs).groupBy("from_id", "to_id").agg(F.min("duration_s").alias("duration_s"))
+    rows = pairs.select("from_id", "to_id", straight.alias("straight_s")).join(stored, ["from_id", "to_id"], "left")
+    tenths = {"road": F.col("duration_s"), "line": F.when(F.col("duration_s").isNotNull(), F.col("straight_s"))}
+    rows = rows.withColumns({name: F.coalesce((value * 10).cast("long"), F.lit(0).cast("long")) for name, value in tenths.items()})
+    every = rows.agg(F.sum("road").alias("road"), F.sum("line").alias("line")).first()
+
+    def others(name: str) -> Column:
+        ends = [F.sum(name).over(Window.partitionBy(end)) for end in ("from_id", "to_id")]
+        return ends[0] + ends[1] - 2 * F.col(name)
+
+    near = F.when(F.col("near_line") > 0, F.col("near_road") / F.col("near_line"))
+    all_ = F.when(F.lit(every.line or 0) > F.col("line"), (F.lit(every.road or 0) - F.col("road")) / (F.lit(every.line or 0) - F.col("line")))
+    rows = rows.withColumns({"near_road": others("road"), "near_line": others("line")})
+    return rows.select("from_id", "to_id", "duration_s", "straight_s", (F.col("straight_s").cast("double") * F.coalesce(near, all_, F.lit(1.0))).alias("predicted_s"))

@@ -180,6 +180,11 @@ def net_add_forecast(spark: SparkSession, tables: str, first_day: dt.date = dt.d
     )
 
 
+def late_trip_restatement(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly net gains that trips delivered late have changed, per file, week and station."""
+    return balance.late_restatements(read_trips(spark, tables))
+
+
 def _stock_vector(stock: float) -> Column:
     return F.concat(F.array(F.lit(float(stock))), F.array_repeat(F.lit(0.0), 23))
 
@@ -401,3 +406,26 @@ SELECT h.iso_year, h.iso_week, h.station_id, h.hour, h.net_add, CAST(h.stock AS
        h.stock < 0 AS below_zero, h.stock > d.docks AS above_docks
 FROM h LEFT JOIN station_docks d ON d.station_id = h.station_id
 """
+
+LATE_RESTATEMENTS_SQL = """
+WITH t AS (
+  SELECT *, strftime(date_trunc('week', started_at) + INTERVAL 6 DAY, '%Y_%m') || '.csv' AS own_file,
+         CAST(isoyear(started_at) AS INT) AS iso_year, CAST(weekofyear(started_at) AS INT) AS iso_week
+  FROM trips WHERE trip_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY source_file, started_at NULLS LAST, ended_at NULLS LAST,
+                             start_station_id NULLS LAST, end_station_id NULLS LAST) = 1),
+ends AS (
+  SELECT source_file, own_file, iso_year, iso_week, start_station_id AS station_id, 1 AS dep, 0 AS arr
+  FROM t WHERE start_station_id IS NOT NULL
+  UNION ALL
+  SELECT source_file, own_file, iso_year, iso_week, end_station_id, 0, 1
+  FROM t WHERE end_station_id IS NOT NULL AND ended_at IS NOT NULL),
+files AS (
+  SELECT source_file, own_file, iso_year, iso_week, station_id, sum(dep) AS dep, sum(arr) AS arr FROM ends GROUP BY ALL)
+SELECT f.source_file, f.iso_year, f.iso_week, f.station_id, f.dep AS late_departures, f.arr AS late_arrivals,
+       COALESCE(sum(e.arr - e.dep), 0) AS net_before, COALESCE(sum(e.arr - e.dep), 0) + f.arr - f.dep AS net_after
+FROM files f LEFT JOIN files e ON e.iso_year = f.iso_year AND e.iso_week = f.iso_week
+                              AND e.station_id = f.station_id AND e.source_file < f.source_file
+WHERE f.source_file > f.own_file
+GROUP BY f.source_file, f.iso_year, f.iso_week, f.station_id, f.dep, f.arr
+"""
