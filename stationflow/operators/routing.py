@@ -165,7 +165,7 @@ ROUTE_SCHEMA = T.StructType(
 )
 
 
-def _solver(key_fields, closed, depot, radius_m, speed_mps, exact_max, use_heuristic):
+def _solver(key_fields, closed, depot, radius_m, speed_mps, exact_max, heuristic_above):
     depot_id, depot_lat, depot_lon = depot
 
     def run(batches):
@@ -194,7 +194,7 @@ def _solver(key_fields, closed, depot, radius_m, speed_mps, exact_max, use_heuri
                 legs_needed += [(i, j) for i in free for j in free if i != j]
                 if any(key[i, j] >= tours.INF for i, j in legs_needed):
                     continue
-                if use_heuristic:
+                if heuristic_above is not None and len(free) > heuristic_above:
                     order, _ = tours.heuristic_path(key, start, end, free)
                     exact = False
                 else:
@@ -230,7 +230,7 @@ def solve_routes(
     radius_m: float = EARTH_RADIUS_M,
     speed_mps: float = ESTIMATE_SPEED_MPS,
     exact_max: int = tours.EXACT_MAX_FREE,
-    heuristic: bool = False,
+    heuristic_above: int | None = None,
 ) -> DataFrame:
     """Solve one route per row of ``groups``.
 
@@ -241,14 +241,16 @@ def solve_routes(
     the depot. The least total duration wins, then the least distance, then
     the lexicographically smallest stop sequence. Groups needing a leg with
     neither a stored cost nor positions give no row.
-    Without ``leg_costs`` every leg is estimated.
+    Without ``leg_costs`` every leg is estimated. Groups with more than
+    ``heuristic_above`` stops to order get a fast near-optimal route instead,
+    never longer than always driving to the nearest stop.
     """
     ship_package(groups.sparkSession)
     if leg_costs is not None:
         groups = with_group_legs(groups, key_cols, leg_costs, depot[0])
     key_fields = list(key_cols)
     schema = T.StructType([groups.schema[k] for k in key_fields] + ROUTE_SCHEMA.fields)
-    fn = _solver(key_fields, closed, depot, radius_m, speed_mps, exact_max, heuristic)
+    fn = _solver(key_fields, closed, depot, radius_m, speed_mps, exact_max, heuristic_above)
     # Solving is CPU-bound Python: spread the groups over all task slots, and
     # checkpoint the result so later joins never run the solver again.
     slots = groups.sparkSession.sparkContext.defaultParallelism
@@ -266,8 +268,8 @@ def solve_routes(
     )
 
 
-def plan_hour_groups(visits: DataFrame, lookup: DataFrame) -> DataFrame:
-    """One row per (plan_id, t): its distinct stops with positions and names,
+def plan_hour_groups(visits: DataFrame, lookup: DataFrame, keys: Sequence[str] = ("plan_id", "t")) -> DataFrame:
+    """One row per plan hour (``keys``): its distinct stops with positions and names,
     and the station of the last line.
 
     Lines whose station is not in the lookup drop out first.
@@ -275,13 +277,12 @@ def plan_hour_groups(visits: DataFrame, lookup: DataFrame) -> DataFrame:
     known = visits.where(F.col("station_id").isNotNull()).join(
         checked_broadcast(lookup.select("station_id", "latitude", "longitude", "station_name")), "station_id", "inner"
     )
-    grouped = known.groupBy("plan_id", "t").agg(
+    grouped = known.groupBy(*keys).agg(
         F.max(F.struct("seq", "station_id"))["station_id"].alias("end_id"),
         F.array_sort(F.collect_set(F.struct("station_id", "latitude", "longitude", "station_name"))).alias("_stops"),
     )
     return grouped.select(
-        "plan_id",
-        "t",
+        *keys,
         "end_id",
         F.transform("_stops", lambda s: s["station_id"]).alias("stop_ids"),
         F.transform("_stops", lambda s: s["latitude"]).alias("stop_lats"),
@@ -311,21 +312,20 @@ def itineraries(routes: DataFrame, lookup: DataFrame | None = None, keys: Sequen
 
 
 def route_costs(routes: DataFrame, fuel_price: str = DEFAULT_FUEL_PRICE,
-                litres_per_100km: str = FUEL_LITRES_PER_100KM) -> DataFrame:
+                litres_per_100km: str = FUEL_LITRES_PER_100KM, keys: Sequence[str] = ("plan_id", "t")) -> DataFrame:
     """Printed kilometres, whole minutes and fuel cost of each route (exact decimals)."""
     km = costs.km_printed("distance_m")
     return routes.select(
-        "plan_id",
-        "t",
+        *keys,
         km.alias("km"),
         costs.whole_minutes("duration_s").alias("minutes"),
         costs.fuel_cost(km, fuel_price, litres_per_100km).alias("fuel_cost"),
     )
 
 
-def shift_summary(hourly: DataFrame, wage: str = WAGE_PER_HOUR) -> DataFrame:
-    """Per plan: first and last routed hour, distinct hours worked, pay and totals of the printed figures."""
-    agg = hourly.groupBy("plan_id").agg(
+def shift_summary(hourly: DataFrame, wage: str = WAGE_PER_HOUR, by: Sequence[str] = ("plan_id",)) -> DataFrame:
+    """Per plan (``by``): first and last routed hour, distinct hours worked, pay and totals of the printed figures."""
+    agg = hourly.groupBy(*by).agg(
         F.min("t").alias("first_hour"),
         F.max("t").alias("last_hour"),
         F.count_distinct("t").cast("int").alias("hours_worked"),
@@ -334,7 +334,7 @@ def shift_summary(hourly: DataFrame, wage: str = WAGE_PER_HOUR) -> DataFrame:
         F.sum("minutes").cast("long").alias("total_minutes"),
     )
     return agg.select(
-        "plan_id",
+        *by,
         "first_hour",
         "last_hour",
         "hours_worked",

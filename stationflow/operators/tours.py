@@ -10,8 +10,8 @@ cost-to-go of every (visited set, node), so the route can be rebuilt forward
 choosing, at each step, the smallest stop id that still completes an
 optimal route: the lexicographically smallest optimal sequence.
 ``pruned_path`` gives the same route for larger groups. ``heuristic_path``
-(farthest insertion, then relocation moves) is its bound, and a fast
-near-optimal method of its own.
+(farthest insertion or nearest neighbour, then relocation moves) is its bound,
+and a fast near-optimal method of its own.
 """
 
 from __future__ import annotations
@@ -174,14 +174,22 @@ def path_cost(cost: np.ndarray, start: int, order: list[int], end: int) -> int:
     return int(sum(int(cost[a, b]) for a, b in zip(seq[:-1], seq[1:])))
 
 
+def nearest_path(cost: np.ndarray, start: int, free: list[int]) -> list[int]:
+    """The order that always goes on to the free stop of least duration; ties go to the first in ``free``."""
+    left, order = list(free), []
+    while left:
+        order.append(left.pop(int(np.argmin(cost[order[-1] if order else start, left] >> KEY_SHIFT))))
+    return order
+
+
 def heuristic_path(cost: np.ndarray, start: int, end: int, free: list[int], max_passes: int = 50) -> tuple[list[int], int]:
-    """Near-optimal route by farthest insertion, improved by relocating single stops.
+    """Near-optimal route: the cheaper of farthest insertion and nearest neighbour, improved by relocating single stops.
 
     Works on asymmetric costs in O(n^2) per insertion sweep and per
     improvement pass: each candidate's distance to the route is updated as
     stops are inserted, and a relocation is scored from the legs it changes.
     Every accepted move lowers the exact key sum, so the result never costs
-    more than the insertion route.
+    more than either route.
     """
     if not free:
         return [], path_cost(cost, start, [], end)
@@ -201,7 +209,7 @@ def heuristic_path(cost: np.ndarray, start: int, end: int, free: list[int], max_
         pos = int(np.argmin(c[a, pick] + c[pick, b] - c[a, b])) + 1
         route.insert(pos, pick)
         near = np.minimum(near, np.minimum(c[pick, nodes], c[nodes, pick]))
-    seq = route
+    seq = min(route, [start, *nearest_path(c, start, free), end], key=lambda r: path_cost(c, start, r[1:-1], end))
     highest = np.iinfo(np.int64).max
     for _ in range(max_passes):
         improved = False

@@ -26,6 +26,7 @@ from stationflow.functions.dimension import checked_broadcast
 from stationflow.functions.ordering import top_k_per_group
 from stationflow.operators import demand, legs, routing, stations, visits
 from stationflow.operators.trips import both_ends, end_fields, filter_week
+from stationflow.plans.flows import unbalanced_visit_plan
 from stationflow.plans.stations import numbered_pairs
 from stationflow.session import output_root, run_dir
 from stationflow.sinks.exports import route_report, write_pairs
@@ -55,12 +56,12 @@ def stop_lists(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def solve_plan_hours(visits: DataFrame, docking_stations: DataFrame, leg_costs: DataFrame | None,
-                     heuristic: bool = False) -> tuple[DataFrame, DataFrame]:
+                     heuristic_above: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(routes per plan hour, station lookup) from visit lines, the station
     dictionary and stored leg costs (None: every leg estimated)."""
     lookup = stations.station_lookup(docking_stations)
     groups = routing.plan_hour_groups(visits, lookup)
-    routes = routing.solve_routes(groups, ["plan_id", "t"], leg_costs, closed=False, heuristic=heuristic)
+    routes = routing.solve_routes(groups, ["plan_id", "t"], leg_costs, closed=False, heuristic_above=heuristic_above)
     return routes, lookup
 
 
@@ -86,9 +87,9 @@ def plan_shifts(visits: DataFrame, docking_stations: DataFrame, fuel_price: str
     return report, routing.shift_summary(costs, wage)
 
 
-def _solve_plan_hours(spark: SparkSession, tables: str, heuristic: bool = False) -> tuple[DataFrame, DataFrame]:
+def _solve_plan_hours(spark: SparkSession, tables: str, heuristic_above: int | None = None) -> tuple[DataFrame, DataFrame]:
     return solve_plan_hours(
-        read_van_visits(spark, tables), read_docking_stations(spark, tables), read_leg_costs(spark, tables), heuristic
+        read_van_visits(spark, tables), read_docking_stations(spark, tables), read_leg_costs(spark, tables), heuristic_above
     )
 
 
@@ -169,31 +170,39 @@ def plan_route_coverage(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def large_group_route_heuristic(spark: SparkSession, tables: str) -> DataFrame:
-    """Fast near-optimal routes (farthest insertion with relocation moves) for every plan hour.
+    """Fast near-optimal routes for every plan hour, whatever its number of stops."""
+    routes, _ = _solve_plan_hours(spark, tables, heuristic_above=0)
+    return routes.select("plan_id", "t", F.size("stop_ids").alias("stops"), *ROUTE_COLUMNS[2:])
 
-    Where the hour is small enough for the exact solver its optimum is shown
-    beside the heuristic route, so ``gap`` measures how far the fast route is
-    from optimal; above the exact limit only the heuristic route is given.
+
+def weekly_van_routes(spark: SparkSession, tables: str, fuel_price: str = DEFAULT_FUEL_PRICE, wage: str = WAGE_PER_HOUR,
+                      exact_stops: int = 8, out_dir: str | None = None) -> DataFrame:
+    """Van rounds of every ISO week, region and hour through the stations that the trip history left unbalanced.
+
+    Rounds of up to ``exact_stops`` stops take the least time possible, longer
+    ones are near-optimal. The hourly report with stop names and the shift
+    summary of each week and region are written as CSV.
     """
-    fast, _ = _solve_plan_hours(spark, tables, heuristic=True)
-    exact, _ = _solve_plan_hours(spark, tables, heuristic=False)
-    exact = exact.where("is_exact").select(
-        "plan_id", "t", F.col("duration_s").alias("exact_duration_s"), F.col("distance_m").alias("exact_distance_m")
-    )
-    return fast.join(exact, ["plan_id", "t"], "left").select(
-        "plan_id",
-        "t",
-        F.size("stop_ids").cast("int").alias("stops"),
-        "stop_ids",
-        "distance_m",
-        "duration_s",
-        "estimated",
-        "exact_duration_s",
-        "exact_distance_m",
-        F.when(F.col("exact_duration_s") > 0, F.col("duration_s") / F.col("exact_duration_s") - 1)
-        .cast("double")
-        .alias("gap"),
-    )
+    target = out_dir or run_dir(spark, "weekly_van_routes")
+    shift = ["iso_year", "iso_week", "region"]
+    hour = [*shift, "t"]
+    lookup = _lookup(spark, tables).where("latitude is not null and longitude is not null")
+    visits = unbalanced_visit_plan(spark, tables, out_dir=f"{target}/plan").join(checked_broadcast(lookup.select("station_id")), "station_id", "left_semi")
+    groups = routing.plan_hour_groups(visits, lookup, hour)
+    solved = routing.solve_routes(groups, hour, read_leg_costs(spark, tables), closed=False, heuristic_above=exact_stops - 1)
+    costs = routing.route_costs(solved, fuel_price, keys=hour)
+    moved = visits.groupBy(*hour).agg(F.sum(F.abs("bikes")).alias("bikes"))
+    rounds = solved.withColumn("stops", F.size("stop_ids")).join(costs, hour).join(moved, hour)
+    rounds = stored(rounds.select(*hour, "stops", "bikes", "stop_ids", "duration_s", "km", "minutes", "fuel_cost", "stop_names"), "weekly_van_rounds")
+    report = rounds.withColumn("stop_names", F.array_join("stop_names", "|")).drop("stop_ids", "duration_s")
+    write_csv(report.repartitionByRange(*hour).sortWithinPartitions(*hour), f"{target}/hourly_routes")
+    write_csv(routing.shift_summary(rounds, wage, shift).repartitionByRange(*shift).sortWithinPartitions(*shift), f"{target}/shift_summary")
+    return rounds.drop("stop_names")
+
+
+def leg_time_estimates(spark: SparkSession, tables: str) -> DataFrame:
+    """Road time of every leg as learned from other stored legs, beside its stored and its straight-line time."""
+    return legs.road_time_estimates(read_leg_costs(spark, tables), _lookup(spark, tables))
 
 
 def leg_cost_lookup(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,9 +7,11 @@ independent of the Spark job that solves the routes.
 from __future__ import annotations
 
 import itertools
+import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from stationflow.plans import routes
 from tests.conftest import duck
@@ -111,12 +113,64 @@ def test_all_hours_tours_agree_with_single_hour(spark, tables_sf001):
 
 def test_heuristic_never_beats_the_optimum(spark, tables_sf001):
     rows = routes.large_group_route_heuristic(spark, tables_sf001).collect()
-    assert rows
+    best = {(r.plan_id, r.t): r for r in routes.hourly_routes(spark, tables_sf001).collect()}
+    assert {(r.plan_id, r.t) for r in rows} == set(best)
     for r in rows:
-        if r.exact_duration_s is not None:
-            assert r.duration_s >= r.exact_duration_s
-            assert r.gap >= -1e-12
-        assert r.stops == len(set(r.stop_ids))
+        assert r.duration_s >= best[r.plan_id, r.t].duration_s
+        assert r.stops == len(set(r.stop_ids)) and set(r.stop_ids) == set(best[r.plan_id, r.t].stop_ids)
+    assert sum(r.duration_s for r in rows) <= sum(r.duration_s for r in best.values()) * 105 / 100
+
+
+def test_weekly_rounds_are_optimal_or_no_worse_than_greedy(spark, tables_sf001):
+    out = tempfile.mkdtemp(prefix="rounds-")
+    rounds = routes.weekly_van_routes(spark, tables_sf001, out_dir=out).collect()
+    cost = {(r.from_id, r.to_id): r.duration_s for r in routes.leg_cost_lookup(spark, tables_sf001).collect()}
+    seqs, bikes = {}, {}
+    positioned = {a for a, _ in cost}
+    for v in spark.read.parquet(f"{out}/plan/visits").collect():
+        if v.station_id in positioned:
+            seqs.setdefault((v.iso_year, v.iso_week, v.region, v.t), []).append((v.seq, v.station_id))
+            bikes[v.iso_year, v.iso_week, v.region, v.t] = bikes.get((v.iso_year, v.iso_week, v.region, v.t), 0) + abs(v.bikes)
+    assert {(r.iso_year, r.iso_week, r.region, r.t) for r in rounds} == set(seqs)
+
+    def driven(order):
+        return sum(cost[a, b] for a, b in zip([-1, *order], order))
+
+    for r in rounds:
+        key = (r.iso_year, r.iso_week, r.region, r.t)
+        stops, end = sorted(s for _, s in seqs[key]), max(seqs[key])[1]
+        assert sorted(r.stop_ids) == stops and r.stop_ids[-1] == end and r.bikes == bikes[key]
+        assert r.duration_s == driven(r.stop_ids)
+        free = [s for s in stops if s != end]
+        if len(stops) <= 6:
+            assert r.duration_s == min(driven([*order, end]) for order in itertools.permutations(free))
+        greedy = [-1]
+        while free:
+            greedy.append(min(free, key=lambda s: (cost[greedy[-1], s], s)))
+            free.remove(greedy[-1])
+        assert r.duration_s <= driven([*greedy[1:], end])
+    shifts = spark.read.option("header", True).csv(f"{out}/shift_summary")
+    assert shifts.count() == len({(r.iso_year, r.iso_week, r.region) for r in rounds})
+    assert spark.read.option("header", True).csv(f"{out}/hourly_routes").count() == len(rounds)
+
+
+def test_road_times_are_learned_from_other_legs_only(spark, tables_small):
+    from stationflow.operators import legs, stations
+    from stationflow.sources import read_docking_stations, read_leg_costs
+
+    lookup, stored = stations.station_lookup(read_docking_stations(spark, tables_small)), read_leg_costs(spark, tables_small)
+    rows = {(r.from_id, r.to_id): r for r in legs.road_time_estimates(stored, lookup).collect()}
+    tested = [r for r in rows.values() if r.duration_s is not None]
+    assert min(r.predicted_s for r in rows.values()) >= 0
+    off = [sum(abs(float(getattr(r, c)) - float(r.duration_s)) for r in tested) for c in ("predicted_s", "straight_s")]
+    assert off[0] <= 0.5 * off[1]
+    one = tested[0]
+    changed = stored.withColumn("duration_s", F.when((F.col("from_id") == one.from_id) & (F.col("to_id") == one.to_id), 987654.3).otherwise(F.col("duration_s")).cast("decimal(12,1)"))
+    again = {(r.from_id, r.to_id): r for r in legs.road_time_estimates(changed, lookup).collect()}
+    assert again[one.from_id, one.to_id].predicted_s == one.predicted_s
+    assert sum(again[k].predicted_s != rows[k].predicted_s for k in rows) > 100
+    nothing = legs.road_time_estimates(stored.limit(0), lookup).where("predicted_s = straight_s").count()
+    assert nothing == len(rows)
 
 
 def test_plan_route_coverage_counts_routed_hours(spark, tables_sf001):
