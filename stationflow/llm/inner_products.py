@@ -1,8 +1,9 @@
 """Exact search for the vectors with the largest inner products.
 
 Vectors are sorted by descending length and packed into blocks; queries are
-packed likewise, and every block of queries meets every block of vectors. In
-each pair, inner products over the leading axes of an SVD rotation plus the
+packed likewise, and every block of queries meets every block of vectors. Few
+queries are broadcast. Many are dealt into slices, as the vectors are, and each
+pair of slices is a group of its own. In each pair of blocks, inner products over the leading axes of an SVD rotation plus the
 Cauchy-Schwarz bound of the rest rule out most vectors, given what the longest
 vectors have scored already. Only the others are multiplied out. Components
 are whole numbers, so scores are exact as long as they stay below 2**53.
@@ -22,6 +23,8 @@ from stationflow.llm.storage import Workspace, map_batches
 from stationflow.session import ship_package, table_path
 
 VECTORS_PER_BLOCK, QUERIES_PER_BLOCK = 4096, 1024
+#: Blocks of either side in a slice; up to as many query blocks are broadcast.
+SLICE_BLOCKS = 16
 #: Queries multiplied at once, and the share of axes in the partial sums.
 _ROWS, LEADING = 64, 0.25
 _FOUND = "query_id long, vec_id long, score long"
@@ -73,14 +76,15 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
 def _axes(vectors: DataFrame) -> dict[int, np.ndarray]:
     """For each dimension, the right singular vectors of all vectors, strongest first."""
 
-    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = []
-        for dims, x in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            x = np.frombuffer(x).reshape(-1, dims) if dims else np.empty((0, 0))
-            rows.append((x.T @ x).ravel())
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["dims", "products"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for dims, x in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                x = np.frombuffer(x).reshape(-1, dims)
+                products[dims] = products.get(dims, 0) + x.T @ x
+        yield pa.RecordBatch.from_arrays([pa.array(list(products), pa.int32()), pa.array([p.ravel() for p in products.values()], pa.list_(pa.float64()))], ["dims", "products"])
 
-    sums = map_batches(vectors.select("dims", "x"), step, "dims int, products array<double>")
+    sums = vectors.where("dims > 0").select("dims", "x").mapInArrow(run, "dims int, products array<double>")
     sums = sums.select("dims", F.posexplode("products")).groupBy("dims", "pos").agg(F.sum("col").alias("total"))
     found: dict[int, np.ndarray] = {}
     for r in sums.collect():
@@ -88,6 +92,21 @@ def _axes(vectors: DataFrame) -> dict[int, np.ndarray]:
     return {d: np.linalg.eigh(products.reshape(d, d))[1][:, ::-1] for d, products in found.items()}
 
 
+def _pairs(vectors: DataFrame, queries: DataFrame) -> DataFrame:
+    """Every block of vectors beside every block of queries of the same dimension."""
+    sides = [(vectors, "ids", "vector_slice"), (queries, "q_ids", "query_slice")]
+    slices = {name: -(-side.count() // SLICE_BLOCKS) for side, _, name in sides}
+    if slices["query_slice"] <= 1:
+        return vectors.join(F.broadcast(queries), "dims")
+    # A block lies in one slice of its own side and meets all slices of the other.
+    dealt = []
+    for side, ids, own in sides:
+        (other,) = set(slices) - {own}
+        side = side.withColumn(own, F.pmod(F.xxhash64(ids), F.lit(slices[own])))
+        dealt.append(side.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices[other] - 1).cast("long")))))
+    return dealt[0].hint("merge").join(dealt[1], ["dims", *slices]).drop(*slices)
+
+
 def _best(query: np.ndarray, vectors: np.ndarray, scores: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
     """The ``k`` best of each row of ``scores``, ties to the smaller id; -inf marks what is ruled out."""
     for q, row in zip(query.tolist(), scores, strict=True):
@@ -155,7 +174,7 @@ def top_inner_products(
         columns = zip(*found, strict=True) if found else ([], [], [])
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
-    pairs = map_batches(blocks.where("dims > 0").join(asked, "dims"), compare, _FOUND)
+    pairs = map_batches(_pairs(blocks.where("dims > 0"), asked), compare, _FOUND)
     ranked = top_k_per_group(pairs, ["query_id"], [F.desc("score"), F.col("vec_id")], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 

@@ -150,6 +150,16 @@ def test_inner_products_equal_brute_force(spark):
     assert inner_products.top_inner_products(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_inner_products_of_many_queries_in_slices(spark, monkeypatch):
+    rows = [(i, [float(v) for v in np.random.default_rng(i).integers(-9, 9, 3 + i % 2)]) for i in range(120)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    whole = sorted(map(tuple, inner_products.top_inner_products(table, table).collect()))
+    for name, size in (("VECTORS_PER_BLOCK", 8), ("QUERIES_PER_BLOCK", 4), ("SLICE_BLOCKS", 3)):
+        monkeypatch.setattr(inner_products, name, size)
+    assert sorted(map(tuple, inner_products.top_inner_products(table, table).collect())) == whole
+    assert len(whole) == 5 * len(rows)
+
+
 def test_byte_pairs_equal_the_library(spark):
     library = pytest.importorskip("tokenizers").Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY_FILE))
     rng = random.Random(8)
