@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stationflow.sources.csv_records import files_to_join, joined_records
+
 #: Holds the text of a record whose number of fields differs from the header's.
 BROKEN = "broken_record"
 # Stands for an empty field while Spark parses, so that quoted empty text differs from it.
@@ -25,23 +27,33 @@ def csv_rows(spark: SparkSession, path: str, needed: Sequence[str], optional: Se
     Files may order their columns differently; other columns are ignored. A
     file that lacks a ``needed`` column stops the read, and ``optional`` ones
     come back null. ``block`` is where a part of a large file starts. Set
-    ``multi_line`` where quoted fields hold line breaks: such files are not split.
+    ``multi_line`` where quoted fields may hold line breaks. Large files are
+    read in parts either way.
     """
     options = {"header": True, "escape": '"', "nullValue": _EMPTY_FIELD, "multiLine": multi_line}
     if multi_line:
         options["lineSep"] = "\n"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).where("length > 0")
+    listed = {r.path: r.file_path for r in files.select("path", "_metadata.file_path").collect()}
     headers: dict[tuple[str, ...], list[str]] = {}
-    for file in sorted(r.path for r in files.select("path").collect()):
+    for file in sorted(listed):
         headers.setdefault(tuple(spark.read.options(**options).csv(file).columns), []).append(file)
     parts = []
     for names, own in headers.items():
         if missing := [c for c in needed if c not in names]:
             raise ValueError(f"missing columns {missing} in {own[0]}; found {list(names)}")
         schema = T.StructType([T.StructField(n, T.StringType()) for n in (*names, BROKEN)])
-        rows = spark.read.options(**options, columnNameOfCorruptRecord=BROKEN).schema(schema).csv(own)
         columns = [F.col(c) if c in names else F.lit(None).cast("string").alias(c) for c in (*needed, *optional)]
-        parts.append(rows.select(*columns, F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"), BROKEN))
+        parsing = options | {"columnNameOfCorruptRecord": BROKEN}
+        to_join = files_to_join(spark, own) if multi_line else set()
+        if by_line := [f for f in own if listed[f] not in to_join]:
+            rows = spark.read.options(**parsing | {"multiLine": False}).schema(schema).csv(by_line)
+            parts.append(rows.select(*columns, F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"), BROKEN))
+        if joined := [f for f in own if listed[f] in to_join]:
+            ddl = ", ".join(f"`{n.replace('`', '``')}` string" for n in schema.names)
+            fields = F.from_csv("record", ddl, {k: str(v) for k, v in parsing.items()})
+            rows = joined_records(spark, joined).select(fields.alias("fields"), "file_path", "block")
+            parts.append(rows.select("fields.*", "file_path", "block").select(*columns, "file_path", "block", BROKEN))
     if not parts:
         raise ValueError(f"no CSV file with a header in {path}")
     return reduce(DataFrame.union, parts)

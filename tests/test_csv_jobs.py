@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stationflow.plans import curation, routes
 from stationflow.schemas import CURATED_TRIP_COLUMNS
+from stationflow.sources.csv_files import BROKEN, csv_rows
 
 HEADER = [c for c in CURATED_TRIP_COLUMNS if c != "source_file"]
 GOOD = '7,2021-03-01 08:00:00.123456,2021-03-01 08:10:00,600,1,"  Quay ""A"",\r\nnorth ",55.9,-3.1,2,"",55.8,-3.2'
@@ -28,6 +31,36 @@ def test_unreadable_trip_records_are_set_aside(spark, tmp_path):
     assert {r.source_file for r in aside} == {"2021_03.csv"} and any("01/03/2021" in r.record for r in aside)
 
 
+@pytest.fixture
+def small_parts(spark):
+    """Files are read in parts of 400 bytes."""
+    sizes = {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    for k, v in sizes.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("pieces", [
+    ["a", "b c", "", '""', '"x,y"', '"say ""hi"""', '5" pipe', " "],
+    ["a", "", '""', '"two\nlines"', '"\n\n,""\n"', '"say ""hi"""', '5" pipe', '"' + "long\n" * 150 + '"'],
+    ["a", "", '"', '""', '"x"y', '"\n', '\n"', "\n", '"x" ', "é\r"],
+])
+def test_large_files_are_read_in_parts_with_all_records(spark, tmp_path, small_parts, pieces):
+    # Made-up fields, some with broken quotes; Spark's parser reading the whole file gives the expected records.
+    rng = random.Random(7)
+    lines = [",".join([str(k), *rng.choices(pieces, k=2)]) for k in range(400)]
+    (tmp_path / "x.csv").write_text("\n".join(["\nk,p,q", *lines]) + "\n", newline="")
+    rows = csv_rows(spark, str(tmp_path), ["k", "p", "q"], multi_line=True)
+    assert rows.select("block").distinct().count() > 5
+    options = {"header": True, "escape": '"', "nullValue": "\x01null\x01", "multiLine": True, "lineSep": "\n", "columnNameOfCorruptRecord": BROKEN}
+    whole = spark.read.options(**options).schema(f"k string, p string, q string, {BROKEN} string").csv(str(tmp_path))
+    found, expected = (sorted(map(repr, df.select("k", "p", "q", F.col(BROKEN).isNotNull()).collect())) for df in (rows, whole))
+    assert len(expected) > 100 and found == expected
+
+
 def test_a_missing_column_stops_the_load(spark, tmp_path):
     (tmp_path / "2021_03.csv").write_text("trip_id,started_at\n1,2021-03-01 08:00:00\n")
     with pytest.raises(ValueError, match="missing columns"):
